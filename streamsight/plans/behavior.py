@@ -264,3 +264,131 @@ def hot_items_from_lines(spark: SparkSession, base: str, size_s: int = 3600, sli
 
     behaviors = ingest_behaviors(tables.behavior_lines(spark, base), on_error="drop")
     return hot_items_of(behaviors, size_s, slide_s, n)
+
+
+# -- reference SQL ---------------------------------------------------------------
+# The same results stated as plain DuckDB SQL over tables registered under their
+# names; the tests compare each job with its statement.  Times are rebuilt from
+# epoch microseconds so they come out as UTC wall-clock times in any session.
+
+ITEM_WINDOW_COUNTS_SQL = """
+SELECT make_timestamp((pane + k) * 300000000 - 3600000000) AS window_start,
+       make_timestamp((pane + k) * 300000000) AS window_end,
+       item_id, count(*) AS cnt
+FROM (SELECT item_id, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS pane
+      FROM user_behavior WHERE behavior = 'pv') AS v,
+     range(1, 13) AS r(k)
+GROUP BY ALL
+"""
+
+HOT_ITEMS_SQL = """
+WITH counts AS (
+  SELECT make_timestamp((pane + k) * 300000000) AS window_end, item_id, count(*) AS cnt
+  FROM (SELECT item_id, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS pane
+        FROM user_behavior WHERE behavior = 'pv') AS v,
+       range(1, 13) AS r(k)
+  GROUP BY ALL),
+ranked AS (
+  SELECT window_end,
+         CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS INTEGER) AS rnk,
+         item_id, cnt
+  FROM counts)
+SELECT window_end, rnk, item_id, cnt FROM ranked WHERE rnk <= 3
+"""
+
+HOT_CATEGORIES_SQL = """
+WITH counts AS (
+  SELECT make_timestamp((pane + k) * 300000000) AS window_end, category_id, count(*) AS cnt
+  FROM (SELECT category_id, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS pane
+        FROM user_behavior WHERE behavior = 'pv' AND category_id IS NOT NULL) AS v,
+       range(1, 13) AS r(k)
+  GROUP BY ALL),
+ranked AS (
+  SELECT window_end,
+         CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, category_id) AS INTEGER) AS rnk,
+         category_id, cnt
+  FROM counts)
+SELECT window_end, rnk, category_id, cnt FROM ranked WHERE rnk <= 5
+"""
+
+HOT_ITEMS_PER_CATEGORY_SQL = """
+WITH counts AS (
+  SELECT make_timestamp((pane + k) * 300000000) AS window_end, category_id, item_id, count(*) AS cnt
+  FROM (SELECT category_id, item_id, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) AS pane
+        FROM user_behavior WHERE behavior = 'pv' AND category_id IS NOT NULL) AS v,
+       range(1, 13) AS r(k)
+  GROUP BY ALL),
+ranked AS (
+  SELECT window_end, category_id,
+         CAST(row_number() OVER (PARTITION BY window_end, category_id ORDER BY cnt DESC, item_id) AS INTEGER) AS rnk,
+         item_id, cnt
+  FROM counts)
+SELECT window_end, category_id, rnk, item_id, cnt FROM ranked WHERE rnk <= 3
+"""
+
+ITEM_HOURLY_COUNTS_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS hour_start, item_id,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart,
+       count(*) FILTER (WHERE behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE behavior = 'buy') AS buy
+FROM user_behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy')
+GROUP BY ALL
+"""
+
+DAILY_TOP_BOUGHT_ITEMS_SQL = """
+WITH counts AS (
+  SELECT CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, item_id,
+         count(*) AS cnt, count(DISTINCT user_id) AS buyers
+  FROM user_behavior WHERE behavior = 'buy' GROUP BY ALL),
+ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, item_id) AS INTEGER) AS rnk,
+         item_id, cnt, buyers
+  FROM counts)
+SELECT * FROM ranked WHERE rnk <= 10
+"""
+
+ITEM_BEHAVIOR_FUNNEL_SQL = """
+WITH events AS (SELECT DISTINCT * FROM user_behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy')),
+counts AS (
+  SELECT item_id,
+         count(*) FILTER (WHERE behavior = 'pv') AS pv,
+         count(*) FILTER (WHERE behavior = 'cart') AS cart,
+         count(*) FILTER (WHERE behavior = 'fav') AS fav,
+         count(*) FILTER (WHERE behavior = 'buy') AS buy,
+         count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS viewers,
+         count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers
+  FROM events GROUP BY item_id)
+SELECT *, CASE WHEN pv > 0 THEN CAST(buy AS DOUBLE) / pv END AS buy_per_view FROM counts
+"""
+
+HOURLY_BEHAVIOR_SUMMARY_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS hour_start,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart,
+       count(*) FILTER (WHERE behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE behavior = 'buy') AS buy,
+       count(*) FILTER (WHERE behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy')) AS other,
+       count(DISTINCT user_id) AS users,
+       count(DISTINCT item_id) AS items
+FROM user_behavior GROUP BY ALL
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day,
+       count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers
+FROM user_behavior GROUP BY ALL
+"""
+
+ITEM_HOURLY_UNIQUE_VISITORS_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS hour_start, item_id,
+       count(*) AS views, count(DISTINCT user_id) AS visitors
+FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL
+"""
+
+USER_BEHAVIOR_DEDUP_SQL = """
+SELECT DISTINCT event_id, user_id, item_id, category_id, behavior, make_timestamp(epoch_us(ts)) AS ts
+FROM user_behavior
+"""

@@ -213,3 +213,69 @@ def login_user_daily_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def login_event_dedup(spark: SparkSession, base: str) -> DataFrame:
     return dedup_events(tables.login_events(spark, base), "event_id")
+
+
+# -- reference SQL ---------------------------------------------------------------
+# The same results stated as plain DuckDB SQL over tables registered under their
+# names; the tests compare each job with its statement.
+
+LOGIN_FAIL_BURST_SQL = """
+WITH f AS (SELECT DISTINCT * FROM login_events WHERE event_type = 'fail'),
+g AS (
+  SELECT *, min(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY epoch_us(ts)
+                                    RANGE BETWEEN 2000000 PRECEDING AND CURRENT ROW) AS flush
+  FROM f),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, flush ORDER BY ts, event_id) AS rn,
+         count(*) OVER (PARTITION BY user_id, flush) AS fail_count
+  FROM g)
+SELECT user_id, ip, event_type, make_timestamp(epoch_us(ts)) AS ts, fail_count
+FROM r WHERE rn = 1 AND fail_count >= 2
+"""
+
+LOGIN_FAIL_CONSECUTIVE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM login_events),
+s AS (
+  SELECT *, lead(event_id) OVER w AS next_id, lead(ts) OVER w AS next_ts, lead(event_type) OVER w AS next_type
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id))
+SELECT user_id, ip AS first_ip, event_type, make_timestamp(epoch_us(ts)) AS first_ts,
+       make_timestamp(epoch_us(next_ts)) AS second_ts, event_id AS first_event_id, next_id AS second_event_id
+FROM s
+WHERE event_type = 'fail' AND next_type = 'fail' AND epoch_us(next_ts) - epoch_us(ts) < 2000000
+"""
+
+ATTACKING_IPS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM login_events WHERE event_type = 'fail' AND ip IS NOT NULL),
+counts AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS hour_start, ip,
+         count(*) AS failures, count(DISTINCT user_id) AS users
+  FROM f GROUP BY ALL),
+ranked AS (
+  SELECT hour_start, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY failures DESC, ip) AS INTEGER) AS rnk,
+         ip, failures, users
+  FROM counts)
+SELECT * FROM ranked WHERE rnk <= 10
+"""
+
+IP_MANY_USERS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM login_events WHERE event_type = 'fail' AND ip IS NOT NULL)
+SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS hour_start, ip,
+       count(DISTINCT user_id) AS users, count(*) AS failures
+FROM f GROUP BY ALL HAVING count(DISTINCT user_id) >= 3
+"""
+
+LOGIN_USER_DAILY_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM login_events)
+SELECT user_id, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE event_type = 'fail') AS failures,
+       count(*) FILTER (WHERE event_type = 'success') AS successes,
+       count(*) FILTER (WHERE event_type NOT IN ('fail', 'success')) AS other,
+       count(DISTINCT ip) AS ips,
+       make_timestamp(min(epoch_us(ts))) AS first_ts, make_timestamp(max(epoch_us(ts))) AS last_ts
+FROM e GROUP BY ALL
+"""
+
+LOGIN_EVENT_DEDUP_SQL = """
+SELECT DISTINCT event_id, user_id, ip, event_type, make_timestamp(epoch_us(ts)) AS ts FROM login_events
+"""

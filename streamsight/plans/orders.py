@@ -197,3 +197,62 @@ def order_event_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 def order_state_upsert(spark: SparkSession, base: str) -> DataFrame:
     return order_state_of(tables.order_events(spark, base))
+
+
+# -- reference SQL ---------------------------------------------------------------
+# The same results stated as plain DuckDB SQL over tables registered under their
+# names; the tests compare each job with its statement.
+
+ORDER_PAYMENT_STATUS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_events WHERE event_type IN ('create', 'pay')),
+s AS (
+  SELECT *, first_value(CASE WHEN event_type = 'pay' THEN epoch_us(ts) END IGNORE NULLS) OVER (
+              PARTITION BY order_id ORDER BY ts, event_id
+              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS pay_us
+  FROM e),
+c AS (SELECT *, pay_us IS NOT NULL AND pay_us - epoch_us(ts) < 900000000 AS ok FROM s WHERE event_type = 'create')
+SELECT event_id AS create_event_id, order_id, CASE WHEN ok THEN 'success' ELSE 'timeout' END AS status,
+       make_timestamp(epoch_us(ts)) AS created_ts, CASE WHEN ok THEN make_timestamp(pay_us) END AS paid_ts
+FROM c
+"""
+
+ORDER_TIMEOUT_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_events WHERE event_type IN ('create', 'pay')),
+s AS (
+  SELECT *, first_value(CASE WHEN event_type = 'pay' THEN epoch_us(ts) END IGNORE NULLS) OVER (
+              PARTITION BY order_id ORDER BY ts, event_id
+              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS pay_us
+  FROM e),
+c AS (
+  SELECT CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day,
+         pay_us IS NOT NULL AND pay_us - epoch_us(ts) < 900000000 AS ok
+  FROM s WHERE event_type = 'create')
+SELECT day, count(*) AS creations, count(*) FILTER (WHERE ok) AS successes,
+       count(*) FILTER (WHERE NOT ok) AS timeouts,
+       CAST(count(*) FILTER (WHERE NOT ok) AS DOUBLE) / count(*) AS timeout_rate
+FROM c GROUP BY day
+"""
+
+LATE_PAYMENTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_events WHERE event_type IN ('create', 'pay')),
+s AS (
+  SELECT *, first_value(CASE WHEN event_type = 'pay' THEN epoch_us(ts) END IGNORE NULLS) OVER (
+              PARTITION BY order_id ORDER BY ts, event_id
+              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS pay_us
+  FROM e)
+SELECT event_id AS create_event_id, order_id, make_timestamp(epoch_us(ts)) AS created_ts,
+       make_timestamp(pay_us) AS paid_ts, CAST((pay_us - epoch_us(ts)) // 1000000 AS BIGINT) AS delay_seconds
+FROM s WHERE event_type = 'create' AND pay_us - epoch_us(ts) >= 900000000
+"""
+
+ORPHAN_PAYMENTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_events)
+SELECT event_id, order_id, make_timestamp(epoch_us(ts)) AS ts
+FROM e
+WHERE event_type = 'pay'
+  AND order_id NOT IN (SELECT order_id FROM e WHERE event_type = 'create')
+"""
+
+ORDER_EVENT_DEDUP_SQL = """
+SELECT DISTINCT event_id, order_id, event_type, make_timestamp(epoch_us(ts)) AS ts FROM order_events
+"""
