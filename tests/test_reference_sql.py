@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamsight.plans import behavior, login, orders
+from streamsight.plans import behavior, journeys, lateness, login, orders
 from tests.helpers import assert_same_rows, duck_result, spark_rows
 
 CASES = [
@@ -20,6 +20,12 @@ CASES = [
     (behavior.daily_active_users, behavior.DAILY_ACTIVE_USERS_SQL),
     (behavior.item_hourly_unique_visitors, behavior.ITEM_HOURLY_UNIQUE_VISITORS_SQL),
     (behavior.user_behavior_dedup, behavior.USER_BEHAVIOR_DEDUP_SQL),
+    (journeys.user_sessions, journeys.USER_SESSIONS_SQL),
+    (journeys.cart_abandonment, journeys.CART_ABANDONMENT_SQL),
+    (journeys.view_to_buy_conversion, journeys.VIEW_TO_BUY_CONVERSION_SQL),
+    (journeys.user_item_latest, journeys.USER_ITEM_LATEST_SQL),
+    (lateness.late_behavior_rows, lateness.LATE_BEHAVIOR_ROWS_SQL),
+    (lateness.late_view_corrections, lateness.LATE_VIEW_CORRECTIONS_SQL),
     (login.login_fail_burst, login.LOGIN_FAIL_BURST_SQL),
     (login.login_fail_consecutive, login.LOGIN_FAIL_CONSECUTIVE_SQL),
     (login.attacking_ips, login.ATTACKING_IPS_SQL),
