@@ -279,3 +279,32 @@ FROM e GROUP BY ALL
 LOGIN_EVENT_DEDUP_SQL = """
 SELECT DISTINCT event_id, user_id, ip, event_type, make_timestamp(epoch_us(ts)) AS ts FROM login_events
 """
+
+
+# -- address and account clusters ------------------------------------------------
+
+def login_ip_user_components_of(logins: DataFrame) -> DataFrame:
+    """Accounts and addresses linked by failed sign-ins, grouped into connected clusters.
+
+    Nodes are structs ``(kind, user_id, ip)`` with users (kind 0) ordered before
+    addresses (kind 1), so the smallest node of a component is its smallest
+    user.  Columns: ``user_id, component, component_users, component_ips``.
+    """
+    from streamsight.operators.components import component_roots
+
+    pairs = failures(logins).where(F.col("ip").isNotNull()).select("user_id", "ip").distinct()
+    user_node = F.struct(F.lit(0).alias("kind"), F.col("user_id").alias("user_id"),
+                         F.lit(None).cast("string").alias("ip"))
+    ip_node = F.struct(F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("user_id"),
+                       F.col("ip").alias("ip"))
+    roots = component_roots(pairs.select(user_node.alias("a"), ip_node.alias("b")))
+    sizes = roots.groupBy("root").agg(
+        F.count(F.when(F.col("node.kind") == 0, F.lit(1))).alias("component_users"),
+        F.count(F.when(F.col("node.kind") == 1, F.lit(1))).alias("component_ips"))
+    users = roots.where(F.col("node.kind") == 0).join(sizes, "root")
+    return users.select(F.col("node.user_id").alias("user_id"), F.col("root.user_id").alias("component"),
+                        "component_users", "component_ips")
+
+
+def login_ip_user_components(spark: SparkSession, base: str) -> DataFrame:
+    return login_ip_user_components_of(tables.login_events(spark, base))
