@@ -43,7 +43,10 @@ def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts", siz
     """
     ks = _keys(keys)
     if size_s % slide_s == 0:
-        panes = pane_counts(df, ks, ts, slide_s)
+        # Pane counts are few per key (one per non-empty pane), so spreading
+        # them by key is free of skew; every window of a key is then summed in
+        # the task holding the key's panes, with no shuffle of the fanned-out rows.
+        panes = pane_counts(df, ks, ts, slide_s).repartition(*ks)
         fan = size_s // slide_s
         # A pane p lies in the windows ending at panes p+1 .. p+fan.
         offsets = F.sequence(F.lit(1), F.lit(fan)).cast("array<bigint>")
