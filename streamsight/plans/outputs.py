@@ -42,3 +42,31 @@ def merge_late_view_corrections(spark: SparkSession, base: str, stored: str, out
     current = spark.read.parquet(stored).select("window_start", "window_end", "item_id", "cnt")
     merged = lateness.merge_window_corrections(current, lateness.late_view_corrections(spark, base))
     sinks.write_table(sinks.with_day(merged, "window_end"), out, partition_by=["day"])
+
+
+def write_hot_items(spark: SparkSession, base: str, out: str, size_s: int = 3600, slide_s: int = 300,
+                    n: int = 3) -> None:
+    """The sliding-window leaderboard, partitioned by the UTC day of the window end."""
+    ranked = behavior.hot_items(spark, base, size_s, slide_s, n)
+    sinks.write_table(sinks.with_day(ranked, "window_end"), out, partition_by=["day"])
+
+
+def backfill_hot_items(spark: SparkSession, base: str, out: str, first_day: str, last_day: str,
+                       size_s: int = 3600, slide_s: int = 300, n: int = 3) -> None:
+    """Recompute the leaderboard windows ending on days ``first_day``..``last_day``
+    (``YYYY-MM-DD``, UTC) and replace just those day partitions of ``out``.
+
+    Only events that can fall in those windows are read: the time range is a
+    filter the Parquet scan applies, so a backfill of one day reads about a day.
+    """
+    from streamsight.functions.timefmt import utc_day
+    from streamsight.sources import tables
+
+    lo = F.to_timestamp(F.lit(first_day)) - F.expr(f"INTERVAL {size_s} SECONDS")
+    hi = F.to_timestamp(F.lit(last_day)) + F.expr("INTERVAL 1 DAY")
+    events = tables.user_behavior(spark, base).where((F.col("ts") >= lo) & (F.col("ts") < hi))
+    ranked = behavior.hot_items_of(events, size_s, slide_s, n)
+    # A window ending exactly at midnight belongs to the day it ends on.
+    day = utc_day(F.col("window_end"))
+    kept = ranked.where((day >= F.lit(first_day).cast("date")) & (day <= F.lit(last_day).cast("date")))
+    sinks.write_table(sinks.with_day(kept, "window_end"), out, partition_by=["day"])

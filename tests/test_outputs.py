@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from streamsight.plans import lateness, outputs
+from tests.helpers import assert_same_rows
 
 
 def test_order_outcomes_split(spark, small_dir):
@@ -57,3 +58,15 @@ def test_corrections_merge_into_stream_counts(spark):
     merged = lateness.merge_window_corrections(stored, lateness.late_view_corrections_of(events))
     got = {(int(r.window_end.replace(tzinfo=utc).timestamp()), r.item_id): r.cnt for r in merged.collect()}
     assert got == full
+
+
+def test_backfill_replaces_only_the_chosen_days(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(work, "hot_items")
+    outputs.write_hot_items(spark, small_dir, out)
+    full = spark.read.parquet(out).toPandas()
+    outputs.backfill_hot_items(spark, small_dir, out, "2026-03-04", "2026-03-05")
+    again = spark.read.parquet(out).toPandas()
+    columns = ["window_end", "rnk", "item_id", "cnt"]
+    assert len(again) == len(full)
+    assert_same_rows(again, full, columns)
