@@ -116,8 +116,8 @@ def run_bounded(spark: SparkSession, build: Callable[[str], StreamingQuery], sch
     """Drain the input with an available-now trigger, then (with ``close``) add the
     heartbeat and drain again so every open window and deadline fires."""
     progress: list[dict] = []
-    rounds = [False, True] if close else [False]
-    for closing in rounds:
+    passes = [False, True] if close else [False]
+    for closing in passes:
         if closing:
             write_heartbeat(spark, schema, heartbeat)
         query = build(heartbeat)
