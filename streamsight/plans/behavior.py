@@ -266,7 +266,7 @@ def hot_items_from_lines(spark: SparkSession, base: str, size_s: int = 3600, sli
     return hot_items_of(behaviors, size_s, slide_s, n)
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- the same results in SQL ----------------------------------------------------
 # The same results stated as plain DuckDB SQL over tables registered under their
 # names; the tests compare each job with its statement.  Times are rebuilt from
 # epoch microseconds so they come out as UTC wall-clock times in any session.

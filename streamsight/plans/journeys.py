@@ -138,7 +138,7 @@ def user_item_latest(spark: SparkSession, base: str) -> DataFrame:
     return user_item_latest_of(tables.user_behavior(spark, base))
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- the same results in SQL ----------------------------------------------------
 # The same results stated as plain DuckDB SQL over tables registered under their
 # names; the tests compare each job with its statement.
 

@@ -215,7 +215,7 @@ def login_event_dedup(spark: SparkSession, base: str) -> DataFrame:
     return dedup_events(tables.login_events(spark, base), "event_id")
 
 
-# -- reference SQL ---------------------------------------------------------------
+# -- the same results in SQL ----------------------------------------------------
 # The same results stated as plain DuckDB SQL over tables registered under their
 # names; the tests compare each job with its statement.
 
