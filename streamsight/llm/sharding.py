@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from streamsight.sources.tables import read_table
 
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 5_000
 
 
 def min_cost_flow(edges: list[tuple[str, str, int, int]], source: str, sink: str) -> dict[tuple[str, str], int]:
