@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamsight.llm import language, linededup, mixing, packing
+from streamsight.llm import language, linededup, mixing, neardup, packing
 from streamsight.llm.subwords import vocabulary_path
 from streamsight.session import scratch_path
 from streamsight.sources.tables import read_table
@@ -29,6 +29,11 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cleaned.where((F.col("n_dropped") == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return neardup.without_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents until every source has the same expected share."""
     return mixing.replicate(docs).select(*docs.columns)
@@ -42,6 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("language_id", tell_languages),
     ("line_dedup", drop_lines),
+    ("near_dedup", drop_near_duplicates),
     ("mixing", mix_sources),
     ("packing", pack_sequences),
 ]

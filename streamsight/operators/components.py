@@ -45,8 +45,9 @@ def small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def _same(left: DataFrame, right: DataFrame) -> bool:
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes, which tell one round's edges from the next's in one pass."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
 def component_roots(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -55,14 +56,14 @@ def component_roots(edges: DataFrame, max_rounds: int | None = None) -> DataFram
     (or ``max_rounds``, which raises if reached before convergence)."""
     current = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
     current = current.checkpoint()
-    rounds = 0
+    state, rounds = _state(current), 0
     while True:
         rounds += 1
         nxt = small_star(large_star(current)).checkpoint()
-        if _same(nxt, current):
-            current = nxt
-            break
+        before, state = state, _state(nxt)
         current = nxt
+        if state == before:
+            break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # Converged edges form stars: each non-root node points at its root.
