@@ -14,12 +14,13 @@ import numpy as np
 from streamsight.llm.words import Texts, Words, split_words
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 
 def spread(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The positions first, first + 1, ... of all ranges, end to end."""
+    length = length.astype(np.int64)
     before = np.cumsum(length) - length
     return np.arange(int(length.sum())) + np.repeat(first - before, length)
 
@@ -38,7 +39,7 @@ class WordEncoder:
 
     def _clear(self) -> None:
         self.known = np.zeros(0, np.uint64)
-        self.first = self.length = np.zeros(0, np.int64)
+        self.first, self.length = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.ids = np.zeros(0, np.uint32)
 
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,13 +62,18 @@ class WordEncoder:
         length = length[order]
         at = np.searchsorted(self.known, codes)
         self.known = np.insert(self.known, at, codes)
-        self.first = np.insert(self.first, at, first)
-        self.length = np.insert(self.length, at, length)
+        self.first = np.insert(self.first, at, first.astype(np.uint32))
+        self.length = np.insert(self.length, at, length.astype(np.uint32))
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows end to end, and how many each row has."""
-        words: Words = split_words(texts, lone_stops=True)
+        words, ids, length = self.encode_words(texts)
+        return ids, np.bincount(words.row, weights=length, minlength=texts.rows).astype(np.int64)
+
+    def encode_words(self, texts: Texts) -> tuple[Words, np.ndarray, np.ndarray]:
+        """Words, of which a lone full stop or comma is one, all their ids end to end, and how many each has."""
+        words = split_words(texts, lone_stops=True)
         codes, sample, of = np.unique(words.code, return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
             self._clear()
@@ -82,8 +88,7 @@ class WordEncoder:
             at = np.searchsorted(self.known, codes)
         at = at[of]
         length = self.length[at]
-        count = np.bincount(words.row, weights=length, minlength=texts.rows).astype(np.int64)
-        return self.ids[spread(self.first[at], length)], count
+        return words, self.ids[spread(self.first[at], length)], length
 
 
 def word_encoder(path: str) -> WordEncoder:
