@@ -16,7 +16,7 @@ NUMBER_PADDING = " \t\r\n"
 
 # Access-log time layout day/month/year:hour:minute:second, numeric fields,
 # zero padding optional.
-LOG_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+LOG_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
 
 # Largest epoch second of year 9999 (9999-12-31 23:59:59 UTC).
 MAX_EPOCH_SECOND = 253402300799

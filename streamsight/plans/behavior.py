@@ -8,7 +8,7 @@ sharing an ``event_id`` as one event, it deduplicates first with a partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamsight.functions.timefmt import floor_time, utc_day
@@ -156,18 +156,28 @@ def item_hourly_unique_visitors_of(behaviors: DataFrame) -> DataFrame:
 
 # -- approximate summaries ------------------------------------------------------
 
-def approx_hourly_unique_users_of(behaviors: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct users per hour from a HyperLogLog++ sketch (relative standard deviation ``rsd``)."""
+# Sketches of 2**14 registers: a relative standard error of 0.8%.  They start as a
+# list of what was seen, so small groups are counted almost exactly in little memory.
+SKETCH_LOG_SIZE = 14
+
+
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LOG_SIZE)).cast("double")
+
+
+def approx_hourly_unique_users_of(behaviors: DataFrame) -> DataFrame:
+    """Distinct users per hour, estimated by a sketch."""
     return behaviors.groupBy(floor_time("ts", 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+        _distinct("user_id").alias("approx_users"),
     )
 
 
-def approx_item_daily_visitors_of(behaviors: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_item_daily_visitors_of(behaviors: DataFrame) -> DataFrame:
+    """Distinct viewers per item and day, estimated by a sketch."""
     return views(behaviors).groupBy(utc_day("ts").alias("day"), "item_id").agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_visitors"),
+        _distinct("user_id").alias("approx_visitors"),
     )
 
 

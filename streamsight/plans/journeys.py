@@ -10,7 +10,7 @@ cut by time into many tasks instead of landing in one.  Rows sharing an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamsight.functions.timefmt import MICROS
@@ -119,6 +119,34 @@ def merge_latest(state: DataFrame, new_events: DataFrame) -> DataFrame:
                          F.col("events").cast("bigint").alias("events"))
 
 
+def items_viewed_next_of(behaviors: DataFrame, gap_s: int = SESSION_GAP_S, n: int = 5, bucket_s: int = 3600) -> DataFrame:
+    """The ``n`` items most often viewed right after each item, by the same user and within ``gap_s``.
+
+    Columns: ``item_id, rnk, next_item_id, cnt, share`` (of all steps from the item).
+    """
+    views = behaviors.where(F.col("behavior") == "pv").select("event_id", "user_id", "item_id", "ts")
+    nb = neighbours(views, "user_id", ["item_id"], "ts", "event_id", bucket_s=bucket_s)
+    steps = nb.where((F.col("_prev.item_id") != F.col("item_id")) & (_gap_us(F.col("ts"), F.col("_prev.ts")) <= F.lit(gap_s * MICROS)))
+    counts = steps.groupBy(F.col("_prev.item_id").alias("item_id"), F.col("item_id").alias("next_item_id")).agg(F.count(F.lit(1)).alias("cnt"))
+    totals = counts.groupBy("item_id").agg(F.sum("cnt").alias("_all"))
+    order = Window.partitionBy("item_id").orderBy(F.desc("cnt"), "next_item_id")
+    ranked = counts.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= n)
+    return ranked.join(totals, "item_id").select("item_id", "rnk", "next_item_id", "cnt", (F.col("cnt") / F.col("_all")).alias("share"))
+
+
+def user_retention_of(behaviors: DataFrame) -> DataFrame:
+    """Of the users first active on a UTC day, how many are active again on each later day.
+
+    Columns: ``cohort_day, day_no, cohort_users, active_users, retention``.
+    """
+    days = behaviors.groupBy("user_id").agg(F.collect_set(F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))).alias("_days"))
+    active = days.select(F.array_min("_days").alias("cohort_day"), F.explode("_days").alias("_day"))
+    counts = active.groupBy("cohort_day", F.datediff("_day", "cohort_day").alias("day_no")).agg(F.count(F.lit(1)).alias("active_users"))
+    users = F.max(F.when(F.col("day_no") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("cohort_users", users).select(
+        "cohort_day", "day_no", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
 # -- query entry points: (spark, base location of the tables) -> DataFrame ---------
 
 def user_sessions(spark: SparkSession, base: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
@@ -142,6 +170,16 @@ def user_item_latest(spark: SparkSession, base: str) -> DataFrame:
 # The same results stated as plain DuckDB SQL over tables registered under their
 # names; the tests compare each job with its statement.
 
+
+def items_viewed_next(spark: SparkSession, base: str) -> DataFrame:
+    return items_viewed_next_of(tables.user_behavior(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    return user_retention_of(tables.user_behavior(spark, base))
+
+
+
 USER_SESSIONS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM user_behavior),
 s AS (
@@ -191,3 +229,23 @@ SELECT user_id, item_id, behavior AS last_behavior, make_timestamp(epoch_us(ts))
        event_id AS last_event_id, events
 FROM r WHERE rn = 1
 """
+
+ITEMS_VIEWED_NEXT_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, item_id, ts FROM user_behavior WHERE behavior = 'pv'),
+s AS (
+  SELECT item_id, lead(item_id) OVER w AS next_item_id, epoch(lead(ts) OVER w) - epoch(ts) AS gap
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+c AS (SELECT item_id, next_item_id, count(*) AS cnt FROM s WHERE item_id <> next_item_id AND gap <= 1800 GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY cnt DESC, next_item_id) AS rnk,
+         sum(cnt) OVER (PARTITION BY item_id) AS total FROM c)
+SELECT item_id, rnk, next_item_id, cnt, cnt / total AS share FROM r WHERE rnk <= 5
+"""
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM user_behavior),
+f AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+n AS (SELECT cohort_day, count(*) AS cohort_users FROM f GROUP BY cohort_day)
+SELECT cohort_day, day - cohort_day AS day_no, cohort_users, count(*) AS active_users, count(*) / cohort_users AS retention
+FROM d JOIN f USING (user_id) JOIN n USING (cohort_day) GROUP BY cohort_day, day, cohort_users
+"""

@@ -77,9 +77,9 @@ def login_attack_detector_of(logins: DataFrame, threshold: float = 6.0) -> DataF
 
     Normal behaviour is learned without labels: per account, the median and
     median absolute deviation of its hourly failure counts; per address, the
-    same over the address's hours.  The score of an account-hour is the larger
-    of the account's own deviation and the largest deviation among the
-    addresses it failed from.  Columns: ``hour_start, user_id, attempts,
+    same over the address's hours.  The score of an account-hour is the largest
+    of the account's deviation from itself, from all accounts' hours, and the
+    deviations of the addresses it failed from.  Columns: ``hour_start, user_id, attempts,
     failures, failure_ips, score, is_attack``.
     """
     events = dedup_events(logins, "event_id").withColumn("hour_start", floor_time("ts", 3600))
@@ -109,7 +109,11 @@ def login_attack_detector_of(logins: DataFrame, threshold: float = 6.0) -> DataF
     worst_ip = per_user_ip.groupBy("user_id", "hour_start").agg(F.max("ip_score").alias("ip_score"))
 
     out = scored_users.join(worst_ip, ["user_id", "hour_start"], "left")
-    score = F.greatest(F.col("user_score"), F.coalesce(F.col("ip_score"), F.lit(0.0)))
+    # An account that is always attacked looks normal to itself, so compare it with all accounts too.
+    usual = user_hours.agg(F.percentile_approx("failures", 0.5)).first()[0] or 0
+    spread = user_hours.agg(F.percentile_approx(F.abs(F.col("failures") - usual), 0.5)).first()[0] or 0
+    among_all = (F.col("failures") - F.lit(usual)) / F.lit(float(max(1, spread)))
+    score = F.greatest(F.col("user_score"), among_all, F.coalesce(F.col("ip_score"), F.lit(0.0)))
     return out.select("hour_start", "user_id", "attempts", "failures", "failure_ips",
                       score.alias("score"), (score >= threshold).alias("is_attack"))
 
@@ -117,41 +121,32 @@ def login_attack_detector_of(logins: DataFrame, threshold: float = 6.0) -> DataF
 # -- item demand forecast -------------------------------------------------------------------
 
 
-def item_demand_forecast_of(behaviors: DataFrame, items: int = 100, horizon_h: int = 6,
-                            level_h: int = 24, size_s: int = 3600, slide_s: int = 300) -> DataFrame:
-    """Views of each popular item for the next ``horizon_h`` hours.
+def item_demand_forecast_of(behaviors: DataFrame, horizon_h: int = 6, level_h: int = 24) -> DataFrame:
+    """Views of every viewed item for the next ``horizon_h`` hours.
 
-    Popular items are the ``items`` most viewed over the table.  Each item's
-    sliding one-hour view counts (one every ``slide_s``) give its history; the
-    forecast for an hour is the item's recent level (mean hourly views over the
-    last ``level_h`` hours of data) times its hour-of-day profile (mean views at
-    that hour over mean views overall).  Columns: ``item_id, forecast_hour,
-    forecast_views, level, profile``.
+    An item's history is its views per hour, with hours without views as zero.
+    The forecast for an hour is the item's recent level (mean hourly views over
+    the last ``level_h`` hours of data) times the hour's profile over all items
+    (share of views at that hour of the day, against an even spread).
+    Columns: ``item_id, total_views, forecast_hour`` (the hour's end, UTC),
+    ``forecast_views, level, profile``.
     """
-    from streamsight.operators.windows import sliding_counts
-
-    views = behaviors.where(F.col("behavior") == "pv")
-    totals = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
-    # A limit after a sort is planned as a per-task top-k and a merge; the
-    # result has at most ``items`` rows, so it is broadcast.
-    popular = totals.orderBy(F.col("total").desc(), F.col("item_id").asc()).limit(items).select("item_id")
-    hot = views.join(F.broadcast(popular), "item_id")
-    history = sliding_counts(hot, "item_id", "ts", size_s, slide_s).where(
-        F.unix_micros("window_end") % F.lit(size_s * MICROS) == 0)
-    last = history.agg(F.max(F.unix_micros("window_end"))).first()[0]
-    history = history.withColumn("_end", F.timestamp_micros(F.lit(last)))
-    recent = F.unix_micros("window_end") > F.unix_micros("_end") - F.lit(level_h * 3600 * MICROS)
-    per_item = history.groupBy("item_id", "_end").agg(
-        F.avg("cnt").alias("_mean"), F.avg(F.when(recent, F.col("cnt"))).alias("level"))
-    by_hour = history.groupBy("item_id", F.hour("window_end").alias("_h")).agg(F.avg("cnt").alias("_hmean"))
-    steps = per_item.select("item_id", "_end", "_mean", "level",
-                            F.explode(F.sequence(F.lit(1), F.lit(horizon_h))).alias("_k"))
-    ahead = steps.withColumn("forecast_hour", F.timestamp_micros(
-        F.unix_micros("_end") + F.col("_k") * F.lit(3600 * MICROS)))
-    joined = ahead.withColumn("_h", F.hour("forecast_hour")).join(by_hour, ["item_id", "_h"], "left")
-    profile = F.coalesce(F.col("_hmean") / F.col("_mean"), F.lit(1.0))
-    return joined.select("item_id", "forecast_hour", (F.col("level") * profile).alias("forecast_views"),
-                         "level", profile.alias("profile"))
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    hourly = behaviors.where(F.col("behavior") == "pv").groupBy("item_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("views"))
+    first, last = hourly.agg(F.min("hour"), F.max("hour")).first()
+    first, last = first or 0, last or 0
+    recent = F.when(F.col("hour") > last - level_h, F.col("views")).otherwise(0)
+    items = hourly.groupBy("item_id").agg(
+        F.sum("views").alias("total_views"), (F.sum(recent) / min(level_h, last - first + 1)).alias("level"))
+    # 24 sums at most: views by hour of the day, over the number of such hours in the data.
+    by_hour = {r[0]: r[1] for r in hourly.groupBy(F.col("hour") % 24).agg(F.sum("views")).collect()}
+    hours = {h: len(range(first + (h - first) % 24, last + 1, 24)) for h in range(24)}
+    usual = sum(by_hour.values()) / (last - first + 1)
+    profile = [by_hour.get(h, 0) / hours[h] / usual if hours[h] and usual else 1.0 for h in range(24)]
+    ahead = items.withColumn("_hour", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon_h)))).withColumn(
+        "profile", F.element_at(F.array(*map(F.lit, profile)), (F.col("_hour") % 24 + 1).cast("int")))
+    return ahead.select("item_id", "total_views", F.timestamp_seconds((F.col("_hour") + 1) * 3600).alias("forecast_hour"),
+                        (F.col("level") * F.col("profile")).alias("forecast_views"), "level", "profile")
 
 
 # -- query entry points: (spark, base location of the tables) -> DataFrame ---------

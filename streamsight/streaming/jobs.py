@@ -40,6 +40,8 @@ from streamsight.streaming.runner import (
     with_heartbeat,
 )
 
+# Given the same ``folder`` again, a job resumes from its checkpoint without loss
+# or repeats; keep ``close`` off until no more input is to come.
 ASCENDING_DELAY = "1 millisecond"
 
 # The per-user state functions below run in Python workers; shipping this
@@ -63,13 +65,13 @@ def _ranked(batch: DataFrame, key: str, n: int) -> DataFrame:
 
 def hot_items_stream_run(spark: SparkSession, base: str, size_s: int = 3600, slide_s: int = 300,
                          n: int = 3, max_files_per_trigger: int | None = None,
-                         close: bool = True) -> StreamRun:
+                         close: bool = True, folder: str | None = None) -> StreamRun:
     """Top ``n`` viewed items per sliding window, each window appended once when complete.
 
     Outputs ``main`` (``window_end, rnk, item_id, cnt``) and ``report`` (text
     leaderboards).  ``dropped_late_rows`` counts the views left out as late.
     """
-    root, outs, beat = new_run(spark, "hot-items-stream", ["main", "report"])
+    root, outs, beat = new_run(spark, "hot-items-stream", ["main", "report"], folder)
     ckpt = f"{root}/checkpoint"
 
     def transform(batch: DataFrame) -> dict[str, DataFrame]:
@@ -90,12 +92,12 @@ def hot_items_stream_run(spark: SparkSession, base: str, size_s: int = 3600, sli
 
 def hot_urls_stream_run(spark: SparkSession, base: str, size_s: int = 60, slide_s: int = 5, n: int = 5,
                         delay_s: int = 10, tz: str = "UTC", max_files_per_trigger: int | None = None,
-                        close: bool = True) -> StreamRun:
+                        close: bool = True, folder: str | None = None) -> StreamRun:
     """Top ``n`` GET URLs per sliding window of parsed access lines, ``delay_s`` of disorder allowed.
 
     Outputs ``main`` (``window_end, rnk, url, cnt``) and ``report``.
     """
-    root, outs, beat = new_run(spark, "hot-urls-stream", ["main", "report"])
+    root, outs, beat = new_run(spark, "hot-urls-stream", ["main", "report"], folder)
     ckpt = f"{root}/checkpoint"
 
     def transform(batch: DataFrame) -> dict[str, DataFrame]:
@@ -120,7 +122,8 @@ def hot_urls_stream_run(spark: SparkSession, base: str, size_s: int = 60, slide_
 # -- order outcomes -----------------------------------------------------------------
 
 def order_status_stream_run(spark: SparkSession, base: str, within_s: int = 900,
-                            max_files_per_trigger: int | None = None, close: bool = True) -> StreamRun:
+                            max_files_per_trigger: int | None = None, close: bool = True,
+                            folder: str | None = None) -> StreamRun:
     """Successes (``main``) as soon as a payment is seen, timeouts (``timeouts``) once the
     watermark passes a creation's deadline; one row per creation.
 
@@ -130,7 +133,7 @@ def order_status_stream_run(spark: SparkSession, base: str, within_s: int = 900,
     outer join the timeouts.  Join state is dropped as the watermark passes
     each creation's deadline.
     """
-    root, outs, _ = new_run(spark, "order-status-stream", ["main", "timeouts"])
+    root, outs, _ = new_run(spark, "order-status-stream", ["main", "timeouts"], folder)
 
     def sides(heartbeat: str):
         events = with_heartbeat(spark, table_stream(spark, base, "order_events", ORDER_EVENTS,
@@ -179,43 +182,47 @@ def _micros(ts: pd.Series) -> list[int]:
     return [int(v) for v in ts.astype("datetime64[us]").astype("int64")]
 
 
+def _released(waiting: list[list], batches, mark: int) -> tuple[list[list], list[list]]:
+    """Events before the watermark ``mark`` in ``(ts, event_id)`` order, and those that still wait:
+    an earlier one could yet arrive."""
+    for frame in batches:
+        waiting += [[us, int(eid), etype, None if pd.isna(ip) else ip] for eid, ip, etype, us in zip(
+            frame["event_id"], frame["ip"], frame["event_type"], _micros(frame["ts"]))]
+    waiting.sort(key=lambda e: (e[0], e[1]))
+    due = sum(e[0] < mark for e in waiting)
+    return waiting[:due], waiting[due:]
+
+
+def _keep(state, saved: dict, times: list[int]) -> None:
+    """Hold the state until the watermark passes the earliest of ``times`` (microseconds), or drop it."""
+    if times:
+        state.update((json.dumps(saved),))
+        state.setTimeoutTimestamp(max(min(times) // 1000, state.getCurrentWatermarkMs()) + 1)
+    elif state.exists:
+        state.remove()
+
+
 def _burst_state_fn(within_s: int, min_count: int):
     within = within_s * 1_000_000
 
     def step(key, batches, state):
-        user = key[0]
-        saved = json.loads(state.get[0]) if state.exists else {"recent": [], "groups": {}}
-        recent: list[int] = saved["recent"]
-        groups: dict[str, list] = saved["groups"]
-        if not state.hasTimedOut:
-            frames = [b for b in batches if len(b)]
-            if frames:
-                rows = pd.concat(frames).sort_values(["ts", "event_id"])
-                for eid, ip, etype, us in zip(rows["event_id"], rows["ip"], rows["event_type"], _micros(rows["ts"])):
-                    recent = [t for t in recent if t >= us - within] + [us]
-                    flush = str(min(recent) + within)
-                    first = [us, int(eid), None if pd.isna(ip) else ip, etype]
-                    if flush in groups:
-                        g = groups[flush]
-                        g[1] += 1
-                        if (first[0], first[1]) < (g[0][0], g[0][1]):
-                            g[0] = first
-                    else:
-                        groups[flush] = [first, 1]
+        saved = json.loads(state.get[0]) if state.exists else {"waiting": [], "recent": [], "groups": {}}
         mark = state.getCurrentWatermarkMs() * 1000
-        due = sorted(f for f in groups if int(f) < mark)
-        out = [groups.pop(f) for f in due]
-        if groups:
-            state.update((json.dumps({"recent": recent, "groups": groups}),))
-            state.setTimeoutTimestamp(min(int(f) for f in groups) // 1000 + 1)
-        elif recent:
-            state.update((json.dumps({"recent": recent, "groups": {}}),))
-        alerts = [g for g in out if g[1] >= min_count]
+        released, waiting = _released(saved["waiting"], batches, mark)
+        recent, groups = saved["recent"], saved["groups"]
+        for event in released:
+            recent = [t for t in recent if t >= event[0] - within] + [event[0]]
+            groups.setdefault(str(min(recent) + within), [event, 0])[1] += 1
+        recent = [t for t in recent if t >= mark - within]
+        alerts = [groups.pop(f) for f in sorted(groups, key=int) if int(f) < mark]
+        _keep(state, {"waiting": waiting, "recent": recent, "groups": groups},
+              [e[0] for e in waiting] + [int(f) for f in groups] + [t + within for t in recent])
+        alerts = [g for g in alerts if g[1] >= min_count]
         if alerts:
             yield pd.DataFrame({
-                "user_id": [user] * len(alerts),
-                "ip": [g[0][2] for g in alerts],
-                "event_type": [g[0][3] for g in alerts],
+                "user_id": [key[0]] * len(alerts),
+                "ip": [g[0][3] for g in alerts],
+                "event_type": [g[0][2] for g in alerts],
                 "ts": pd.to_datetime([g[0][0] for g in alerts], unit="us"),
                 "fail_count": [g[1] for g in alerts],
             })
@@ -227,22 +234,20 @@ def _pair_state_fn(within_s: int):
     within = within_s * 1_000_000
 
     def step(key, batches, state):
-        user = key[0]
-        last = json.loads(state.get[0]) if state.exists else None
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values(["ts", "event_id"])
-        pairs = []
-        for eid, ip, etype, us in zip(rows["event_id"], rows["ip"], rows["event_type"], _micros(rows["ts"])):
-            current = [us, int(eid), etype, None if pd.isna(ip) else ip]
-            if last is not None and last[2] == "fail" and etype == "fail" and us - last[0] < within:
-                pairs.append((last, current))
-            last = current
-        state.update((json.dumps(last),))
+        saved = json.loads(state.get[0]) if state.exists else {"waiting": [], "last": None}
+        mark = state.getCurrentWatermarkMs() * 1000
+        released, waiting = _released(saved["waiting"], batches, mark)
+        last, pairs = saved["last"], []
+        for event in released:
+            if last is not None and last[2] == event[2] == "fail" and event[0] - last[0] < within:
+                pairs.append((last, event))
+            last = event
+        if last is not None and last[0] + within < mark:
+            last = None
+        _keep(state, {"waiting": waiting, "last": last}, [e[0] for e in waiting] + ([last[0] + within] if last else []))
         if pairs:
             yield pd.DataFrame({
-                "user_id": [user] * len(pairs),
+                "user_id": [key[0]] * len(pairs),
                 "first_ip": [a[3] for a, _ in pairs],
                 "event_type": ["fail"] * len(pairs),
                 "first_ts": pd.to_datetime([a[0] for a, _ in pairs], unit="us"),
@@ -261,7 +266,8 @@ def _login_events(spark: SparkSession, base: str, heartbeat: str, max_files_per_
 
 
 def login_fail_burst_stream_run(spark: SparkSession, base: str, within_s: int = 2, min_count: int = 2,
-                                max_files_per_trigger: int | None = None, close: bool = True) -> StreamRun:
+                                max_files_per_trigger: int | None = None, close: bool = True,
+                                folder: str | None = None) -> StreamRun:
     """Burst alerts per user, each emitted once the watermark passes its flush time.
 
     Per-user state (``applyInPandasWithState``) holds the failures of the last
@@ -269,7 +275,7 @@ def login_fail_burst_stream_run(spark: SparkSession, base: str, within_s: int =
     fires at the earliest open flush, so state stays small even for an
     account under steady attack.
     """
-    root, outs, beat = new_run(spark, "login-burst-stream", ["main"])
+    root, outs, beat = new_run(spark, "login-burst-stream", ["main"], folder)
     ckpt = f"{root}/checkpoint"
 
     def build(heartbeat: str):
@@ -286,21 +292,24 @@ def login_fail_burst_stream_run(spark: SparkSession, base: str, within_s: int =
 
 
 def login_fail_consecutive_stream_run(spark: SparkSession, base: str, within_s: int = 2,
-                                      max_files_per_trigger: int | None = None) -> StreamRun:
+                                      max_files_per_trigger: int | None = None, close: bool = True,
+                                      folder: str | None = None) -> StreamRun:
     """Pairs of adjacent failures under ``within_s`` apart, matched in time order across
-    micro-batches; per-user state holds only the user's last event."""
-    root, outs, beat = new_run(spark, "login-pair-stream", ["main"])
+    micro-batches; per-user state holds the events that the watermark has not passed
+    and the last one before them, for ``within_s`` seconds."""
+    root, outs, beat = new_run(spark, "login-pair-stream", ["main"], folder)
     ckpt = f"{root}/checkpoint"
 
     def build(heartbeat: str):
         events = _login_events(spark, base, heartbeat, max_files_per_trigger)
         real = events.where(after_watermark("ts", F.col("event_type").isNotNull()))
         pairs = real.groupBy("user_id").applyInPandasWithState(
-            _pair_state_fn(within_s), PAIR_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+            _pair_state_fn(within_s), PAIR_OUTPUT, STATE_SCHEMA, "append",
+            GroupStateTimeout.EventTimeTimeout)
         return (pairs.writeStream.outputMode("append").option("checkpointLocation", ckpt)
                 .foreachBatch(batch_writer(outs, lambda b: {"main": b})).trigger(availableNow=True).start())
 
-    progress = run_bounded(spark, build, LOGIN_EVENTS, beat, close=False)
+    progress = run_bounded(spark, build, LOGIN_EVENTS, beat, close)
     return StreamRun(outs, ckpt, dropped_rows(progress), len(progress), progress)
 
 
@@ -321,12 +330,16 @@ def behavior_ingest_stream_run(spark: SparkSession, base: str, table: str | None
     """
     from streamsight.streaming.runner import topic_stream
 
-    if table is None or quarantine is None or checkpoint is None:
-        root, outs, _ = new_run(spark, "behavior-ingest-stream", ["main", "quarantine"])
-        checkpoint = checkpoint or f"{root}/checkpoint"
-        outs = {"main": table or outs["main"], "quarantine": quarantine or outs["quarantine"]}
-    else:
+    given = [table, quarantine, checkpoint]
+    if any(given) and not all(given):
+        raise ValueError("give table, quarantine and checkpoint together: a new checkpoint would overwrite old output")
+    if not topic and starting != "earliest":
+        raise ValueError("a folder of lines is read from its first file; only a Kafka topic can start at 'latest'")
+    if all(given):
         outs = {"main": table, "quarantine": quarantine}
+    else:
+        root, outs, _ = new_run(spark, "behavior-ingest-stream", ["main", "quarantine"])
+        checkpoint = f"{root}/checkpoint"
     if topic:
         raw = topic_stream(spark, servers, topic, starting)
         lines = raw.select(

@@ -49,6 +49,12 @@ class StreamRun:
         return spark.read.parquet(self.outputs[name]).drop("batch")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that Spark itself would read it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def table_stream(spark: SparkSession, base: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``base``.
@@ -60,7 +66,7 @@ def table_stream(spark: SparkSession, base: str, name: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -135,7 +141,11 @@ def dropped_rows(progress: list[dict]) -> int:
     return total
 
 
-def new_run(spark: SparkSession, kind: str, outputs: list[str]) -> tuple[str, dict[str, str], str]:
-    """Fresh folders for one run of a job: ``(root, outputs, heartbeat folder)``."""
-    root = scratch_path(spark, kind)
+def new_run(spark: SparkSession, kind: str, outputs: list[str],
+            folder: str | None = None) -> tuple[str, dict[str, str], str]:
+    """Folders of a job: ``(root, outputs, heartbeat folder)``, below ``folder`` or else a fresh one.
+
+    Checkpoint and outputs always lie together, so a job started again with its
+    folder goes on where it stopped and can't meet another run's output."""
+    root = folder.rstrip("/") if folder else scratch_path(spark, kind)
     return root, {name: f"{root}/{name}" for name in outputs}, f"{root}/heartbeat"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -52,7 +53,25 @@ def test_demand_forecast_beats_zero_on_held_out_hours(spark, data_root):
     hour_start = F.col("forecast_hour") - F.expr("INTERVAL 1 HOUR")
     joined = forecast.select("item_id", hour_start.alias("hour"), "forecast_views").join(
         actual, ["item_id", "hour"], "left").fillna({"views": 0})
+    last = history.where((F.col("behavior") == "pv") & (F.col("ts") >= held_start - F.expr("INTERVAL 1 HOUR"))).groupBy("item_id").agg(F.count(F.lit(1)).alias("last"))
+    squares = joined.join(last, "item_id", "left").fillna({"last": 0}).agg(
+        F.avg((F.col("forecast_views") - F.col("views")) ** 2), F.avg((F.col("last") - F.col("views")) ** 2)).first()
+    assert squares[0] < squares[1]  # over all viewed items, better than "as in the last hour"
+    popular = forecast.select("item_id", "total_views").distinct().orderBy(F.desc("total_views"), "item_id").limit(100)
+    joined = joined.join(popular, "item_id")
     errors = joined.agg(F.avg(F.abs(F.col("forecast_views") - F.col("views"))).alias("model"),
                         F.avg(F.col("views")).alias("zero")).first()
     assert joined.count() > 0
     assert errors["model"] < errors["zero"]
+    viewed = history.where("behavior = 'pv'").select("item_id").distinct().count()
+    assert forecast.count() == 6 * viewed
+
+
+def test_steady_attack_is_flagged_in_most_hours(spark):
+    """Made-up sign-ins: account 1 fails 30 times in every hour, accounts 2 to 40 fail at most once."""
+    start = dt.datetime(2026, 3, 2)
+    rows = [(1, f"10.0.0.{k % 7}", "fail", start + dt.timedelta(hours=h, minutes=k)) for h in range(24) for k in range(30)]
+    rows += [(u, f"10.1.0.{u}", "fail" if (u + h) % 5 == 0 else "success", start + dt.timedelta(hours=h, minutes=u)) for h in range(24) for u in range(2, 41)]
+    events = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "event_id long, user_id long, ip string, event_type string, ts timestamp")
+    flagged = {r[0]: r[1] for r in models.login_attack_detector_of(events).where("is_attack").groupBy("user_id").count().collect()}
+    assert set(flagged) == {1} and flagged[1] == 24

@@ -24,6 +24,8 @@ CASES = [
     (journeys.cart_abandonment, journeys.CART_ABANDONMENT_SQL),
     (journeys.view_to_buy_conversion, journeys.VIEW_TO_BUY_CONVERSION_SQL),
     (journeys.user_item_latest, journeys.USER_ITEM_LATEST_SQL),
+    (journeys.items_viewed_next, journeys.ITEMS_VIEWED_NEXT_SQL),
+    (journeys.user_retention, journeys.USER_RETENTION_SQL),
     (lateness.late_behavior_rows, lateness.LATE_BEHAVIOR_ROWS_SQL),
     (lateness.late_view_corrections, lateness.LATE_VIEW_CORRECTIONS_SQL),
     (login.login_fail_burst, login.LOGIN_FAIL_BURST_SQL),

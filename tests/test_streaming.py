@@ -3,12 +3,16 @@ rows of their batch counterparts; restarts neither lose nor repeat rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from streamsight.plans import behavior, ingest, login, orders, traffic
+from streamsight.schemas import LOGIN_EVENTS
 from streamsight.streaming import jobs
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -48,7 +52,7 @@ def test_ingest_restart_has_no_loss_or_repeats(spark, small_dir):
 
 def test_hot_items_stream_reports_late_rows(spark, odd_dir):
     run = jobs.hot_items_stream_run(spark, odd_dir)
-    assert run.dropped_late_rows >= 0
+    assert run.dropped_late_rows == 0  # nothing is late within one arrival
     report = run.read(spark, "report")
     assert report.count() == run.read(spark).select("window_end").distinct().count()
 
@@ -57,3 +61,47 @@ def test_publish_keeps_every_line(spark, odd_dir):
     published = jobs.behavior_topic_publish(spark, odd_dir)
     lines = spark.read.parquet(os.path.join(odd_dir, "behavior_lines.parquet")).where("value IS NOT NULL")
     assert_same_rows(spark_rows(published), spark_rows(lines.select("line_id", "value")), ["line_id", "value"])
+
+
+def _arrivals(spark, folder, rows, mode="append"):
+    """Made-up sign-in failures of one account as one more file of the table: ``(event_id, second)``."""
+    start = dt.datetime(2026, 3, 2)
+    events = [(i, 7, "10.0.0.1", "fail", start + dt.timedelta(seconds=s)) for i, s in rows]
+    spark.createDataFrame(events, LOGIN_EVENTS).coalesce(1).write.mode(mode).parquet(os.path.join(folder, "login_events.parquet"))
+
+
+def test_sign_in_streams_match_in_time_order_over_restarts(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = f"file://{work}"
+    _arrivals(spark, work, [(1, 100)])
+    jobs.login_fail_consecutive_stream_run(spark, base, close=False, folder=f"{work}/pairs")
+    jobs.login_fail_burst_stream_run(spark, base, close=False, folder=f"{work}/bursts")
+    _arrivals(spark, work, [(2, 40), (3, 101), (4, 200)])
+    second = jobs.login_fail_consecutive_stream_run(spark, base, folder=f"{work}/pairs")
+    assert second.dropped_late_rows == 1  # the failure at 40 s
+    pairs = second.read(spark)
+    bursts = jobs.login_fail_burst_stream_run(spark, base, folder=f"{work}/bursts").read(spark)
+    assert [(r.first_event_id, r.second_event_id) for r in pairs.collect()] == [(1, 3)]
+    assert [r.fail_count for r in bursts.collect()] == [2]
+
+
+def test_leaderboard_stream_restarts_without_loss_or_repeats(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = spark.read.parquet(os.path.join(small_dir, "user_behavior.parquet"))
+    half = events.approxQuantile("event_id", [0.5], 0.01)[0]
+    table = os.path.join(work, "user_behavior.parquet")
+    ordered = events.dropDuplicates(["event_id"]).withColumn("late", F.col("ts") < F.max("ts").over(Window.orderBy("event_id")))
+    in_time = ordered.where("not late").drop("late").persist()
+    in_time.where(F.col("event_id") <= half).coalesce(1).write.parquet(table)
+    jobs.hot_items_stream_run(spark, f"file://{work}", close=False, folder=f"{work}/run")
+    in_time.where(F.col("event_id") > half).coalesce(1).write.mode("append").parquet(table)
+    streamed = jobs.hot_items_stream_run(spark, f"file://{work}", folder=f"{work}/run").read(spark)
+    expected = behavior.hot_items_of(in_time)
+    assert_same_rows(spark_rows(streamed), spark_rows(expected), list(expected.columns))
+
+
+def test_ingest_refuses_a_new_checkpoint_for_an_old_table(spark, small_dir):
+    with pytest.raises(ValueError):
+        jobs.behavior_ingest_stream_run(spark, small_dir, table="/tmp/never-written")
+    with pytest.raises(ValueError):
+        jobs.behavior_ingest_stream_run(spark, small_dir, starting="latest")
