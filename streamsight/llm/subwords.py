@@ -40,7 +40,7 @@ class WordEncoder:
     def _clear(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.first, self.length = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -58,13 +58,16 @@ class WordEncoder:
                  for joined, encode in ((True, self._encode_joined), (False, self._encode_each)) if (plain == joined).any()]
         order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]))
         ids, length = (np.concatenate(x) for x in zip(*parts, strict=True))
-        first = (len(self.ids) + np.cumsum(length) - length)[order]
+        first = (self.used + np.cumsum(length) - length)[order]
         length = length[order]
         at = np.searchsorted(self.known, codes)
         self.known = np.insert(self.known, at, codes)
         self.first = np.insert(self.first, at, first.astype(np.uint32))
         self.length = np.insert(self.length, at, length.astype(np.uint32))
-        self.ids = np.concatenate([self.ids, ids])
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:self.used], np.zeros(self.used + 2 * len(ids), np.uint32)])
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.used += len(ids)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows end to end, and how many each row has."""
