@@ -7,7 +7,7 @@ text becomes null, and the ingest jobs decide whether to drop or fail.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whitespace allowed around a number: space, tab, carriage return, line feed.
@@ -28,6 +28,15 @@ def split_fields(text: Column | str, sep: str) -> Column:
     return F.split(F.col(text) if isinstance(text, str) else text, pattern, -1)
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with column ``name``, evaluated a single time per row.
+
+    The optimizer copies a plain column's expression into every filter and column that uses it,
+    which makes a split or a pattern match run many times; it leaves a generated column alone.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def field(fields: Column, i: int) -> Column:
     """Field ``i`` (0-based) of a split line, or null when the line is shorter."""
     return F.get(fields, i)
@@ -47,10 +56,10 @@ def epoch_to_time(seconds: Column) -> Column:
 
 def parse_log_time(text: Column, tz: str = "UTC") -> Column:
     """Read ``d/M/yyyy:H:m:s`` in zone ``tz``; null unless it is a real date and time."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, LOG_TIME_PATTERN, i).try_cast("int")
+    def stamp(part: Column) -> Column:
+        day, month, year, hour, minute = (part[i].try_cast("int") for i in range(5))
+        return F.try_make_timestamp(year, month, day, hour, minute, part[5].try_cast("decimal(16,6)"), F.lit(tz))
 
-    matches = text.rlike(LOG_TIME_PATTERN)
-    stamp = F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5),
-                                 part(6).cast("decimal(16,6)"), F.lit(tz))
-    return F.when(matches, stamp)
+    # The transformed array has one element, the six numbers, so the text is split once.
+    parts = F.array(F.split(text, "[/:]"))
+    return F.when(text.rlike(LOG_TIME_PATTERN), F.transform(parts, stamp)[0])

@@ -154,18 +154,69 @@ def running_max_before(df: DataFrame, value: str, name: str, order_col: str = "e
     return out.where(F.col("_kind") == REAL).drop("_b", "_kind")
 
 
-def with_lookbehind(df: DataFrame, ts: str, within_s: int, bucket_s: int) -> DataFrame:
+def with_lookbehind(df: DataFrame, ts: str, within_s: int, bucket_s: int, ahead: bool = False) -> DataFrame:
     """Rows tagged with their time bucket ``_b`` plus copies (``_copy`` true) of the
-    rows in the last ``within_s`` seconds of each bucket, placed in the next bucket.
+    rows in the last ``within_s`` seconds of each bucket, placed in the next bucket,
+    and with ``ahead`` those of its first ``within_s`` seconds, placed in the one before.
 
-    A range frame of ``within_s`` seconds over ``(key, _b)`` then sees every row
+    A frame of ``within_s`` seconds over ``(key, _b)`` then sees every row
     it needs; results are kept for real rows only.  ``bucket_s`` must be at
-    least ``within_s``.
+    least ``within_s``.  The input is read once.
     """
     if bucket_s < within_s:
         raise ValueError("bucket_s must be at least within_s")
-    b = time_bucket_col(ts, bucket_s)
-    nb = time_bucket_col(F.timestamp_micros(epoch_micros(ts) + F.lit(within_s * MICROS)), bucket_s)
-    tagged = df.withColumn("_b", b).withColumn("_nb", nb)
-    copies = tagged.where(F.col("_nb") > F.col("_b")).withColumn("_b", F.col("_nb")).withColumn("_copy", F.lit(True))
-    return tagged.withColumn("_copy", F.lit(False)).unionByName(copies).drop("_nb")
+
+    def bucket(shift_s: int) -> Column:
+        return F.floor((epoch_micros(ts) + F.lit(shift_s * MICROS)) / F.lit(bucket_s * MICROS)).cast("bigint")
+
+    first = bucket(-within_s) if ahead else bucket(0)
+    spread = df.withColumn("_home", bucket(0)).withColumn("_b", F.explode(F.sequence(first, bucket(within_s))))
+    return spread.withColumn("_copy", F.col("_b") != F.col("_home")).drop("_home")
+
+
+def close_neighbours(df: DataFrame, keys: str | Sequence[str], fields: Sequence[str], within_s: int,
+                     ts: str = "ts", tie: str = "event_id", bucket_s: int = 3600) -> DataFrame:
+    """Like ``neighbours``, for neighbours at most ``within_s`` seconds away; farther ones are null.
+
+    Needs no summary of the other buckets, so the input is read and shuffled once.
+    """
+    ks = _keys(keys)
+    event = F.struct(*[F.col(c) for c in [ts, tie] + [c for c in fields if c not in (ts, tie)]])
+    rows = with_lookbehind(df, ts, within_s, bucket_s, ahead=True).withColumn("_ev", event)
+    w = Window.partitionBy(*_partition(ks)).orderBy(ts, tie)
+    distinct = (rows.withColumn("_dup", F.lag(tie).over(w) == F.col(tie))
+                .where(F.col("_dup").isNull() | ~F.col("_dup")))
+    scanned = distinct.select("*", F.lag("_ev").over(w).alias("_prev"), F.lead("_ev").over(w).alias("_next"))
+    for name in ("_prev", "_next"):
+        gap = F.abs(epoch_micros(ts) - F.unix_micros(F.col(name)[ts]))
+        scanned = scanned.withColumn(name, F.when(gap <= F.lit(within_s * MICROS), F.col(name)))
+    return scanned.where(~F.col("_copy")).drop("_b", "_copy", "_ev", "_dup")
+
+
+def preceding(df: DataFrame, keys: str | Sequence[str], fields: Sequence[str], n: int = 2,
+              ts: str = "ts", tie: str = "event_id", bucket_s: int = 3600) -> DataFrame:
+    """Each distinct event with the ``n`` events of its key before it: ``_prev1`` (the nearest) to
+    ``_prev<n>``, structs as in ``neighbours``, null where there are fewer.
+
+    The summary holds the last ``n`` events of every bucket, cut on both sides of its shuffle.
+    """
+    ks = _keys(keys)
+    event = F.struct(*[F.col(c) for c in [ts, tie] + [c for c in fields if c not in (ts, tie)]])
+    base = df.withColumn("_b", time_bucket_col(ts, bucket_s)).withColumn("_ev", event)
+
+    latest = Window.partitionBy(*_partition(ks)).orderBy(F.col(ts).desc(), F.col(tie).desc())
+    # A dense rank gives the copies of an event one place.
+    tails = (base.withColumn("_place", F.dense_rank().over(latest)).where(F.col("_place") <= n)
+             .groupBy(*_partition(ks), ts, tie).agg(F.min("_ev").alias("_ev")))
+    along = Window.partitionBy(*ks).orderBy(ts, tie)
+    before = F.array(*[F.lag("_ev", i).over(along) for i in range(1, n + 1)])
+    entered = F.lag("_b").over(along) != F.col("_b")
+    markers = (tails.select(*_partition(ks), before.alias("_before"), entered.alias("_entered")).where("_entered")
+               .select(*_partition(ks), F.explode("_before").alias("_ev")).where(F.col("_ev").isNotNull()))
+    rows = base.withColumn("_real", F.lit(True)).unionByName(markers, allowMissingColumns=True)
+
+    w = Window.partitionBy(*_partition(ks)).orderBy(F.col("_ev")[ts], F.col("_ev")[tie])
+    distinct = (rows.withColumn("_dup", F.lag(F.col("_ev")[tie]).over(w) == F.col("_ev")[tie])
+                .where(F.col("_dup").isNull() | ~F.col("_dup")))
+    scanned = distinct.select("*", *[F.lag("_ev", i).over(w).alias(f"_prev{i}") for i in range(1, n + 1)])
+    return scanned.where(F.col("_real")).drop("_b", "_ev", "_real", "_dup")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamsight.functions.parsing import (
+    computed_once,
     epoch_to_time,
     field,
     parse_integer,
@@ -36,12 +37,12 @@ def parse_behavior_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     first of ``null_value``, ``too_few_fields``, ``bad_number``,
     ``time_out_of_range``.  Later fields are ignored; a header is a bad number.
     """
-    fields = split_fields(value, ",")
-    raw_user, raw_item, raw_cat, raw_time = (field(fields, i) for i in (0, 1, 2, 4))
-    user = parse_integer(raw_user, "bigint")
-    item = parse_integer(raw_item, "bigint")
-    cat = parse_integer(raw_cat, "int")
-    seconds = parse_integer(raw_time, "bigint")
+    split = computed_once(lines, "_fields", split_fields(value, ","))
+    fields = F.col("_fields")
+    numbers = [parse_integer(field(fields, i), kind).alias(name) for i, kind, name in (
+        (0, "bigint", "user_id"), (1, "bigint", "item_id"), (2, "int", "category_id"), (4, "bigint", "seconds"))]
+    typed = computed_once(split, "_numbers", F.struct(*numbers))
+    user, item, cat, seconds = (F.col("_numbers")[n] for n in ("user_id", "item_id", "category_id", "seconds"))
     ts = epoch_to_time(seconds)
     reason = (
         F.when(F.col(value).isNull(), F.lit("null_value"))
@@ -49,8 +50,8 @@ def parse_behavior_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         .when(user.isNull() | item.isNull() | cat.isNull() | seconds.isNull(), F.lit("bad_number"))
         .when(ts.isNull(), F.lit("time_out_of_range"))
     )
-    return lines.select(
-        "*",
+    return typed.select(
+        *lines.columns,
         user.alias("user_id"),
         item.alias("item_id"),
         cat.alias("category_id"),
@@ -66,14 +67,16 @@ def parse_access_lines(lines: DataFrame, value: str = "value", tz: str = "UTC")
     Adds ``ip, user_id, ts, method, url`` and ``reason`` (null, ``too_few_fields``
     or ``bad_time``).  Fields 1, 4 and any after 6 are ignored.
     """
-    fields = split_fields(value, " ")
-    ts = parse_log_time(field(fields, 3), tz)
+    split = computed_once(lines, "_fields", split_fields(value, " "))
+    fields = F.col("_fields")
+    timed = computed_once(split, "_ts", parse_log_time(field(fields, 3), tz))
+    ts = F.col("_ts")
     reason = (
         F.when(F.col(value).isNull() | (F.size(fields) < 7), F.lit("too_few_fields"))
         .when(ts.isNull(), F.lit("bad_time"))
     )
-    return lines.select(
-        "*",
+    return timed.select(
+        *lines.columns,
         field(fields, 0).alias("ip"),
         field(fields, 2).alias("user_id"),
         ts.alias("ts"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from streamsight.functions.timefmt import MICROS
 from streamsight.operators.dedup import dedup_events
 from streamsight.operators.sequences import carry, neighbours
+from streamsight.operators.sessions import sessions
 from streamsight.sources import tables
 
 SESSION_GAP_S = 1800
@@ -27,25 +28,15 @@ def _gap_us(later, earlier):
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def user_sessions_of(behaviors: DataFrame, gap_s: int = SESSION_GAP_S, bucket_s: int = 3600) -> DataFrame:
+def user_sessions_of(behaviors: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """One row per session, a session ending where more than ``gap_s`` passes without an event.
 
     Columns: ``user_id, session_start, session_end, events, views, buys, items``.
     """
-    nb = neighbours(behaviors.select("event_id", "user_id", "item_id", "behavior", "ts"),
-                    "user_id", ["item_id", "behavior"], "ts", "event_id", bucket_s=bucket_s)
-    opens = F.col("_prev").isNull() | (_gap_us(F.col("ts"), F.col("_prev.ts")) > F.lit(gap_s * MICROS))
-    flagged = nb.select("user_id", "event_id", "item_id", "behavior", "ts", opens.alias("_open"))
-    # Copies were already reduced by the neighbour scan.
-    tagged = carry(flagged, "user_id", F.when(F.col("_open"), F.col("ts")), "session_start",
-                   "ts", "event_id", bucket_s=bucket_s, dedup=False)
-    return tagged.groupBy("user_id", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("behavior") == "pv", F.lit(1))).alias("views"),
-        F.count(F.when(F.col("behavior") == "buy", F.lit(1))).alias("buys"),
-        F.countDistinct("item_id").alias("items"),
-    ).select("user_id", "session_start", "session_end", "events", "views", "buys", "items")
+    kinds = {"views": F.col("behavior") == "pv", "buys": F.col("behavior") == "buy"}
+    found = sessions(behaviors, "user_id", "item_id", kinds, gap_s)
+    return found.select("user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
+                        "events", "views", "buys", "items")
 
 
 def with_next_purchase(behaviors: DataFrame, start: str, bucket_s: int = 3600) -> DataFrame:

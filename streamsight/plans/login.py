@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from streamsight.functions.timefmt import floor_time, utc_day
 from streamsight.operators.bursts import burst_groups
 from streamsight.operators.dedup import dedup_events
-from streamsight.operators.sequences import neighbours
+from streamsight.operators.sequences import carry, close_neighbours, preceding
 from streamsight.operators.windows import top_n
 from streamsight.sources import tables
 
@@ -67,11 +67,6 @@ def login_fail_burst_by_ip_of(logins: DataFrame, within_s: int = 2, min_count: i
 
 # -- adjacent events -----------------------------------------------------------------
 
-def with_neighbours(logins: DataFrame, bucket_s: int = 3600) -> DataFrame:
-    """Each distinct sign-in with its user's previous and next event (``_prev``, ``_next``)."""
-    return neighbours(logins, "user_id", ["ip", "event_type"], "ts", "event_id", bucket_s=bucket_s)
-
-
 def _fail_pair(first, second, within_s: int):
     return ((first["event_type"] == FAIL) & (second["event_type"] == FAIL)
             & (_gap_us(second["ts"], first["ts"]) < F.lit(within_s * 1_000_000)))
@@ -84,7 +79,7 @@ def login_fail_consecutive_of(logins: DataFrame, within_s: int = 2, bucket_s: in
     second_event_id``.  The alert takes the user and type of the second event and
     the address of the first.
     """
-    nb = with_neighbours(logins, bucket_s)
+    nb = close_neighbours(logins, "user_id", ["ip", "event_type"], within_s, bucket_s=bucket_s)
     me = F.struct("ts", "event_id", "ip", "event_type")
     pairs = nb.where(F.col("_next").isNotNull() & _fail_pair(me, F.col("_next"), within_s))
     return pairs.select(
@@ -101,9 +96,7 @@ def login_fail_runs_of(logins: DataFrame, within_s: int = 2, bucket_s: int = 360
     predecessor; runs are then numbered by their first event with a forward
     carry over the linked events only.
     """
-    from streamsight.operators.sequences import carry
-
-    nb = with_neighbours(logins, bucket_s)
+    nb = close_neighbours(logins, "user_id", ["ip", "event_type"], within_s, bucket_s=bucket_s)
     me = F.struct("ts", "event_id", "ip", "event_type")
     link_prev = F.col("_prev").isNotNull() & _fail_pair(F.col("_prev"), me, within_s)
     link_next = F.col("_next").isNotNull() & _fail_pair(me, F.col("_next"), within_s)
@@ -120,22 +113,37 @@ def login_fail_runs_of(logins: DataFrame, within_s: int = 2, bucket_s: int = 360
 
 
 def login_fail_then_success_of(logins: DataFrame, within_s: int = 60, bucket_s: int = 3600) -> DataFrame:
-    """Successes right after two failures of the same user, the last under ``within_s`` before.
-
-    Two ordered scans: the first gives every event its predecessor's type, the
-    second hands that to the next event, so a success sees the two events
-    before it.
-    """
-    nb = with_neighbours(logins, bucket_s).select(
-        "user_id", "ts", "event_id", "ip", "event_type", F.col("_prev.event_type").alias("prev_type"))
-    nb2 = neighbours(nb, "user_id", ["ip", "event_type", "prev_type"], "ts", "event_id", bucket_s=bucket_s)
-    p = F.col("_prev")
-    flagged = nb2.where(
-        (F.col("event_type") == SUCCESS) & p.isNotNull() & (p["event_type"] == FAIL)
-        & (p["prev_type"] == FAIL) & (_gap_us(F.col("ts"), p["ts"]) < F.lit(within_s * 1_000_000)))
+    """Successes right after two failures of the same user, the last under ``within_s`` before."""
+    seen = preceding(logins, "user_id", ["ip", "event_type"], 2, bucket_s=bucket_s)
+    last = F.col("_prev1")
+    flagged = seen.where(
+        (F.col("event_type") == SUCCESS) & (last["event_type"] == FAIL) & (F.col("_prev2.event_type") == FAIL)
+        & (_gap_us(F.col("ts"), last["ts"]) < F.lit(within_s * 1_000_000)))
     return flagged.select(
         F.col("event_id").alias("success_event_id"), "user_id", F.col("ts").alias("success_ts"),
-        F.col("ip").alias("success_ip"), p["ts"].alias("last_fail_ts"), p["ip"].alias("last_fail_ip"))
+        F.col("ip").alias("success_ip"), last["ts"].alias("last_fail_ts"), last["ip"].alias("last_fail_ip"))
+
+
+def purchases_after_takeover_of(logins: DataFrame, behaviors: DataFrame, horizon_s: int = 24 * 3600) -> DataFrame:
+    """Purchases less than ``horizon_s`` after a suspicious sign-in to the same account.
+
+    A sign-in is suspicious when ``login_fail_then_success_of`` flags it.  One row per purchase,
+    with the last such sign-in at or before it: ``event_id, user_id, item_id, buy_ts,
+    sign_in_event_id, sign_in_ts, sign_in_ip``.
+    """
+    sign_ins = login_fail_then_success_of(logins).select(
+        "user_id", F.col("success_ts").alias("ts"), F.struct(F.lit(0).alias("buys"), F.col("success_event_id").alias("id")).alias("place"),
+        F.struct(F.col("success_event_id").alias("id"), F.col("success_ts").alias("ts"), F.col("success_ip").alias("ip")).alias("sign_in"))
+    # In the same second a sign-in comes before a purchase.
+    buys = behaviors.where(F.col("behavior") == "buy").select(
+        "user_id", "ts", F.struct(F.lit(1).alias("buys"), F.col("event_id").alias("id")).alias("place"), "item_id")
+    joined = carry(buys.unionByName(sign_ins, allowMissingColumns=True), "user_id", F.col("sign_in"), "last_sign_in",
+                   "ts", "place")
+    soon = _gap_us(F.col("ts"), F.col("last_sign_in.ts")) < F.lit(horizon_s * 1_000_000)
+    return joined.where((F.col("place.buys") == 1) & soon).select(
+        F.col("place.id").alias("event_id"), "user_id", "item_id", F.col("ts").alias("buy_ts"),
+        F.col("last_sign_in.id").alias("sign_in_event_id"), F.col("last_sign_in.ts").alias("sign_in_ts"),
+        F.col("last_sign_in.ip").alias("sign_in_ip"))
 
 
 # -- per-address and per-user summaries ---------------------------------------------------
@@ -195,6 +203,10 @@ def login_fail_runs(spark: SparkSession, base: str, within_s: int = 2) -> DataFr
     return login_fail_runs_of(tables.login_events(spark, base), within_s)
 
 
+def purchases_after_takeover(spark: SparkSession, base: str) -> DataFrame:
+    return purchases_after_takeover_of(tables.login_events(spark, base), tables.user_behavior(spark, base))
+
+
 def login_fail_then_success(spark: SparkSession, base: str, within_s: int = 60) -> DataFrame:
     return login_fail_then_success_of(tables.login_events(spark, base), within_s)
 
@@ -244,6 +256,21 @@ FROM s
 WHERE event_type = 'fail' AND next_type = 'fail' AND epoch_us(next_ts) - epoch_us(ts) < 2000000
 """
 
+PURCHASES_AFTER_TAKEOVER_SQL = """
+WITH attempts AS (SELECT DISTINCT * FROM login_events),
+ordered AS (
+  SELECT *, lag(event_type) OVER w AS type1, lag(event_type, 2) OVER w AS type2, lag(ts) OVER w AS ts1
+  FROM attempts WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+suspicious AS (
+  SELECT * FROM ordered
+  WHERE event_type = 'success' AND type1 = 'fail' AND type2 = 'fail' AND ts - ts1 < INTERVAL 60 SECOND)
+SELECT b.event_id, b.user_id, b.item_id, b.ts AS buy_ts, s.event_id AS sign_in_event_id, s.ts AS sign_in_ts,
+       s.ip AS sign_in_ip
+FROM (SELECT DISTINCT * FROM user_behavior WHERE behavior = 'buy') b
+JOIN suspicious s ON s.user_id = b.user_id AND s.ts <= b.ts AND b.ts - s.ts < INTERVAL 24 HOUR
+QUALIFY row_number() OVER (PARTITION BY b.event_id ORDER BY s.ts DESC, s.event_id DESC) = 1
+"""
+
 ATTACKING_IPS_SQL = """
 WITH f AS (SELECT DISTINCT * FROM login_events WHERE event_type = 'fail' AND ip IS NOT NULL),
 counts AS (

@@ -30,6 +30,7 @@ CASES = [
     (lateness.late_view_corrections, lateness.LATE_VIEW_CORRECTIONS_SQL),
     (login.login_fail_burst, login.LOGIN_FAIL_BURST_SQL),
     (login.login_fail_consecutive, login.LOGIN_FAIL_CONSECUTIVE_SQL),
+    (login.purchases_after_takeover, login.PURCHASES_AFTER_TAKEOVER_SQL),
     (login.attacking_ips, login.ATTACKING_IPS_SQL),
     (login.ip_many_users, login.IP_MANY_USERS_SQL),
     (login.login_user_daily_summary, login.LOGIN_USER_DAILY_SUMMARY_SQL),
