@@ -18,8 +18,12 @@ from streamsight.session import scratch_path
 from streamsight.sources.tables import read_table
 
 
+#: Least share of shingles, in percent, that makes two documents of a corpus near duplicates.
+NEAR_PERCENT = 80
+
+
 def tell_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
+    """Keep the documents whose language can be told; if none is labelled, those with a letter."""
     return language.keep_identified(docs, language.fit(docs))
 
 
@@ -31,7 +35,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return neardup.without_near_duplicates(docs)
+    return neardup.without_near_duplicates(docs, NEAR_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,10 +28,11 @@ from streamsight.operators.components import component_roots
 from streamsight.session import scratch_path
 from streamsight.sources.tables import read_table
 
-#: 25 bands of 5 places miss a pair of likeness 0.85 about once in two million.
+#: 25 bands of 5 places miss a pair of likeness 0.85 about once in two million, one of 0.8 once in 20,000.
 BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
-#: How far below the least likeness an estimate may lie; its standard deviation there is at most 0.032.
+#: How far below the least likeness an estimate may lie.  Its standard deviation is at most 0.032 at 0.85 and 0.036 at
+#: 0.8, where about one pair in 100,000 lies further below.
 SLACK = 0.16
 #: Shingles of the documents in one block of a group.
 BLOCK_SHINGLES = 2_000_000
