@@ -203,6 +203,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.0) -> DataFrame:
-    """The documents whose language the model can tell, with the columns they had."""
+    """The documents whose language the model can tell, with the columns they had.  Without a model no language can
+    be ruled out, so every document with a letter stays."""
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify(docs.drop("lang_pred", "score"), model)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select(*docs.columns)

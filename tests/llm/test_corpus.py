@@ -13,3 +13,10 @@ def test_near_copies_from_four_fifths_on_go(spark):
         rows += [(3 * k, " ".join(words)), (3 * k + 1, " ".join([*words[:-1], "other"])), (3 * k + 2, " ".join([*words[:-2], "two", "more"]))]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert {r.doc_id for r in kept.collect()} == {k for k, _ in rows if k % 3 != 1}
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 ... 7", None), (4, "\u6f22\u5b57", None), (5, "", None), (6, "7 \u00e9", None), (7, "\u2026", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.tell_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4, 6}
