@@ -6,6 +6,9 @@ into templates, in which words that vary have become wildcards.  Words with a
 digit are wildcards from the start.  A template that occurs in several
 documents stays in the first of them and is dropped from the others.
 
+Short lines say too little to be told from others by a template.  Each is a
+template of its own, which only the same words match.
+
 Equal lines are summed up before any leaf is gathered, and a leaf is read as a
 sorted stream of which only its templates are kept.
 """
@@ -30,24 +33,32 @@ _WILD = np.uint64(0)
 
 
 class Lines:
-    """The lines of some texts that have at least ``least`` words: first byte, byte after the last (without the
-    line feed), row, number of words, leaf of the tree, hash of the masked words; and all masked word codes."""
+    """The lines of some texts that have words: first byte, byte after the last (without the line feed), row, number
+    of words to compare, leaf of the tree, hash of the masked words; and all masked word codes.  Lines of fewer than
+    ``least`` words are hashed as they are, capitals included, have a leaf of
+    their own and no words to compare."""
 
     def __init__(self, texts: Texts, least: int):
         words, data = split_words(texts), texts.data
         digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
-        code = np.where(digits[words.end] > digits[words.start], _WILD, words.code)
+        wild = digits[words.end] > digits[words.start]
         cuts = np.union1d(np.flatnonzero(data == 10) + 1, texts.offsets[:-1])
         line = np.searchsorted(cuts, words.start, "right") - 1
-        first = np.flatnonzero(np.diff(line, prepend=-1))
+        self.first = first = np.flatnonzero(np.diff(line, prepend=-1))
         count = np.diff(np.append(first, len(line)))
-        long = count >= least
+        exact = count < least
+        as_is = np.repeat(exact, count)
+        code = np.where(wild & ~as_is, _WILD, words.code)
+        capital = np.flatnonzero((data >= 65) & (data <= 90))
+        of = np.searchsorted(words.start, capital, "right") - 1
+        capital, of = capital[as_is[of]], of[as_is[of]]
+        np.add.at(code, of, mix((capital - words.start[of] + 1).astype(np.uint64)))
         place = np.arange(len(code)) - np.repeat(first, count)
         spread = mix(code + mix(place.astype(np.uint64)))
-        self.code = np.add.reduceat(spread, first)[long] if len(first) else spread
-        leading = np.add.reduceat(np.where(place < LEADING_WORDS, spread, np.uint64(0)), first)[long] if len(first) else spread
-        self.first, self.count = first[long], count[long]
-        self.leaf = mix(leading + self.count.astype(np.uint64))
+        self.code = np.add.reduceat(spread, first) if len(first) else spread
+        leading = np.add.reduceat(np.where(place < LEADING_WORDS, spread, np.uint64(0)), first) if len(first) else spread
+        self.leaf = np.where(exact, self.code, mix(leading + count.astype(np.uint64)))
+        self.count = np.where(exact, 0, count)
         self.start = cuts[line[self.first]]
         self.end = np.append(cuts, len(data))[line[self.first] + 1]
         self.row = words.row[self.first]
@@ -104,7 +115,7 @@ def drop_recurring_lines(docs: DataFrame, least_words: int = LEAST_WORDS, likene
     number of lines that went; ``n_chars``, if there, is that of the new text.
 
     Two lines share a template if they have equally many words, the same first words and at least ``likeness``
-    of all words alike.  Lines of fewer than ``least_words`` words stay, as do repeats within a document.  Null
+    of all words alike.  Lines of fewer than ``least_words`` words must have the same words, in case too.  Repeats within a document stay.  Null
     texts stay null.  Rows with equal ``doc_id`` and text count as one document.  A column ``n_dropped`` is
     replaced."""
     columns = [c for c in docs.columns if c != "n_dropped"]

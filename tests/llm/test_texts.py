@@ -68,8 +68,14 @@ def test_recurring_lines(spark):
     rows = [(1, "Page 1 of the small report\nown words stand here alone"), (2, "Page 27 of the small report\nother words are over there now\n"),
             (3, "own words stand here alone"), (4, "a b\nc"), (5, "a b\nc"), (6, None), (7, ""), (8, "same line twice in here\nsame line twice in here")]
     found = {r.doc_id: r for r in linededup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {k: r.text for k, r in found.items()} == dict(rows) | {2: "other words are over there now\n", 3: ""}
-    assert {k for k, r in found.items() if r.n_dropped} == {2, 3}
+    assert {k: r.text for k, r in found.items()} == dict(rows) | {2: "other words are over there now\n", 3: "", 5: ""}
+    assert {k for k, r in found.items() if r.n_dropped} == {2, 3, 5}
+
+
+def test_short_lines_recur_word_for_word(spark):
+    rows = [(1, "All rights reserved.\nPage 1\n\u7248\u6b0a\u6240\u6709\nUS"), (2, "All rights reserved.\nPage 2\n\n\u7248\u6b0a\u6240\u6709\nus"), (3, "All rights\nPage 2")]
+    found = {r.doc_id: r.text for r in linededup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Page 2\n\nus", 3: "All rights"}
 
 
 def test_fingerprints(docs):
