@@ -6,8 +6,9 @@ into templates, in which words that vary have become wildcards.  Words with a
 digit are wildcards from the start.  A template that occurs in several
 documents stays in the first of them and is dropped from the others.
 
-Short lines say too little to be told from others by a template.  Each is a
-template of its own, which only the same words match.
+Short lines, and lines of which most words are wildcards, such as the rows of a
+table, say too little to be told from others by a template.  Each is a template
+of its own, which only the same words match.
 
 Equal lines are summed up before any leaf is gathered, and a leaf is read as a
 sorted stream of which only its templates are kept.
@@ -35,7 +36,7 @@ _WILD = np.uint64(0)
 class Lines:
     """The lines of some texts that have words: first byte, byte after the last (without the line feed), row, number
     of words to compare, leaf of the tree, hash of the masked words; and all masked word codes.  Lines of fewer than
-    ``least`` words are hashed as they are, capitals included, have a leaf of
+    ``least`` words or with more wildcards than other words are hashed as they are, capitals included, have a leaf of
     their own and no words to compare."""
 
     def __init__(self, texts: Texts, least: int):
@@ -46,7 +47,8 @@ class Lines:
         line = np.searchsorted(cuts, words.start, "right") - 1
         self.first = first = np.flatnonzero(np.diff(line, prepend=-1))
         count = np.diff(np.append(first, len(line)))
-        exact = count < least
+        wilds = np.append(0, np.cumsum(wild))
+        exact = (count < least) | (2 * (wilds[first + count] - wilds[first]) > count)
         as_is = np.repeat(exact, count)
         code = np.where(wild & ~as_is, _WILD, words.code)
         capital = np.flatnonzero((data >= 65) & (data <= 90))
@@ -95,8 +97,9 @@ def _templates(batches: Iterator[pa.RecordBatch], likeness: float) -> Iterator[p
                 continue
             same = (templates == own).mean(axis=1)
             best = int(same.argmax())
-            if same[best] >= likeness:
-                templates[best][templates[best] != own] = 0
+            shared = np.where(templates[best] == own, own, 0)
+            if same[best] >= likeness and 2 * np.count_nonzero(shared) >= len(own):
+                templates[best] = shared
                 name[k] = names[best]
             else:
                 templates = np.vstack([templates, own])
@@ -115,7 +118,8 @@ def drop_recurring_lines(docs: DataFrame, least_words: int = LEAST_WORDS, likene
     number of lines that went; ``n_chars``, if there, is that of the new text.
 
     Two lines share a template if they have equally many words, the same first words and at least ``likeness``
-    of all words alike.  Lines of fewer than ``least_words`` words must have the same words, in case too.  Repeats within a document stay.  Null
+    of all words alike, half of them without being wildcards.  Lines of fewer than ``least_words`` words or with
+    more wildcards than other words must have the same words, in case too.  Repeats within a document stay.  Null
     texts stay null.  Rows with equal ``doc_id`` and text count as one document.  A column ``n_dropped`` is
     replaced."""
     columns = [c for c in docs.columns if c != "n_dropped"]

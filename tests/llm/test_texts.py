@@ -78,6 +78,12 @@ def test_short_lines_recur_word_for_word(spark):
     assert found == {1: rows[0][1], 2: "Page 2\n\nus", 3: "All rights"}
 
 
+def test_rows_of_figures_stay(spark):
+    rows = [(1, "12 3.5 7 2020\nApples 1.20 3.40 5.60 7\nab1 AB2 c3 d4"), (2, "13 4.5 8 2021\nApples 1.30 3.10 5.20 8\nAB1 AB2 c3 d4"), (3, "9 9 9 9\n12 3.5 7 2020")]
+    found = {r.doc_id: r.text for r in linededup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | {3: "9 9 9 9"}
+
+
 def test_fingerprints(docs):
     texts = [t or "" for _, t, *_ in made_up()]
     found = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
