@@ -148,3 +148,12 @@ def test_scores(docs):
         assert found[k].base_score == pytest.approx(sum(math.log10(c + 1) - total for c in seen)) and found[k].score < 0
     held_out = [r for k, r in found.items() if k % 7 == 2 and k < 60]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_scores_learn_from_whole_texts(spark):
+    chance = random.Random(5)
+    parts = ["".join(chance.choice("bdfgklmnprstvz") + chance.choice("aeiou") for _ in range(2)) for _ in range(40)]
+    long, new = (" ".join("".join(chance.choice(parts) for _ in range(4)) for _ in range(n)) for n in (20_000, 200))
+    docs = spark.createDataFrame([(1, long), (2, new)], "doc_id long, text string")
+    found = {r.doc_id: r for r in scoring.score_documents(docs, F.col("doc_id") == 2, vocabulary_path()).collect()}
+    assert found[2].score / found[2].n_tokens > -20  # a stretch of 64 words teaches too few subwords: -28
