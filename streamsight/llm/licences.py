@@ -4,6 +4,9 @@ The automaton of all templates gives, at every word of a text, the longest
 stretch ending there that some template contains (its matching statistics).
 Long stretches of one template that follow each other are chained into spans,
 and a template whose words are largely covered by a span gives its label.
+Numbers in notices vary with the version and aren't compared.  Where notices
+overlap, the one with the most words found counts, so that a licence isn't taken
+for one with fewer restrictions or more.
 Short phrases are templates too, and each place of theirs counts.
 
 Texts are streamed through precomputed transition tables, many stretches of
@@ -12,6 +15,8 @@ licence words at once; words that no template has never enter the automaton.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -29,18 +34,57 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-#: Usual notices, with their labels.
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files"""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met"""
+_FREE = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+_CC = "This work is licensed under a Creative Commons {}"
+#: Usual notices, openings of long licences and whole short ones, with their labels.
 NOTICES = [
+    ("agpl", "Licensed under the GNU Affero General Public License"),
+    ("agpl", _FREE.format("Affero General Public License")),
+    ("agpl", "GNU Affero General Public License Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("apache", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ Terms and conditions for use, reproduction, and distribution"),
+    ("bsd", "Licensed under the BSD License"),
+    ("bsd", _BSD),
+    ("bsd", _BSD + """: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+        following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""),
+    ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by", _CC.format("Attribution 4.0")),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", _CC.format("Attribution-NonCommercial 4.0")),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    ("cc-by-nc-nd", _CC.format("Attribution-NonCommercial-NoDerivatives 4.0")),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-sa", _CC.format("Attribution-NonCommercial-ShareAlike 4.0")),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nd", _CC.format("Attribution-NoDerivatives 4.0")),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", _CC.format("Attribution-ShareAlike 4.0")),
+    ("epl", "Licensed under the Eclipse Public License"),
+    ("epl", "made available under the terms of the Eclipse Public License"),
+    ("epl", "The accompanying program is provided under the terms of this Eclipse Public License"),
+    ("gpl", "Licensed under the GNU General Public License"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("gpl", _FREE.format("General Public License")),
+    ("gpl", "GNU General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation"),
+    ("isc", "Licensed under the ISC License"),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("lgpl", "Licensed under the GNU Lesser General Public License"),
+    ("lgpl", _FREE.format("Lesser General Public License")),
+    ("lgpl", "GNU Lesser General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation"),
     ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", _MIT),
+    ("mit", _MIT + """ (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+        use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this
+        permission notice shall be included in all copies or substantial portions of the Software."""),
+    ("mpl", "Licensed under the Mozilla Public License"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 #: Words that a stretch must have to enter a span, that may lie between two of them, and the share of a notice to cover.
@@ -123,7 +167,7 @@ class Scanner:
     def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]]):
         self.labels = [*phrases.values(), *(label for label, _ in notices)]
         self.phrases = len(phrases)
-        row, code = _words([*phrases, *(text for _, text in notices)])
+        row, code = _words([*phrases, *(re.sub(r"\b[0-9]+\b", " ", text) for _, text in notices)])
         self.codes, number = np.unique(code, return_inverse=True)
         sequences = [number[row == k].tolist() for k in range(len(self.labels))]
         self.sizes = np.array(list(map(len, sequences)))
@@ -171,8 +215,13 @@ class Scanner:
                     before[1:] = [end, upto, before[3] + length]
                 else:
                     own.append([begin, end, upto, length])
-        spans = [(self.labels[k], c[0], c[1], c[3] / float(self.sizes[k])) for k, own in chains.items() for c in own]
-        return sorted({s for s in spans if s[3] >= LEAST_COVER}, key=lambda s: s[1:] + s[:1])
+        spans = [(c[3], c[3] / float(self.sizes[k]), self.labels[k], c[0], c[1]) for k, own in chains.items() for c in own]
+        kept: list[tuple[str, int, int, float]] = []  # by place, without overlaps
+        for _, cover, label, first, last in sorted((s for s in spans if s[1] >= LEAST_COVER), key=lambda s: (-s[0], -s[1], *s[2:])):
+            at = bisect_left(kept, first, key=lambda s: s[2])
+            if at == len(kept) or kept[at][1] > last:
+                kept.insert(at, (label, first, last, cover))
+        return kept
 
 
 SPAN = "struct<label:string,first_word:bigint,last_word:bigint,cover:double>"

@@ -104,6 +104,19 @@ def test_licences(spark):
     assert [s.label for s in found[5].spans] == ["mit"] and found[4].n_words == 0
 
 
+def test_licences_of_any_version(spark):
+    notices = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 3.0": "cc-by-sa", "Licensed under CC BY-NC 2.5": "cc-by-nc", "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+        "Licensed under the Apache License, Version 1.1": "apache", "Licensed under the ISC License": "isc", "Licensed under the Eclipse Public License 2.0": "epl",
+        "Licensed under the GNU General Public License v2": "gpl", "Licensed under the GNU Lesser General Public License 2.1": "lgpl",
+        "Licensed under the GNU Affero General Public License": "agpl"}
+    rows = [(k, f"Some text. {text}. More text.") for k, text in enumerate(notices)]
+    found = {r.doc_id: [s.label for s in r.spans] for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: [label] for k, label in enumerate(notices.values())}
+
+
 def test_automaton_gives_the_longest_match():
     chance = random.Random(2)
     templates = [[chance.randrange(3) for _ in range(12)] for _ in range(4)]
