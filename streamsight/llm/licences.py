@@ -40,7 +40,7 @@ _BSD = """Redistribution and use in source and binary forms, with or without mod
 following conditions are met"""
 _FREE = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
 _CC = "This work is licensed under a Creative Commons {}"
-#: Usual notices, openings of long licences and whole short ones, with their labels.
+#: Usual notices, openings of long licences and terms of short ones, with their labels.
 NOTICES = [
     ("agpl", "Licensed under the GNU Affero General Public License"),
     ("agpl", _FREE.format("Affero General Public License")),
