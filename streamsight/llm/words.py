@@ -75,7 +75,7 @@ class Words(NamedTuple):
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut a text column between rows into slices of about ``limit`` bytes; a null counts as empty text.
-    A longer text is a slice of its own, never cut."""
+    A longer text is a slice of its own, never cut; ``split_words`` takes it a stretch at a time."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -95,6 +95,28 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
 def split_words(texts: Texts, members: np.ndarray = NOT_SPACE, lone_stops: bool = False) -> Words:
     """Words are the longest runs of ``members`` bytes within a row.  With ``lone_stops`` a full stop or comma
     between an ASCII letter and white space (or the end) is a word of its own."""
+    if texts.rows == 1 and len(texts.data) > SLICE_BYTES:
+        found = [Words(w.start + at, w.end + at, w.row, w.code)
+                 for at, part in _stretches(texts.data, members) for w in [_split(Texts(0, part, np.array([0, len(part)])), members, lone_stops)]]
+        return Words(*map(np.concatenate, zip(*found, strict=True)))
+    return _split(texts, members, lone_stops)
+
+
+def _stretches(data: np.ndarray, members: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Cut a long text after bytes between words, about every ``SLICE_BYTES``; with each stretch, where it starts."""
+    between = ~members
+    between[[44, 46]] = False  # a full stop or comma may be a word, which depends on the byte after it
+    first = 0
+    while first < len(data):
+        last = first + SLICE_BYTES
+        while last < len(data) and not len(cuts := np.flatnonzero(between[data[last - SLICE_BYTES:last]])):
+            last += SLICE_BYTES
+        last = last - SLICE_BYTES + int(cuts[-1]) + 1 if last < len(data) else len(data)
+        yield first, data[first:last]
+        first = last
+
+
+def _split(texts: Texts, members: np.ndarray, lone_stops: bool) -> Words:
     data, offsets = texts.data, texts.offsets
     n = len(data)
     if n == 0:
