@@ -32,6 +32,8 @@ PIECE_ENDS = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 WORD = ~PIECE_ENDS & (_BYTES != 32) & (_BYTES != 9)
 #: Suffixes that a task sorts at once.
 GROUP_SUFFIXES = 1_000_000
+#: Suffixes that a task sums up before it deals them to groups.
+DEALT_SUFFIXES = 400_000
 #: No more prefixes than this are told to all tasks; beyond it, groups grow instead.
 MOST_PREFIXES = 1_000_000
 
@@ -100,12 +102,14 @@ def _groups(path: np.ndarray, large: np.ndarray, groups: int) -> np.ndarray:
     return (chosen % np.uint64(groups)).astype(np.int64)
 
 
-def _sorted_leaves(path: np.ndarray, n: np.ndarray, *before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes in order, equal ones as one with their counts summed, and the place of each before that."""
-    order = np.lexsort((*path[::-1], *before))
-    path, n = path[:, order], n[order]
-    first = np.flatnonzero(np.append(True, (path[:, 1:] != path[:, :-1]).any(axis=0)))
-    return path[:, first], np.add.reduceat(n, first), order[first]
+def _merged(path: np.ndarray, n: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffixes in ``order``, equal neighbours as one with their counts summed, and the place of each before that."""
+    new = np.zeros(len(order), bool)
+    new[0] = True
+    for row in path:
+        new[1:] |= np.diff(row[order]) != 0
+    first = np.flatnonzero(new)
+    return path[:, order[first]], np.add.reduceat(n[order], first), order[first]
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], large: np.ndarray, groups: int, length: int) -> Iterator[pa.RecordBatch]:
@@ -114,7 +118,8 @@ def _dealt(batches: Iterator[pa.RecordBatch], large: np.ndarray, groups: int, le
     def packed(paths: list[np.ndarray]) -> pa.RecordBatch:
         path = np.concatenate(paths, axis=1)
         group = _groups(path, large, groups)
-        path, n, at = _sorted_leaves(path, np.ones(path.shape[1], np.uint32), group)
+        *_, whole = _prefixes(path)
+        path, n, at = _merged(path, np.ones(path.shape[1], np.uint32), np.lexsort((whole, path[1], group)))
         group = group[at]
         cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(n)).tolist()
         values = [path[:, a:e].tobytes() + n[a:e].astype(np.uint32).tobytes() for a, e in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -127,7 +132,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], large: np.ndarray, groups: int, le
             words = split_words(texts, WORD)
             if len(words.code):
                 held.append(_suffixes(texts, words, roots, length))
-            if sum(p.shape[1] for p in held) >= GROUP_SUFFIXES:
+            if sum(p.shape[1] for p in held) >= DEALT_SUFFIXES:
                 yield packed(held)
                 held = []
     if held:
@@ -152,7 +157,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch], large: np.ndarray, least: int,
     group, paths, counts, unsorted = None, [], [], 0
 
     def leaves() -> tuple[np.ndarray, np.ndarray]:
-        return _sorted_leaves(np.concatenate(paths, axis=1), np.concatenate(counts))[:2]
+        path = np.concatenate(paths, axis=1)
+        return _merged(path, np.concatenate(counts), np.lexsort(path[::-1]))[:2]
 
     for b in batches:
         for own, value in zip(b.column(0).to_pylist(), b.column(1), strict=True):
@@ -228,7 +234,10 @@ def collocations(docs: DataFrame, length: int = 3, least: int = 10, top: int = 2
     longer = longer.groupBy("root", "phrase").agg(F.max("f").alias("longer"))
     kept = scored.join(longer, ["root", "phrase"], "left").where(f"longer is null or 100 * longer < {int(covered)} * a")
     order = [F.desc("cut.score"), F.desc("a")]
-    best = kept.withColumn("place", F.rank().over(Window.partitionBy("root").orderBy(*order))).where(F.col("place") <= top)
+    best = kept
+    for parts in (4096, 64, 1):  # the best of many parts first, so that no task sorts all phrases of a language
+        within = Window.partitionBy("root", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*order)
+        best = best.withColumn("place", F.rank().over(within)).where(F.col("place") <= top)
 
     spelled = (best.select("root", "phrase", F.posexplode("phrase").alias("at", "code")).join(words.where(F.col("f") >= least).select("root", "code", "word"), ["root", "code"])
                .groupBy("root", "phrase").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words")))
