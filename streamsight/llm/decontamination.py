@@ -60,7 +60,8 @@ def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     sought = windows.select("window", "owners", F.xxhash64("window").alias("sought"))
     found = coded.join(F.broadcast(sought), F.col("code") == F.col("sought"), "left").where("sought is not null or at = 0")
     # Words are compared after the join: as a condition of it they would be cut out at every place.
-    same = F.col("window") == F.slice("words", F.col("at") + 1, F.col("size"))
+    # The last words of a document are fewer than a window's and may equal a shorter one, which has a size of its own.
+    same = (F.size("window") == F.col("size")) & (F.col("window") == F.slice("words", F.col("at") + 1, F.col("size")))
     place = F.when(same, F.struct(F.col("at").alias("first"), (F.col("at") + F.col("size") - 1).alias("last")))
     return found.select("doc_id", "text_code", "n_words", place.alias("place"), F.when(same, F.col("owners")).alias("owners"))
 
@@ -88,9 +89,9 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, sent: int =
     lists = (found.where(F.size("owners") > 0).select(F.col("owners").alias("all_owners")).distinct()
              .select("all_owners", F.explode("all_owners").alias("owners")).join(ids, "owners")
              .select("all_owners", F.explode("items").alias("item")).groupBy("all_owners").agg(F.array_sort(F.collect_set("item")).alias("items")))
-    none = F.array().cast("array<string>")
-    return found.join(lists, F.col("owners") == F.col("all_owners"), "left").select(
-        "doc_id", "text_code", "n_words", "hit_words", F.coalesce("items", none).alias("items"))
+    own = ["doc_id", "text_code", "n_words", "hit_words"]
+    clean = found.where(F.size("owners") == 0).select(*own, F.array().cast("array<string>").alias("items"))
+    return found.join(lists, F.col("owners") == F.col("all_owners")).select(*own, "items").unionAll(clean)
 
 
 def without_passages(docs: DataFrame, items: DataFrame, size: int = 10, whole: bool = False) -> DataFrame:
