@@ -46,7 +46,7 @@ _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))[LOWER]
 def _power_table(n: int, base: np.uint64) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
+        steps = np.full(n + n // 4, base, np.uint64)
         steps[0] = 1
         known = _powers[base] = np.multiply.accumulate(steps)
     return known[:n]
