@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamsight.plans import journeys, orders
@@ -38,25 +39,47 @@ def test_user_item_latest_stream_matches_batch(spark, small_dir):
     assert_same_rows(spark_rows(table.read()), spark_rows(expected), list(expected.columns))
 
 
-def test_replayed_batch_rebuilds_the_same_version(spark, small_dir):
+def _state(table):
+    return spark_rows(upserts.order_state_view(table.read()))
+
+
+def test_order_state_survives_replay_restart_and_redelivery(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _split_into_files(spark, small_dir, "order_events", 2, work)
-    table = upserts.order_state_stream_run(spark, work, max_files_per_trigger=1)
-    first, last = table.versions()
-    committed = spark_rows(upserts.order_state_view(table.read(last)))
-    folder = os.path.join(work, "order_events.parquet")
-    files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")]
-    # A replay of the last micro-batch merges the same file into the version below it.
-    rebuilt = []
-    for path in files:
-        again = upserts.merge_order_state(table.read(first), spark.read.parquet(path))
-        rebuilt.append(spark_rows(upserts.order_state_view(again)))
-    columns = list(committed.columns)
-    matches = 0
-    for candidate in rebuilt:
-        try:
-            assert_same_rows(candidate, committed, columns)
-            matches += 1
-        except AssertionError:
-            pass
-    assert matches == 1
+    _split_into_files(spark, odd_dir, "order_events", 3, work)
+    places = f"file://{work}/state", f"file://{work}/checkpoint"
+    table = upserts.order_state_stream_run(spark, work, *places, max_files_per_trigger=1)
+    before, columns = _state(table), upserts.order_state_view(table.read()).columns
+    last = table.versions()[-1]
+    # Without its commit the last micro-batch counts as unfinished and is run again by the next start.
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{work}/checkpoint/commits/{name}"):
+            os.remove(f"{work}/checkpoint/commits/{name}")
+    again = upserts.order_state_stream_run(spark, work, *places)
+    assert again.versions()[-1] == last
+    assert_same_rows(_state(again), before, columns)
+    # A file with events that were all delivered before changes nothing either.
+    events = spark.read.parquet(f"{work}/order_events.parquet")
+    events.where("event_id % 3 = 0").coalesce(1).write.mode("append").parquet(f"{work}/order_events.parquet")
+    more = upserts.order_state_stream_run(spark, work, *places)
+    assert more.versions()[-1] == last + 1
+    assert_same_rows(_state(more), before, columns)
+    assert_same_rows(before, spark_rows(orders.order_state_upsert(spark, odd_dir)), columns)
+
+
+def test_only_touched_buckets_are_rewritten_and_old_versions_go(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = upserts.BucketedTable(spark, work, ["k"], 4)
+    rows = spark.range(40).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+    table.commit(rows, 0, [0, 1, 2, 3])
+    one = rows.where(table.bucket() == 1)
+    for version in (1, 2, 3):
+        table.commit(one.withColumn("v", F.lit(version)), version, [1])
+    assert table.newest() == {0: 0, 1: 3, 2: 0, 3: 0}
+    assert sorted(os.listdir(f"{work}/data")) == ["v=0", "v=2", "v=3"]  # 2 serves a replay of 3
+    assert table.read().where("v = 3").count() == one.count() and table.read().count() == 40
+    assert table.read(below=3).where("v = 2").count() == one.count()
+
+
+def test_state_and_checkpoint_belong_together(spark, small_dir):
+    with pytest.raises(ValueError):
+        upserts.order_state_stream_run(spark, small_dir, state_path="/tmp/never-written")
