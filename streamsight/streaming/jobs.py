@@ -16,33 +16,43 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from streamsight.operators.reports import ITEM_LABELS, URL_LABELS, leaderboard_report
 from streamsight.operators.windows import top_n_per_window
 from streamsight.plans.ingest import BEHAVIOR_COLUMNS, REJECT_COLUMNS, REQUEST_COLUMNS
 from streamsight.plans.ingest import parse_access_lines, parse_behavior_lines
+from streamsight.plans.orders import CREATE, DEADLINE_S, PAY, SUCCESS, TIMEOUT, split_outcomes
 from streamsight.plans.traffic import URL_REPORT_LABEL_OFFSET_MS
 from streamsight.schemas import LOGIN_EVENTS, ORDER_EVENTS, RAW_LINES, REQUESTS, USER_BEHAVIOR
+from streamsight.sources.tables import table_path
 from streamsight.streaming.runner import (
     StreamRun,
     after_watermark,
     batch_writer,
     dropped_rows,
+    folder_topic_stream,
     new_run,
     run_bounded,
     table_stream,
+    text_file_stream,
+    topic_stream,
     with_heartbeat,
 )
 
 # Given the same ``folder`` again, a job resumes from its checkpoint without loss
 # or repeats; keep ``close`` off until no more input is to come.
 ASCENDING_DELAY = "1 millisecond"
+#: What the item leaderboards read of an event.
+VIEWED = StructType([f for f in USER_BEHAVIOR if f.name in ("item_id", "behavior", "ts")])
 
 # The per-user state functions below run in Python workers; shipping this
 # module's code with them means workers need not have the package installed.
@@ -63,33 +73,58 @@ def _ranked(batch: DataFrame, key: str, n: int) -> DataFrame:
 
 # -- sliding-window leaderboards --------------------------------------------------
 
-def hot_items_stream_run(spark: SparkSession, base: str, size_s: int = 3600, slide_s: int = 300,
-                         n: int = 3, max_files_per_trigger: int | None = None,
-                         close: bool = True, folder: str | None = None) -> StreamRun:
-    """Top ``n`` viewed items per sliding window, each window appended once when complete.
-
-    Outputs ``main`` (``window_end, rnk, item_id, cnt``) and ``report`` (text
-    leaderboards).  ``dropped_late_rows`` counts the views left out as late.
-    """
-    root, outs, beat = new_run(spark, "hot-items-stream", ["main", "report"], folder)
+def _hot_items_run(spark: SparkSession, kind: str, source: Callable[[str], DataFrame], size_s: int, slide_s: int,
+                   n: int, close: bool, folder: str | None) -> StreamRun:
+    """Leaderboards of the views in ``source``, which gives ``item_id, behavior, ts`` for the job's own folder."""
+    root, outs, beat = new_run(spark, kind, ["main", "report"], folder)
     ckpt = f"{root}/checkpoint"
 
     def transform(batch: DataFrame) -> dict[str, DataFrame]:
-        ranked = _ranked(batch, "item_id", n).persist()
+        ranked = _ranked(batch, "item_id", n)
         return {"main": ranked, "report": leaderboard_report(ranked, "item_id", ITEM_LABELS)}
 
     def build(heartbeat: str):
-        events = with_heartbeat(spark, table_stream(spark, base, "user_behavior", USER_BEHAVIOR,
-                                                    max_files_per_trigger), USER_BEHAVIOR, heartbeat)
+        events = with_heartbeat(spark, source(root), VIEWED, heartbeat)
         views = events.withWatermark("ts", ASCENDING_DELAY).where(after_watermark("ts", F.col("behavior") == "pv"))
         counts = _window_counts(views, "item_id", size_s, slide_s)
         return (counts.writeStream.outputMode("append").option("checkpointLocation", ckpt)
                 .foreachBatch(batch_writer(outs, transform)).trigger(availableNow=True).start())
 
-    progress = run_bounded(spark, build, USER_BEHAVIOR, beat, close)
+    progress = run_bounded(spark, build, VIEWED, beat, close)
     return StreamRun(outs, ckpt, dropped_rows(progress), len(progress), progress)
 
 
+def hot_items_stream_run(spark: SparkSession, base: str, size_s: int = 3600, slide_s: int = 300,
+                         n: int = 3, max_files_per_trigger: int | None = None,
+                         close: bool = True, folder: str | None = None) -> StreamRun:
+    """Top ``n`` viewed items per sliding window, each window appended once when complete.
+
+    Outputs ``main`` (``window_end, rnk, item_id, cnt``) and ``report`` (text
+    leaderboards).  ``dropped_late_rows`` counts the views left out as late.
+    """
+    def events(root: str) -> DataFrame:
+        return table_stream(spark, base, "user_behavior", USER_BEHAVIOR, max_files_per_trigger).select(*VIEWED.names)
+
+    return _hot_items_run(spark, "hot-items-stream", events, size_s, slide_s, n, close, folder)
+
+
+def hot_items_topic_stream_run(spark: SparkSession, topic: str, servers: str | None = None, starting: str = "latest",
+                               size_s: int = 3600, slide_s: int = 300, n: int = 3,
+                               max_files_per_trigger: int | None = None, close: bool = True,
+                               folder: str | None = None) -> StreamRun:
+    """The same leaderboards from the raw behavior lines of a ``topic``; malformed lines are dropped.
+
+    ``topic`` is a Kafka topic on ``servers`` or, without them, a folder that stands in for one.  By default the job
+    counts only lines that arrive after its first start; started again with the same ``folder``, it goes on where it
+    stopped."""
+    def events(root: str) -> DataFrame:
+        lines = (topic_stream(spark, servers, topic, starting).select("value") if servers
+                 else folder_topic_stream(spark, topic, RAW_LINES, f"{root}/start", starting, max_files_per_trigger).select("value"))
+        return parse_behavior_lines(lines).where(F.col("reason").isNull()).select(*VIEWED.names)
+
+    return _hot_items_run(spark, "hot-items-topic", events, size_s, slide_s, n, close, folder)
+
+
 def hot_urls_stream_run(spark: SparkSession, base: str, size_s: int = 60, slide_s: int = 5, n: int = 5,
                         delay_s: int = 10, tz: str = "UTC", max_files_per_trigger: int | None = None,
                         close: bool = True, folder: str | None = None) -> StreamRun:
@@ -101,7 +136,7 @@ def hot_urls_stream_run(spark: SparkSession, base: str, size_s: int = 60, slide_
     ckpt = f"{root}/checkpoint"
 
     def transform(batch: DataFrame) -> dict[str, DataFrame]:
-        ranked = _ranked(batch, "url", n).persist()
+        ranked = _ranked(batch, "url", n)
         report = leaderboard_report(ranked, "url", URL_LABELS, label_offset_ms=URL_REPORT_LABEL_OFFSET_MS)
         return {"main": ranked, "report": report}
 
@@ -121,53 +156,66 @@ def hot_urls_stream_run(spark: SparkSession, base: str, size_s: int = 60, slide_
 
 # -- order outcomes -----------------------------------------------------------------
 
-def order_status_stream_run(spark: SparkSession, base: str, within_s: int = 900,
+OUTCOME_OUTPUT = "create_event_id long, order_id long, status string, created_ts timestamp"
+
+
+def _outcome_state_fn(within_s: int):
+    within = within_s * 1_000_000
+
+    def step(key, batches, state):
+        saved = json.loads(state.get[0]) if state.exists else {"open": [], "pays": []}
+        mark = state.getCurrentWatermarkMs() * 1000
+        for frame in batches:
+            for event_id, kind, us in zip(frame["event_id"], frame["event_type"], _micros(frame["ts"])):
+                saved["open" if kind == CREATE else "pays"].append([us, int(event_id)])
+        done, still = [], []
+        for made in saved["open"]:
+            if any(made < paid and paid[0] < made[0] + within for paid in saved["pays"]):
+                done.append((made, SUCCESS))
+            elif made[0] + within <= mark:
+                done.append((made, TIMEOUT))
+            else:
+                still.append(made)
+        # A creation that is yet to come is newer than the watermark, and so is the payment that follows it.
+        pays = [paid for paid in saved["pays"] if paid[0] > mark]
+        _keep(state, {"open": still, "pays": pays}, [made[0] + within for made in still] + [paid[0] for paid in pays])
+        if done:
+            yield pd.DataFrame({
+                "create_event_id": [made[1] for made, _ in done],
+                "order_id": [key[0]] * len(done),
+                "status": [status for _, status in done],
+                "created_ts": pd.to_datetime([made[0] for made, _ in done], unit="us"),
+            })
+
+    return step
+
+
+def order_status_stream_run(spark: SparkSession, base: str, within_s: int = DEADLINE_S,
                             max_files_per_trigger: int | None = None, close: bool = True,
                             folder: str | None = None) -> StreamRun:
     """Successes (``main``) as soon as a payment is seen, timeouts (``timeouts``) once the
     watermark passes a creation's deadline; one row per creation.
 
-    Stream-stream interval joins of creations with payments of the same order
-    that come after them in ``(ts, event_id)`` order and less than ``within_s``
-    later: a left semi join gives the successes, the unmatched rows of a left
-    outer join the timeouts.  Join state is dropped as the watermark passes
-    each creation's deadline.
+    An order's state holds its creations without an outcome and the payments
+    that a creation may still precede.  Both outcomes come from the same state,
+    so each creation leaves it once, whenever its events arrive.
     """
-    root, outs, _ = new_run(spark, "order-status-stream", ["main", "timeouts"], folder)
+    root, outs, beat = new_run(spark, "order-status-stream", ["main", "timeouts"], folder)
+    ckpt = f"{root}/checkpoint"
 
-    def sides(heartbeat: str):
+    def build(heartbeat: str):
         events = with_heartbeat(spark, table_stream(spark, base, "order_events", ORDER_EVENTS,
                                                     max_files_per_trigger), ORDER_EVENTS, heartbeat)
         distinct = events.withWatermark("ts", ASCENDING_DELAY).dropDuplicatesWithinWatermark(["event_id"])
-        creates = distinct.where(after_watermark("ts", F.col("event_type") == "create")).select(
-            F.col("event_id").alias("c_id"), F.col("order_id").alias("c_order"), F.col("ts").alias("c_ts"))
-        pays = distinct.where(after_watermark("ts", F.col("event_type") == "pay")).select(
-            F.col("event_id").alias("p_id"), F.col("order_id").alias("p_order"), F.col("ts").alias("p_ts"))
-        cond = ((F.col("p_order") == F.col("c_order")) & (F.col("p_ts") >= F.col("c_ts"))
-                & (F.col("p_ts") < F.col("c_ts") + F.expr(f"INTERVAL {within_s} SECONDS"))
-                & ((F.col("p_ts") > F.col("c_ts")) | (F.col("p_id") > F.col("c_id"))))
-        return creates, pays, cond
-
-    def outcome(df: DataFrame, status: str) -> DataFrame:
-        return df.select(F.col("c_id").alias("create_event_id"), F.col("c_order").alias("order_id"),
-                         F.lit(status).alias("status"), F.col("c_ts").alias("created_ts"))
-
-    progress: list[dict] = []
-    for name, status in (("main", "success"), ("timeouts", "timeout")):
-        ckpt = f"{root}/checkpoint-{name}"
-
-        def build(heartbeat: str, name=name, status=status, ckpt=ckpt):
-            creates, pays, cond = sides(heartbeat)
-            if status == "success":
-                joined = creates.join(pays, cond, "left_semi")
-            else:
-                joined = creates.join(pays, cond, "left_outer").where(F.col("p_id").isNull())
-            return (outcome(joined, status).writeStream.outputMode("append").option("checkpointLocation", ckpt)
-                    .foreachBatch(batch_writer({name: outs[name]}, lambda b, name=name: {name: b}))
-                    .trigger(availableNow=True).start())
-
-        progress += run_bounded(spark, build, ORDER_EVENTS, f"{root}/heartbeat-{name}", close)
-    return StreamRun(outs, root, dropped_rows(progress), len(progress), progress)
+        used = distinct.where(after_watermark("ts", F.col("event_type").isin(CREATE, PAY)))
+        outcomes = used.groupBy("order_id").applyInPandasWithState(
+            _outcome_state_fn(within_s), OUTCOME_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        return (outcomes.writeStream.outputMode("append").option("checkpointLocation", ckpt)
+                .foreachBatch(batch_writer(outs, lambda b: dict(zip(outs, split_outcomes(b)))))
+                .trigger(availableNow=True).start())
+
+    progress = run_bounded(spark, build, ORDER_EVENTS, beat, close)
+    return StreamRun(outs, ckpt, dropped_rows(progress), len(progress), progress)
 
 
 # -- sign-in alerts with per-user state ------------------------------------------------
@@ -323,18 +371,15 @@ def behavior_ingest_stream_run(spark: SparkSession, base: str, table: str | None
     """Append parsed behavior lines to ``table`` and rejected lines to ``quarantine``.
 
     Reads the ``behavior_lines`` folder under ``base`` as the topic, or the
-    Kafka ``topic`` on ``servers`` from ``starting`` offsets when given.
+    Kafka ``topic`` on ``servers`` when given, from its first record or, with
+    ``starting='latest'``, from what arrives after the first start.
     Progress lives in ``checkpoint``; a restart with the same folders resumes
     where the last committed micro-batch ended, and a replayed micro-batch
     rewrites only its own folder, so every line lands in exactly one output once.
     """
-    from streamsight.streaming.runner import topic_stream
-
     given = [table, quarantine, checkpoint]
     if any(given) and not all(given):
         raise ValueError("give table, quarantine and checkpoint together: a new checkpoint would overwrite old output")
-    if not topic and starting != "earliest":
-        raise ValueError("a folder of lines is read from its first file; only a Kafka topic can start at 'latest'")
     if all(given):
         outs = {"main": table, "quarantine": quarantine}
     else:
@@ -345,8 +390,10 @@ def behavior_ingest_stream_run(spark: SparkSession, base: str, table: str | None
         lines = raw.select(
             (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("line_id"),
             F.concat_ws(":", F.col("topic"), F.col("partition").cast("string")).alias("source"), "value")
-    else:
+    elif starting == "earliest":
         lines = table_stream(spark, base, "behavior_lines", RAW_LINES, max_files_per_trigger)
+    else:
+        lines = folder_topic_stream(spark, table_path(base, "behavior_lines"), RAW_LINES, f"{checkpoint}-start", starting, max_files_per_trigger)
 
     def transform(batch: DataFrame) -> dict[str, DataFrame]:
         parsed = parse_behavior_lines(batch)
@@ -360,6 +407,34 @@ def behavior_ingest_stream_run(spark: SparkSession, base: str, table: str | None
     return StreamRun(outs, checkpoint, 0, len(progress), progress)
 
 
+LOADED_COLUMNS = ["load_no", "user_id", "item_id", "category_id", "behavior", "ts"]
+
+
+def behavior_files_load_run(spark: SparkSession, files: str, folder: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamRun:
+    """Append the behavior lines of all text files in ``files`` that were not loaded before to the table ``main``.
+
+    Started again with the same ``folder``, the job loads only files that are new since.  Every start numbers its rows
+    with the next ``load_no``, from 1; a start without new files adds nothing.  Malformed lines go to ``quarantine``."""
+    root, outs, _ = new_run(spark, "behavior-files", ["main", "quarantine"], folder)
+    try:
+        last = spark.read.schema("load_no int").parquet(outs["main"]).agg(F.max("load_no")).first()[0]
+    except AnalysisException:  # the first load
+        last = None
+    number = F.lit((last or 0) + 1).alias("load_no")
+
+    def transform(batch: DataFrame) -> dict[str, DataFrame]:
+        parsed = parse_behavior_lines(batch).select(number, "*")
+        return {"main": parsed.where(F.col("reason").isNull()).select(*LOADED_COLUMNS),
+                "quarantine": parsed.where(F.col("reason").isNotNull()).select("load_no", "value", "reason")}
+
+    query = (text_file_stream(spark, files, max_files_per_trigger).writeStream.option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(batch_writer(outs, transform)).trigger(availableNow=True).start())
+    query.awaitTermination()
+    progress = list(query.recentProgress)
+    return StreamRun(outs, f"{root}/checkpoint", 0, len(progress), progress)
+
+
 # -- query entry points: (spark, base location of the tables) -> DataFrame ---------
 
 def hot_items_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Running the analyses as Structured Streaming queries over landed tables or topics.
 
-* ``table_stream`` reads a table's Parquet files as a stream (a folder of
-  files stands in for a message topic; with the Kafka connector on the class
-  path ``topic_stream`` reads a real topic).
+* ``table_stream`` reads a table's Parquet files as a stream, and
+  ``text_file_stream`` plain text files.  With the Kafka connector on the class
+  path ``topic_stream`` reads a topic; ``folder_topic_stream`` reads a folder of
+  Parquet files that stands in for one.
 * Every job writes through ``foreachBatch`` into one folder per micro-batch id,
   written in overwrite mode.  A micro-batch that is replayed after a failure
   rewrites its own folder with the same rows, so a restart from the checkpoint
@@ -55,6 +56,11 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_stream(spark: SparkSession, base: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``base``.
@@ -71,6 +77,35 @@ def table_stream(spark: SparkSession, base: str, name: str, schema: StructType,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+def folder_topic_stream(spark: SparkSession, path: str, schema: StructType, position: str, starting: str = "latest",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a folder of Parquet files that stands in for a message topic, from its first record or, with
+    ``starting='latest'``, from what arrives after the first start.
+
+    ``position`` is a folder that belongs to the job, like its checkpoint: the first start notes there which files the
+    topic has, and later starts read it, so records that arrive while the job is down aren't taken for old ones."""
+    if starting not in ("earliest", "latest"):
+        raise ValueError("starting must be 'earliest' or 'latest'")
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if starting == "earliest":
+        return reader.parquet(path)
+    file = F.col("_metadata.file_path").alias("file")
+    if not _exists(spark, f"{position}/_SUCCESS"):
+        spark.read.schema(schema).parquet(path).select(file).distinct().write.mode("overwrite").parquet(position)
+    old = spark.read.schema("file string").parquet(position)
+    return reader.parquet(path).select("*", file).join(old, "file", "left_anti").drop("file")
+
+
+def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines (``value``) of the plain UTF-8 text files in ``folder``, each file once.  Only line feeds end a line."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
+
+
 def topic_stream(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
     """String values of a Kafka topic: ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``.
 
