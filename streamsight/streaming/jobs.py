@@ -163,28 +163,30 @@ def _outcome_state_fn(within_s: int):
     within = within_s * 1_000_000
 
     def step(key, batches, state):
-        saved = json.loads(state.get[0]) if state.exists else {"open": [], "pays": []}
-        mark = state.getCurrentWatermarkMs() * 1000
+        mark, done, kept = state.getCurrentWatermarkMs() * 1000, [], []
+        orders: dict[int, tuple[list, list]] = {}
+        events = [tuple(e) for e in json.loads(state.get[0])] if state.exists else []
         for frame in batches:
-            for event_id, kind, us in zip(frame["event_id"], frame["event_type"], _micros(frame["ts"])):
-                saved["open" if kind == CREATE else "pays"].append([us, int(event_id)])
-        done, still = [], []
-        for made in saved["open"]:
-            if any(made < paid and paid[0] < made[0] + within for paid in saved["pays"]):
-                done.append((made, SUCCESS))
-            elif made[0] + within <= mark:
-                done.append((made, TIMEOUT))
-            else:
-                still.append(made)
-        # A creation that is yet to come is newer than the watermark, and so is the payment that follows it.
-        pays = [paid for paid in saved["pays"] if paid[0] > mark]
-        _keep(state, {"open": still, "pays": pays}, [made[0] + within for made in still] + [paid[0] for paid in pays])
+            events += zip(frame["order_id"].tolist(), _micros(frame["ts"]), frame["event_id"].tolist(), (frame["event_type"] == CREATE).tolist())
+        for order_id, us, event_id, made in events:
+            orders.setdefault(order_id, ([], []))[made].append((us, event_id))
+        for order_id, (paid, made) in orders.items():
+            for at in made:
+                if any(at < p and p[0] < at[0] + within for p in paid):
+                    done.append((order_id, *at, SUCCESS))
+                elif at[0] + within <= mark:
+                    done.append((order_id, *at, TIMEOUT))
+                else:
+                    kept.append((order_id, *at, True))
+            # A creation that is yet to come is newer than the watermark, and so is the payment that follows it.
+            kept += [(order_id, *p, False) for p in paid if p[0] > mark]
+        _keep(state, kept, [us + within * made for _, us, _, made in kept])
         if done:
             yield pd.DataFrame({
-                "create_event_id": [made[1] for made, _ in done],
-                "order_id": [key[0]] * len(done),
-                "status": [status for _, status in done],
-                "created_ts": pd.to_datetime([made[0] for made, _ in done], unit="us"),
+                "create_event_id": [event_id for _, _, event_id, _ in done],
+                "order_id": [order_id for order_id, *_ in done],
+                "status": [status for *_, status in done],
+                "created_ts": pd.to_datetime([us for _, us, _, _ in done], unit="us"),
             })
 
     return step
@@ -192,13 +194,15 @@ def _outcome_state_fn(within_s: int):
 
 def order_status_stream_run(spark: SparkSession, base: str, within_s: int = DEADLINE_S,
                             max_files_per_trigger: int | None = None, close: bool = True,
-                            folder: str | None = None) -> StreamRun:
+                            folder: str | None = None, slots: int = 256) -> StreamRun:
     """Successes (``main``) as soon as a payment is seen, timeouts (``timeouts``) once the
     watermark passes a creation's deadline; one row per creation.
 
-    An order's state holds its creations without an outcome and the payments
-    that a creation may still precede.  Both outcomes come from the same state,
-    so each creation leaves it once, whenever its events arrive.
+    The state holds creations without an outcome and payments that a creation
+    may still precede, so no more than the last ``within_s`` seconds of orders.
+    Both outcomes come from it, so each creation leaves it once, whenever its
+    events arrive.  Orders share ``slots`` states, as a state of its own for each
+    costs more than the match; the number must stay the same over restarts.
     """
     root, outs, beat = new_run(spark, "order-status-stream", ["main", "timeouts"], folder)
     ckpt = f"{root}/checkpoint"
@@ -207,8 +211,9 @@ def order_status_stream_run(spark: SparkSession, base: str, within_s: int = DEAD
         events = with_heartbeat(spark, table_stream(spark, base, "order_events", ORDER_EVENTS,
                                                     max_files_per_trigger), ORDER_EVENTS, heartbeat)
         distinct = events.withWatermark("ts", ASCENDING_DELAY).dropDuplicatesWithinWatermark(["event_id"])
-        used = distinct.where(after_watermark("ts", F.col("event_type").isin(CREATE, PAY)))
-        outcomes = used.groupBy("order_id").applyInPandasWithState(
+        used = (distinct.where(after_watermark("ts", F.col("event_type").isin(CREATE, PAY)))
+                .withColumn("slot", F.pmod(F.xxhash64("order_id"), F.lit(slots))))
+        outcomes = used.groupBy("slot").applyInPandasWithState(
             _outcome_state_fn(within_s), OUTCOME_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
         return (outcomes.writeStream.outputMode("append").option("checkpointLocation", ckpt)
                 .foreachBatch(batch_writer(outs, lambda b: dict(zip(outs, split_outcomes(b)))))
@@ -241,7 +246,7 @@ def _released(waiting: list[list], batches, mark: int) -> tuple[list[list], list
     return waiting[:due], waiting[due:]
 
 
-def _keep(state, saved: dict, times: list[int]) -> None:
+def _keep(state, saved: dict | list, times: list[int]) -> None:
     """Hold the state until the watermark passes the earliest of ``times`` (microseconds), or drop it."""
     if times:
         state.update((json.dumps(saved),))

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamsight.plans import behavior, ingest, login, orders, traffic
-from streamsight.schemas import LOGIN_EVENTS
+from streamsight.schemas import LOGIN_EVENTS, ORDER_EVENTS, RAW_LINES
 from streamsight.streaming import jobs
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -104,4 +104,54 @@ def test_ingest_refuses_a_new_checkpoint_for_an_old_table(spark, small_dir):
     with pytest.raises(ValueError):
         jobs.behavior_ingest_stream_run(spark, small_dir, table="/tmp/never-written")
     with pytest.raises(ValueError):
-        jobs.behavior_ingest_stream_run(spark, small_dir, starting="latest")
+        jobs.behavior_ingest_stream_run(spark, small_dir, starting="sometime")
+
+
+#: Made-up life of some orders: order, event type, second.  Order 5 is paid in the second of its creation, 6 at the deadline.
+ORDER_LIVES = [(1, "create", 0), (2, "create", 10), (1, "pay", 300), (3, "create", 310), (3, "create", 320), (2, "pay", 909), (4, "create", 950), (5, "create", 960),
+               (5, "pay", 960), (3, "pay", 1215), (6, "create", 1300), (4, "cancel", 1400), (7, "pay", 1500), (6, "pay", 2200), (8, "create", 2300)]
+
+
+@pytest.mark.parametrize("cuts", [(4,), (6, 9), (11,)])
+def test_every_order_creation_has_one_outcome_over_restarts(spark, cuts):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = dt.datetime(2026, 3, 2)
+    rows = [(i, order, kind, start + dt.timedelta(seconds=s)) for i, (order, kind, s) in enumerate(ORDER_LIVES, 1)]
+    for first, last in zip((0, *cuts), (*cuts, len(rows))):
+        spark.createDataFrame(rows[first:last], ORDER_EVENTS).coalesce(1).write.mode("append").parquet(f"{work}/order_events.parquet")
+        run = jobs.order_status_stream_run(spark, f"file://{work}", close=last == len(rows), folder=f"{work}/run", slots=3)
+    assert run.read(spark, "main").where("status != 'success'").count() == run.read(spark, "timeouts").where("status != 'timeout'").count() == 0
+    got = run.read(spark, "main").unionByName(run.read(spark, "timeouts"))
+    expected = orders.payment_outcomes_of(spark.createDataFrame(rows, ORDER_EVENTS)).drop("paid_ts")
+    assert_same_rows(spark_rows(got), spark_rows(expected), expected.columns)
+
+
+def _views(item: int, second: int, n: int) -> list[str]:
+    return [f"7,{item}, 3,pv,{1772409600 + second}\r"] * n
+
+
+def test_topic_leaderboard_counts_only_what_arrives_after_the_first_start(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def publish(lines):
+        spark.createDataFrame([(i, "made up", v) for i, v in enumerate(lines)], RAW_LINES).coalesce(1).write.mode("append").parquet(f"{work}/topic")
+
+    publish(_views(1, 0, 9))
+    jobs.hot_items_topic_stream_run(spark, f"{work}/topic", close=False, folder=f"{work}/run")
+    publish(_views(2, 10, 2) + ["no line", None])
+    jobs.hot_items_topic_stream_run(spark, f"{work}/topic", close=False, folder=f"{work}/run")
+    publish(_views(2, 20, 1))
+    got = jobs.hot_items_topic_stream_run(spark, f"{work}/topic", folder=f"{work}/run").read(spark)
+    assert {(r.item_id, r.cnt) for r in got.collect()} == {(2, 3)} and got.count() == 12
+
+
+def test_text_files_are_loaded_once_each(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{work}/files")
+    for number, lines in enumerate([_views(1, 0, 2) + ["user,item", ""], _views(2, 5, 1), []], 1):
+        if lines:
+            with open(f"{work}/files/{number}.csv", "w", newline="") as out:
+                out.write("\n".join(lines) + "\n")
+        run = jobs.behavior_files_load_run(spark, f"{work}/files", f"{work}/job")
+    assert sorted((r.load_no, r.item_id) for r in run.read(spark).collect()) == [(1, 1), (1, 1), (2, 2)]
+    assert [r.reason for r in run.read(spark, "quarantine").collect()] == ["too_few_fields"] * 2
