@@ -6,11 +6,16 @@ output locations, runs the analysis and writes it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamsight.plans import behavior, lateness, login, orders
-from streamsight.sources import sinks
+from streamsight.plans import behavior, ingest, lateness, login, orders
+from streamsight.session import scratch_path
+from streamsight.sources import sinks, tables
 
 
 def write_login_fail_bursts(spark: SparkSession, base: str, out: str, within_s: int = 2,
@@ -51,22 +56,34 @@ def write_hot_items(spark: SparkSession, base: str, out: str, size_s: int = 3600
     sinks.write_table(sinks.with_day(ranked, "window_end"), out, partition_by=["day"])
 
 
-def backfill_hot_items(spark: SparkSession, base: str, out: str, first_day: str, last_day: str,
-                       size_s: int = 3600, slide_s: int = 300, n: int = 3) -> None:
-    """Recompute the leaderboard windows ending on days ``first_day``..``last_day``
-    (``YYYY-MM-DD``, UTC) and replace just those day partitions of ``out``.
+def replace_leaderboard_days(events: DataFrame, out: str, days: Sequence[str], size_s: int = 3600, slide_s: int = 300,
+                             n: int = 3) -> None:
+    """Recompute the leaderboard windows that end on the UTC ``days`` (``YYYY-MM-DD``) from ``events``
+    and replace just those day partitions of ``out``.
 
-    Only events that can fall in those windows are read: the time range is a
-    filter the Parquet scan applies, so a backfill of one day reads about a day.
+    Only events that can fall in those windows are used: the time ranges are a filter that a Parquet scan applies,
+    so a backfill of one day reads about a day.  A window ending at midnight belongs to the day that then begins.
     """
-    from streamsight.functions.timefmt import utc_day
-    from streamsight.sources import tables
-
-    lo = F.to_timestamp(F.lit(first_day)) - F.expr(f"INTERVAL {size_s} SECONDS")
-    hi = F.to_timestamp(F.lit(last_day)) + F.expr("INTERVAL 1 DAY")
-    events = tables.user_behavior(spark, base).where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    ranked = behavior.hot_items_of(events, size_s, slide_s, n)
-    # A window ending exactly at midnight belongs to the day it ends on.
-    day = utc_day(F.col("window_end"))
-    kept = ranked.where((day >= F.lit(first_day).cast("date")) & (day <= F.lit(last_day).cast("date")))
-    sinks.write_table(sinks.with_day(kept, "window_end"), out, partition_by=["day"])
+    starts = [F.to_timestamp(F.lit(day)) for day in days]
+    near = [(F.col("ts") >= start - F.expr(f"INTERVAL {size_s} SECONDS")) & (F.col("ts") < start + F.expr("INTERVAL 1 DAY")) for start in starts]
+    ranked = behavior.hot_items_of(events.where(reduce(Column.__or__, near)), size_s, slide_s, n)
+    dated = sinks.with_day(ranked, "window_end")
+    sinks.write_table(dated.where(F.col("day").isin([dt.date.fromisoformat(day) for day in days])), out, partition_by=["day"])
+
+
+def backfill_hot_items(spark: SparkSession, base: str, out: str, first_day: str, last_day: str,
+                       size_s: int = 3600, slide_s: int = 300, n: int = 3) -> None:
+    """Replace the leaderboard windows of the days ``first_day`` to ``last_day`` in ``out``, from the typed events."""
+    first, last = (dt.date.fromisoformat(day) for day in (first_day, last_day))
+    days = [str(first + dt.timedelta(days=k)) for k in range((last - first).days + 1)]
+    replace_leaderboard_days(tables.user_behavior(spark, base), out, days, size_s, slide_s, n)
+
+
+def hot_items_backfill(spark: SparkSession, base: str, days: Sequence[str] = ("2026-03-04", "2026-03-06")) -> DataFrame:
+    """The leaderboard of the raw lines as it is stored after held-back lines arrived and ``days`` were replaced."""
+    out = scratch_path(spark, "hot-items-table")
+    lines = tables.behavior_lines(spark, base)
+    sinks.write_table(sinks.with_day(behavior.hot_items_of(ingest.ingest_behaviors(lines)), "window_end"), out, partition_by=["day"])
+    arrived = lines.unionByName(tables.read_table(spark, base, "behavior_lines_later"))
+    replace_leaderboard_days(ingest.ingest_behaviors(arrived), out, days)
+    return spark.read.parquet(out).select("window_end", "rnk", "item_id", "cnt")

@@ -7,7 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from streamsight.plans import lateness, outputs
+from streamsight.plans import behavior, lateness, outputs
+from streamsight.sources import sinks
 from tests.helpers import assert_same_rows
 
 
@@ -70,3 +71,16 @@ def test_backfill_replaces_only_the_chosen_days(spark, small_dir):
     columns = ["window_end", "rnk", "item_id", "cnt"]
     assert len(again) == len(full)
     assert_same_rows(again, full, columns)
+
+
+def test_backfill_changes_chosen_days_and_no_others(spark):
+    """Made-up views: the first three are stored, then two of another item arrive, on a chosen day and on another."""
+    events = spark.createDataFrame([(1, 0, 1), (1, 90_000, 1), (1, 180_000, 1), (2, 86_300, 2), (2, 180_000, 2)], "item_id bigint, second bigint, part int").select(
+        "item_id", F.lit("pv").alias("behavior"), F.timestamp_seconds(F.lit(1_772_409_600) + F.col("second")).alias("ts"), "part")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/hot_items"
+    sinks.write_table(sinks.with_day(behavior.hot_items_of(events.where("part = 1")), "window_end"), out, partition_by=["day"])
+    for _ in range(2):  # a repeated backfill changes nothing
+        outputs.replace_leaderboard_days(events, out, ["2026-03-03"])
+        got = {(str(r.day), r.item_id, r["count"]) for r in spark.read.parquet(out).groupBy("day", "item_id").count().collect()}
+        # Of the view at 23:58:20, windows that end at midnight and later belong to the chosen day.
+        assert got == {("2026-03-02", 1, 12), ("2026-03-03", 1, 12), ("2026-03-03", 2, 12), ("2026-03-04", 1, 12)}
