@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamsight.llm.columns import keeps_other_columns
 from streamsight.llm.words import Texts, mix, split_words, text_slices
 from streamsight.sources.tables import read_table
 
@@ -113,6 +114,7 @@ def _document() -> Column:
     return F.struct("doc_id", "key")
 
 
+@keeps_other_columns("doc_id", "text", "n_chars", "n_dropped")
 def drop_recurring_lines(docs: DataFrame, least_words: int = LEAST_WORDS, likeness: float = LIKENESS) -> DataFrame:
     """``docs`` without the lines whose template an earlier document has (by ``doc_id``), with ``n_dropped``, the
     number of lines that went; ``n_chars``, if there, is that of the new text.

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamsight.llm.columns import keeps_other_columns
 from streamsight.sources.tables import read_table
 
 SENT_SOURCES = 10_000
@@ -45,6 +46,7 @@ def _uniform(*of: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*of), 11) / float(1 << 53)
 
 
+@keeps_other_columns("doc_id", "text", "source", "copy", "rate")
 def replicate(docs: DataFrame, weights: DataFrame | None = None, seed: int = 7, size: float = 1.0) -> DataFrame:
     """Copies of ``docs`` in global random order, with their number ``copy`` (from 1) and the ``rate`` of their
     source; columns of these names are replaced.

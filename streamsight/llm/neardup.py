@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamsight.llm.buckets import cells, gathered, matrix, pairs, smallest_reached, whole_cells
+from streamsight.llm.columns import keeps_other_columns
 from streamsight.llm.words import distinct_sets, mix, shingles, split_words, text_slices
 from streamsight.operators.components import component_roots
 from streamsight.session import scratch_path
@@ -196,6 +197,7 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicates(read_table(spark, base, "documents"))
 
 
+@keeps_other_columns("doc_id", "text")
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``docs`` with one document of each component, its columns as they were."""
     gone = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()

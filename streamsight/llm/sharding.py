@@ -16,6 +16,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamsight.llm.columns import keeps_other_columns
 from streamsight.sources.tables import read_table
 
 CHUNK_ROWS = 5_000
@@ -84,6 +85,7 @@ def transfers(blocks: list[tuple[int, int, int, int]], capacities: list[int]) ->
     return out
 
 
+@keeps_other_columns("doc_id", "size", "old_shard", "shard", "slot")
 def reshard(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with the new ``shard`` (0 to ``shards`` - 1) and the row's ``slot`` in it, gapless from 0.
 
