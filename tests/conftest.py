@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from streamsight.session import local_session  # noqa: E402
+from streamsight.session import local_session
 
 
 @pytest.fixture(scope="session")
