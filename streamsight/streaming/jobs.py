@@ -1,10 +1,11 @@
 """The analyses as continuous Structured Streaming jobs.
 
 Each ``*_run`` function starts the job over the landed table (or topic folder)
-under ``base``, drains it with an available-now trigger, closes it with the
-heartbeat of ``runner`` when ``close`` is set, and returns a ``StreamRun``
-naming its output folders.  On unbounded input the same queries run with any
-other trigger.  The plain functions of ``(spark, base)`` return the rows the
+under ``base`` and returns a ``StreamRun`` naming its output folders.  By default
+it drains the input once and, when ``close`` is set, closes it with the heartbeat
+of ``runner``.  With ``every``, such as '30 seconds', the job goes on for good with
+a micro-batch that often, and ``StreamRun.query`` is the running query; ``close``
+then has no effect.  The plain functions of ``(spark, base)`` return the rows the
 job appended, for comparison with the batch jobs.
 
 Times are expected ascending: the watermark trails the greatest time seen by
@@ -21,7 +22,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -37,11 +38,9 @@ from streamsight.sources.tables import table_path
 from streamsight.streaming.runner import (
     StreamRun,
     after_watermark,
-    batch_writer,
-    dropped_rows,
     folder_topic_stream,
     new_run,
-    run_bounded,
+    run_job,
     table_stream,
     text_file_stream,
     topic_stream,
@@ -74,29 +73,25 @@ def _ranked(batch: DataFrame, key: str, n: int) -> DataFrame:
 # -- sliding-window leaderboards --------------------------------------------------
 
 def _hot_items_run(spark: SparkSession, kind: str, source: Callable[[str], DataFrame], size_s: int, slide_s: int,
-                   n: int, close: bool, folder: str | None) -> StreamRun:
+                   n: int, close: bool, folder: str | None, every: str | None) -> StreamRun:
     """Leaderboards of the views in ``source``, which gives ``item_id, behavior, ts`` for the job's own folder."""
     root, outs, beat = new_run(spark, kind, ["main", "report"], folder)
-    ckpt = f"{root}/checkpoint"
 
     def transform(batch: DataFrame) -> dict[str, DataFrame]:
         ranked = _ranked(batch, "item_id", n)
         return {"main": ranked, "report": leaderboard_report(ranked, "item_id", ITEM_LABELS)}
 
-    def build(heartbeat: str):
-        events = with_heartbeat(spark, source(root), VIEWED, heartbeat)
+    def build() -> DataFrame:
+        events = with_heartbeat(spark, source(root), VIEWED, beat)
         views = events.withWatermark("ts", ASCENDING_DELAY).where(after_watermark("ts", F.col("behavior") == "pv"))
-        counts = _window_counts(views, "item_id", size_s, slide_s)
-        return (counts.writeStream.outputMode("append").option("checkpointLocation", ckpt)
-                .foreachBatch(batch_writer(outs, transform)).trigger(availableNow=True).start())
+        return _window_counts(views, "item_id", size_s, slide_s)
 
-    progress = run_bounded(spark, build, VIEWED, beat, close)
-    return StreamRun(outs, ckpt, dropped_rows(progress), len(progress), progress)
+    return run_job(spark, build, outs, f"{root}/checkpoint", transform, (VIEWED, beat), close, every)
 
 
 def hot_items_stream_run(spark: SparkSession, base: str, size_s: int = 3600, slide_s: int = 300,
                          n: int = 3, max_files_per_trigger: int | None = None,
-                         close: bool = True, folder: str | None = None) -> StreamRun:
+                         close: bool = True, folder: str | None = None, every: str | None = None) -> StreamRun:
     """Top ``n`` viewed items per sliding window, each window appended once when complete.
 
     Outputs ``main`` (``window_end, rnk, item_id, cnt``) and ``report`` (text
@@ -105,13 +100,13 @@ def hot_items_stream_run(spark: SparkSession, base: str, size_s: int = 3600, sli
     def events(root: str) -> DataFrame:
         return table_stream(spark, base, "user_behavior", USER_BEHAVIOR, max_files_per_trigger).select(*VIEWED.names)
 
-    return _hot_items_run(spark, "hot-items-stream", events, size_s, slide_s, n, close, folder)
+    return _hot_items_run(spark, "hot-items-stream", events, size_s, slide_s, n, close, folder, every)
 
 
 def hot_items_topic_stream_run(spark: SparkSession, topic: str, servers: str | None = None, starting: str = "latest",
                                size_s: int = 3600, slide_s: int = 300, n: int = 3,
                                max_files_per_trigger: int | None = None, close: bool = True,
-                               folder: str | None = None) -> StreamRun:
+                               folder: str | None = None, every: str | None = None) -> StreamRun:
     """The same leaderboards from the raw behavior lines of a ``topic``; malformed lines are dropped.
 
     ``topic`` is a Kafka topic on ``servers`` or, without them, a folder that stands in for one.  By default the job
@@ -122,36 +117,32 @@ def hot_items_topic_stream_run(spark: SparkSession, topic: str, servers: str | N
                  else folder_topic_stream(spark, topic, RAW_LINES, f"{root}/start", starting, max_files_per_trigger).select("value"))
         return parse_behavior_lines(lines).where(F.col("reason").isNull()).select(*VIEWED.names)
 
-    return _hot_items_run(spark, "hot-items-topic", events, size_s, slide_s, n, close, folder)
+    return _hot_items_run(spark, "hot-items-topic", events, size_s, slide_s, n, close, folder, every)
 
 
 def hot_urls_stream_run(spark: SparkSession, base: str, size_s: int = 60, slide_s: int = 5, n: int = 5,
                         delay_s: int = 10, tz: str = "UTC", max_files_per_trigger: int | None = None,
-                        close: bool = True, folder: str | None = None) -> StreamRun:
+                        close: bool = True, folder: str | None = None, every: str | None = None) -> StreamRun:
     """Top ``n`` GET URLs per sliding window of parsed access lines, ``delay_s`` of disorder allowed.
 
     Outputs ``main`` (``window_end, rnk, url, cnt``) and ``report``.
     """
     root, outs, beat = new_run(spark, "hot-urls-stream", ["main", "report"], folder)
-    ckpt = f"{root}/checkpoint"
 
     def transform(batch: DataFrame) -> dict[str, DataFrame]:
         ranked = _ranked(batch, "url", n)
         report = leaderboard_report(ranked, "url", URL_LABELS, label_offset_ms=URL_REPORT_LABEL_OFFSET_MS)
         return {"main": ranked, "report": report}
 
-    def build(heartbeat: str):
+    def build() -> DataFrame:
         lines = table_stream(spark, base, "access_log", RAW_LINES, max_files_per_trigger)
         parsed = parse_access_lines(lines, tz=tz)
         requests = parsed.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS)
-        marked = with_heartbeat(spark, requests, REQUESTS, heartbeat).withWatermark("ts", f"{delay_s} seconds")
+        marked = with_heartbeat(spark, requests, REQUESTS, beat).withWatermark("ts", f"{delay_s} seconds")
         gets = marked.where(after_watermark("ts", F.col("method") == "GET"))
-        counts = _window_counts(gets, "url", size_s, slide_s)
-        return (counts.writeStream.outputMode("append").option("checkpointLocation", ckpt)
-                .foreachBatch(batch_writer(outs, transform)).trigger(availableNow=True).start())
+        return _window_counts(gets, "url", size_s, slide_s)
 
-    progress = run_bounded(spark, build, REQUESTS, beat, close)
-    return StreamRun(outs, ckpt, dropped_rows(progress), len(progress), progress)
+    return run_job(spark, build, outs, f"{root}/checkpoint", transform, (REQUESTS, beat), close, every)
 
 
 # -- order outcomes -----------------------------------------------------------------
@@ -194,7 +185,7 @@ def _outcome_state_fn(within_s: int):
 
 def order_status_stream_run(spark: SparkSession, base: str, within_s: int = DEADLINE_S,
                             max_files_per_trigger: int | None = None, close: bool = True,
-                            folder: str | None = None, slots: int = 256) -> StreamRun:
+                            folder: str | None = None, slots: int = 256, every: str | None = None) -> StreamRun:
     """Successes (``main``) as soon as a payment is seen, timeouts (``timeouts``) once the
     watermark passes a creation's deadline; one row per creation.
 
@@ -205,22 +196,17 @@ def order_status_stream_run(spark: SparkSession, base: str, within_s: int = DEAD
     costs more than the match; the number must stay the same over restarts.
     """
     root, outs, beat = new_run(spark, "order-status-stream", ["main", "timeouts"], folder)
-    ckpt = f"{root}/checkpoint"
 
-    def build(heartbeat: str):
+    def build() -> DataFrame:
         events = with_heartbeat(spark, table_stream(spark, base, "order_events", ORDER_EVENTS,
-                                                    max_files_per_trigger), ORDER_EVENTS, heartbeat)
+                                                    max_files_per_trigger), ORDER_EVENTS, beat)
         distinct = events.withWatermark("ts", ASCENDING_DELAY).dropDuplicatesWithinWatermark(["event_id"])
         used = (distinct.where(after_watermark("ts", F.col("event_type").isin(CREATE, PAY)))
                 .withColumn("slot", F.pmod(F.xxhash64("order_id"), F.lit(slots))))
-        outcomes = used.groupBy("slot").applyInPandasWithState(
+        return used.groupBy("slot").applyInPandasWithState(
             _outcome_state_fn(within_s), OUTCOME_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-        return (outcomes.writeStream.outputMode("append").option("checkpointLocation", ckpt)
-                .foreachBatch(batch_writer(outs, lambda b: dict(zip(outs, split_outcomes(b)))))
-                .trigger(availableNow=True).start())
 
-    progress = run_bounded(spark, build, ORDER_EVENTS, beat, close)
-    return StreamRun(outs, ckpt, dropped_rows(progress), len(progress), progress)
+    return run_job(spark, build, outs, f"{root}/checkpoint", lambda b: dict(zip(outs, split_outcomes(b))), (ORDER_EVENTS, beat), close, every)
 
 
 # -- sign-in alerts with per-user state ------------------------------------------------
@@ -255,8 +241,20 @@ def _keep(state, saved: dict | list, times: list[int]) -> None:
         state.remove()
 
 
-def _burst_state_fn(within_s: int, min_count: int):
-    within = within_s * 1_000_000
+def _sliced(events: DataFrame, slice_s: int, past_s: int, ahead_s: int) -> DataFrame:
+    """``events`` with the start of their time ``slice`` in microseconds.  Events up to ``past_s`` seconds past the end
+    of a slice or ``ahead_s`` seconds ahead of its start are copied into it."""
+    length = F.lit(slice_s * 1_000_000)
+
+    def start(shift_s: int) -> Column:
+        us = F.unix_micros("ts") + F.lit(shift_s * 1_000_000)
+        return us - F.pmod(us, length)
+
+    return events.withColumn("slice", F.explode(F.sequence(start(-past_s), start(ahead_s), length)))
+
+
+def _burst_state_fn(within_s: int, min_count: int, slice_s: int):
+    within, length = within_s * 1_000_000, slice_s * 1_000_000
 
     def step(key, batches, state):
         saved = json.loads(state.get[0]) if state.exists else {"waiting": [], "recent": [], "groups": {}}
@@ -267,10 +265,12 @@ def _burst_state_fn(within_s: int, min_count: int):
             recent = [t for t in recent if t >= event[0] - within] + [event[0]]
             groups.setdefault(str(min(recent) + within), [event, 0])[1] += 1
         recent = [t for t in recent if t >= mark - within]
-        alerts = [groups.pop(f) for f in sorted(groups, key=int) if int(f) < mark]
+        flushed = [int(f) for f in sorted(groups, key=int) if int(f) < mark]
+        alerts = [(f - within, groups.pop(str(f))) for f in flushed]
         _keep(state, {"waiting": waiting, "recent": recent, "groups": groups},
               [e[0] for e in waiting] + [int(f) for f in groups] + [t + within for t in recent])
-        alerts = [g for g in alerts if g[1] >= min_count]
+        # A burst belongs to the slice of the failure that began it.
+        alerts = [g for began, g in alerts if g[1] >= min_count and key[1] <= began < key[1] + length]
         if alerts:
             yield pd.DataFrame({
                 "user_id": [key[0]] * len(alerts),
@@ -283,8 +283,8 @@ def _burst_state_fn(within_s: int, min_count: int):
     return step
 
 
-def _pair_state_fn(within_s: int):
-    within = within_s * 1_000_000
+def _pair_state_fn(within_s: int, slice_s: int):
+    within, length = within_s * 1_000_000, slice_s * 1_000_000
 
     def step(key, batches, state):
         saved = json.loads(state.get[0]) if state.exists else {"waiting": [], "last": None}
@@ -292,7 +292,8 @@ def _pair_state_fn(within_s: int):
         released, waiting = _released(saved["waiting"], batches, mark)
         last, pairs = saved["last"], []
         for event in released:
-            if last is not None and last[2] == event[2] == "fail" and event[0] - last[0] < within:
+            own = key[1] <= event[0] < key[1] + length
+            if own and last is not None and last[2] == event[2] == "fail" and event[0] - last[0] < within:
                 pairs.append((last, event))
             last = event
         if last is not None and last[0] + within < mark:
@@ -320,50 +321,45 @@ def _login_events(spark: SparkSession, base: str, heartbeat: str, max_files_per_
 
 def login_fail_burst_stream_run(spark: SparkSession, base: str, within_s: int = 2, min_count: int = 2,
                                 max_files_per_trigger: int | None = None, close: bool = True,
-                                folder: str | None = None) -> StreamRun:
+                                folder: str | None = None, every: str | None = None, slice_s: int = 60) -> StreamRun:
     """Burst alerts per user, each emitted once the watermark passes its flush time.
 
-    Per-user state (``applyInPandasWithState``) holds the failures of the last
+    The state (``applyInPandasWithState``) holds the failures of the last
     ``within_s`` seconds and the bursts still open, and an event-time timeout
-    fires at the earliest open flush, so state stays small even for an
-    account under steady attack.
+    fires at the earliest open flush.  Each user and time slice of ``slice_s``
+    seconds has a state of its own, so that the events of an account under steady
+    attack spread over many tasks; the length must stay the same over restarts.
     """
     root, outs, beat = new_run(spark, "login-burst-stream", ["main"], folder)
-    ckpt = f"{root}/checkpoint"
 
-    def build(heartbeat: str):
-        events = _login_events(spark, base, heartbeat, max_files_per_trigger)
+    def build() -> DataFrame:
+        events = _login_events(spark, base, beat, max_files_per_trigger)
         fails = events.where(after_watermark("ts", F.col("event_type") == "fail"))
-        alerts = fails.groupBy("user_id").applyInPandasWithState(
-            _burst_state_fn(within_s, min_count), BURST_OUTPUT, STATE_SCHEMA, "append",
+        return _sliced(fails, slice_s, within_s, within_s).groupBy("user_id", "slice").applyInPandasWithState(
+            _burst_state_fn(within_s, min_count, slice_s), BURST_OUTPUT, STATE_SCHEMA, "append",
             GroupStateTimeout.EventTimeTimeout)
-        return (alerts.writeStream.outputMode("append").option("checkpointLocation", ckpt)
-                .foreachBatch(batch_writer(outs, lambda b: {"main": b})).trigger(availableNow=True).start())
 
-    progress = run_bounded(spark, build, LOGIN_EVENTS, beat, close)
-    return StreamRun(outs, ckpt, dropped_rows(progress), len(progress), progress)
+    return run_job(spark, build, outs, f"{root}/checkpoint", lambda b: {"main": b}, (LOGIN_EVENTS, beat), close, every)
 
 
 def login_fail_consecutive_stream_run(spark: SparkSession, base: str, within_s: int = 2,
                                       max_files_per_trigger: int | None = None, close: bool = True,
-                                      folder: str | None = None) -> StreamRun:
+                                      folder: str | None = None, every: str | None = None,
+                                      slice_s: int = 60) -> StreamRun:
     """Pairs of adjacent failures under ``within_s`` apart, matched in time order across
-    micro-batches; per-user state holds the events that the watermark has not passed
-    and the last one before them, for ``within_s`` seconds."""
+    micro-batches; the state of a user and time slice holds the events that the watermark
+    has not passed and the last one before them, for ``within_s`` seconds.  Slices of
+    ``slice_s`` seconds spread a busy account; their length must stay the same over restarts."""
     root, outs, beat = new_run(spark, "login-pair-stream", ["main"], folder)
-    ckpt = f"{root}/checkpoint"
 
-    def build(heartbeat: str):
-        events = _login_events(spark, base, heartbeat, max_files_per_trigger)
+    def build() -> DataFrame:
+        events = _login_events(spark, base, beat, max_files_per_trigger)
         real = events.where(after_watermark("ts", F.col("event_type").isNotNull()))
-        pairs = real.groupBy("user_id").applyInPandasWithState(
-            _pair_state_fn(within_s), PAIR_OUTPUT, STATE_SCHEMA, "append",
+        return _sliced(real, slice_s, 0, within_s).groupBy("user_id", "slice").applyInPandasWithState(
+            _pair_state_fn(within_s, slice_s), PAIR_OUTPUT, STATE_SCHEMA, "append",
             GroupStateTimeout.EventTimeTimeout)
-        return (pairs.writeStream.outputMode("append").option("checkpointLocation", ckpt)
-                .foreachBatch(batch_writer(outs, lambda b: {"main": b})).trigger(availableNow=True).start())
 
-    progress = run_bounded(spark, build, LOGIN_EVENTS, beat, close)
-    return StreamRun(outs, ckpt, dropped_rows(progress), len(progress), progress)
+    return run_job(spark, build, outs, f"{root}/checkpoint", lambda b: {"main": b}, (LOGIN_EVENTS, beat), close, every)
 
 
 # -- topic ingest -----------------------------------------------------------------------
@@ -372,7 +368,7 @@ def behavior_ingest_stream_run(spark: SparkSession, base: str, table: str | None
                                quarantine: str | None = None, checkpoint: str | None = None,
                                servers: str | None = None, topic: str | None = None,
                                starting: str = "earliest",
-                               max_files_per_trigger: int | None = None) -> StreamRun:
+                               max_files_per_trigger: int | None = None, every: str | None = None) -> StreamRun:
     """Append parsed behavior lines to ``table`` and rejected lines to ``quarantine``.
 
     Reads the ``behavior_lines`` folder under ``base`` as the topic, or the
@@ -405,18 +401,14 @@ def behavior_ingest_stream_run(spark: SparkSession, base: str, table: str | None
         return {"main": parsed.where(F.col("reason").isNull()).select(*BEHAVIOR_COLUMNS),
                 "quarantine": parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)}
 
-    query = (lines.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(batch_writer(outs, transform)).trigger(availableNow=True).start())
-    query.awaitTermination()
-    progress = list(query.recentProgress)
-    return StreamRun(outs, checkpoint, 0, len(progress), progress)
+    return run_job(spark, lambda: lines, outs, checkpoint, transform, every=every)
 
 
 LOADED_COLUMNS = ["load_no", "user_id", "item_id", "category_id", "behavior", "ts"]
 
 
 def behavior_files_load_run(spark: SparkSession, files: str, folder: str | None = None,
-                            max_files_per_trigger: int | None = None) -> StreamRun:
+                            max_files_per_trigger: int | None = None, every: str | None = None) -> StreamRun:
     """Append the behavior lines of all text files in ``files`` that were not loaded before to the table ``main``.
 
     Started again with the same ``folder``, the job loads only files that are new since.  Every start numbers its rows
@@ -433,11 +425,7 @@ def behavior_files_load_run(spark: SparkSession, files: str, folder: str | None
         return {"main": parsed.where(F.col("reason").isNull()).select(*LOADED_COLUMNS),
                 "quarantine": parsed.where(F.col("reason").isNotNull()).select("load_no", "value", "reason")}
 
-    query = (text_file_stream(spark, files, max_files_per_trigger).writeStream.option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(batch_writer(outs, transform)).trigger(availableNow=True).start())
-    query.awaitTermination()
-    progress = list(query.recentProgress)
-    return StreamRun(outs, f"{root}/checkpoint", 0, len(progress), progress)
+    return run_job(spark, lambda: text_file_stream(spark, files, max_files_per_trigger), outs, f"{root}/checkpoint", transform, every=every)
 
 
 # -- query entry points: (spark, base location of the tables) -> DataFrame ---------

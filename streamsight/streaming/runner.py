@@ -44,6 +44,8 @@ class StreamRun:
     dropped_late_rows: int = 0
     batches: int = 0
     progress: list[dict] = field(default_factory=list)
+    #: The running query of a job that goes on for good: wait for it, ask it for progress or stop it.
+    query: StreamingQuery | None = None
 
     def read(self, spark: SparkSession, name: str = "main") -> DataFrame:
         """The rows a job appended to output ``name``, without the batch folder column."""
@@ -152,19 +154,29 @@ def batch_writer(folders: dict[str, str],
     return write
 
 
-def run_bounded(spark: SparkSession, build: Callable[[str], StreamingQuery], schema: StructType,
-                heartbeat: str, close: bool = True) -> list[dict]:
-    """Drain the input with an available-now trigger, then (with ``close``) add the
-    heartbeat and drain again so every open window and deadline fires."""
+def run_job(spark: SparkSession, build: Callable[[], DataFrame], outputs: dict[str, str], checkpoint: str,
+            transform: Callable[[DataFrame], dict[str, DataFrame]], heartbeat: tuple[StructType, str] | None = None,
+            close: bool = False, every: str | None = None) -> StreamRun:
+    """Write the stream that ``build`` gives to ``outputs``, each micro-batch through ``transform``.
+
+    By default the job drains its input and ends; with ``close`` it then adds the ``heartbeat`` row (schema and
+    folder) and drains again, so that every open window and deadline fires.  With ``every``, such as '1 minute', it
+    goes on for good, starts a micro-batch that often, and is returned at once with its running ``query``."""
+    def start() -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (build().writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                .foreachBatch(batch_writer(outputs, transform)).trigger(**trigger).start())
+
+    if every:
+        return StreamRun(outputs, checkpoint, query=start())
     progress: list[dict] = []
-    passes = [False, True] if close else [False]
-    for closing in passes:
+    for closing in [False, True] if close and heartbeat else [False]:
         if closing:
-            write_heartbeat(spark, schema, heartbeat)
-        query = build(heartbeat)
+            write_heartbeat(spark, *heartbeat)
+        query = start()
         query.awaitTermination()
         progress.extend(query.recentProgress)
-    return progress
+    return StreamRun(outputs, checkpoint, dropped_rows(progress), len(progress), progress)
 
 
 def dropped_rows(progress: list[dict]) -> int:

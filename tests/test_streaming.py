@@ -85,6 +85,40 @@ def test_sign_in_streams_match_in_time_order_over_restarts(spark):
     assert [r.fail_count for r in bursts.collect()] == [2]
 
 
+@pytest.mark.parametrize("slice_s", [1, 3, 60])
+def test_sign_in_alerts_do_not_depend_on_time_slices(spark, slice_s):
+    """Made-up attempts of one busy account, many of them around the edges of slices."""
+    start = dt.datetime(2026, 3, 2)
+    gaps = [0, 900, 1100, 0, 2000, 1999, 2001, 100, 4000, 500, 500, 500, 500, 500, 500, 500, 7000, 1000, 1000, 1000, 1000, 58_000, 1500, 1500, 1500]
+    rows, ms = [], 0
+    for i, gap in enumerate(gaps * 3):
+        ms += gap
+        rows.append((i, 7 + (i % 11 == 0), f"10.0.0.{i}", "success" if i % 7 == 6 else "fail", start + dt.timedelta(milliseconds=ms)))
+    events = spark.createDataFrame(rows, LOGIN_EVENTS)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events.coalesce(1).write.parquet(f"{work}/login_events.parquet")
+    for job, batch in ((jobs.login_fail_burst_stream_run, login.login_fail_burst), (jobs.login_fail_consecutive_stream_run, login.login_fail_consecutive)):
+        expected = batch(spark, work)
+        assert expected.count() > 5
+        assert_same_rows(spark_rows(job(spark, f"file://{work}", slice_s=slice_s).read(spark)), spark_rows(expected), expected.columns)
+
+
+def test_a_job_with_an_interval_goes_on_and_takes_new_files(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _arrivals(spark, work, [(1, 100), (2, 101)])
+    run = jobs.login_fail_consecutive_stream_run(spark, f"file://{work}", folder=f"{work}/pairs", every="1 second")
+    try:
+        run.query.processAllAvailable()
+        _arrivals(spark, work, [(3, 300), (4, 301), (5, 500)])
+        run.query.processAllAvailable()
+        assert run.query.isActive
+    finally:
+        run.query.stop()
+    # The pair at 300 s waits until the watermark, which moves with the next micro-batch, has passed it.
+    done = jobs.login_fail_consecutive_stream_run(spark, f"file://{work}", folder=f"{work}/pairs").read(spark)
+    assert sorted((r.first_event_id, r.second_event_id) for r in done.collect()) == [(1, 2), (3, 4)]
+
+
 def test_leaderboard_stream_restarts_without_loss_or_repeats(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     events = spark.read.parquet(os.path.join(small_dir, "user_behavior.parquet"))
