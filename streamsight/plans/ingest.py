@@ -26,10 +26,6 @@ REQUEST_COLUMNS = ["line_id", "ip", "user_id", "ts", "method", "url"]
 REJECT_COLUMNS = ["line_id", "source", "value", "reason"]
 
 
-class MalformedLineError(ValueError):
-    """Raised when ``on_error='fail'`` and an input line does not parse."""
-
-
 def parse_behavior_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Parse ``user,item,category,behavior,epoch_seconds`` lines by position.
 
@@ -86,18 +82,16 @@ def parse_access_lines(lines: DataFrame, value: str = "value", tz: str = "UTC")
     )
 
 
-def _fail_on_reject(parsed: DataFrame) -> None:
-    bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "reason").limit(1).collect()
-    if bad:
-        raise MalformedLineError(f"line {bad[0]['line_id']} is malformed: {bad[0]['reason']}")
-
-
 def accepted(parsed: DataFrame, columns: list[str], on_error: str = "drop") -> DataFrame:
+    """The lines that parse.  With ``on_error='fail'`` the job that reads them stops at the first malformed one; the
+    check is part of the same pass over the input, so it serves streams as well."""
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
+    good = F.col("reason").isNull()
     if on_error == "fail":
-        _fail_on_reject(parsed)
-    return parsed.where(F.col("reason").isNull()).select(*columns)
+        fault = F.concat(F.lit("line "), F.col("line_id").cast("string"), F.lit(" is malformed: "), F.col("reason"))
+        good = F.when(good, F.lit(True)).otherwise(F.raise_error(fault).cast("boolean"))
+    return parsed.where(good).select(*columns)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

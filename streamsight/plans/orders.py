@@ -69,6 +69,21 @@ def split_outcomes(outcomes: DataFrame, success: str = SUCCESS) -> tuple[DataFra
     return paid, timed_out
 
 
+def order_paths_of(orders: DataFrame) -> DataFrame:
+    """The courses that orders take: ``path, orders, share, mean_seconds, max_seconds``.
+
+    A path is the types of an order's events in ``(ts, event_id)`` order, joined by ``>``, a null type as ``?``; the
+    seconds are those from its first to its last event.  Rows sharing an ``event_id`` are one event.
+    """
+    moments = F.array_sort(F.collect_set(F.struct("ts", "event_id", "event_type")))
+    per_order = orders.groupBy("order_id").agg(moments.alias("_events")).select(
+        F.array_join(F.transform("_events", lambda e: F.coalesce(e["event_type"], F.lit("?"))), ">").alias("path"),
+        (F.unix_micros(F.element_at("_events", -1)["ts"]) - F.unix_micros(F.element_at("_events", 1)["ts"])).alias("_us"))
+    paths = per_order.groupBy("path").agg(F.count(F.lit(1)).alias("orders"), F.avg("_us").alias("_mean"), F.max("_us").alias("_max"))
+    return paths.select("path", "orders", (F.col("orders") / paths.select(F.sum("orders")).scalar()).alias("share"),
+                        (F.col("_mean") / MICROS).alias("mean_seconds"), F.floor(F.col("_max") / MICROS).alias("max_seconds"))
+
+
 def creation_delays(orders: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Each creation that is paid later, with ``delay_seconds`` to its first payment."""
     scanned = next_payment(orders.select("event_id", "order_id", "event_type", "ts"), "order_id", bucket_s)
@@ -256,3 +271,18 @@ WHERE event_type = 'pay'
 ORDER_EVENT_DEDUP_SQL = """
 SELECT DISTINCT event_id, order_id, event_type, make_timestamp(epoch_us(ts)) AS ts FROM order_events
 """
+
+
+def order_paths(spark: SparkSession, base: str) -> DataFrame:
+    return order_paths_of(tables.order_events(spark, base))
+
+
+ORDER_PATHS_SQL = """
+WITH events AS (SELECT DISTINCT event_id, order_id, event_type, ts FROM order_events),
+paths AS (
+    SELECT string_agg(coalesce(event_type, '?'), '>' ORDER BY ts, event_id) AS path, epoch(max(ts)) - epoch(min(ts)) AS seconds
+    FROM events GROUP BY order_id)
+SELECT path, count(*) AS orders, count(*) / sum(count(*)) OVER () AS share, avg(seconds) AS mean_seconds,
+       CAST(floor(max(seconds)) AS BIGINT) AS max_seconds
+FROM paths GROUP BY path
+"""

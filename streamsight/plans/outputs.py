@@ -13,11 +13,62 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamsight.plans import behavior, ingest, lateness, login, orders
+from streamsight.operators.dedup import dedup_events
+from streamsight.operators.reports import ITEM_LABELS, URL_LABELS, leaderboard_report
+from streamsight.plans import behavior, ingest, lateness, login, orders, traffic
 from streamsight.session import scratch_path
 from streamsight.sources import sinks, tables
 
 
+def write_behavior_events(spark: SparkSession, base: str, out: str, quarantine: str, on_error: str = "drop") -> None:
+    """Raw behavior lines as typed events to ``out``, malformed ones with their reason to ``quarantine``.
+
+    With ``on_error='fail'`` the job stops at the first malformed line and writes no table."""
+    lines = tables.behavior_lines(spark, base)
+    sinks.write_table(ingest.ingest_behaviors(lines, on_error), out)
+    sinks.write_table(ingest.behavior_rejects(lines), quarantine)
+
+
+def write_requests(spark: SparkSession, base: str, out: str, quarantine: str, tz: str = "UTC", on_error: str = "drop") -> None:
+    """Raw access lines as typed requests to ``out``, malformed ones with their reason to ``quarantine``."""
+    lines = tables.access_log(spark, base)
+    sinks.write_table(ingest.ingest_requests(lines, tz, on_error), out)
+    sinks.write_table(ingest.access_rejects(lines, tz), quarantine)
+
+
+def write_source_quality(spark: SparkSession, base: str, out: str) -> None:
+    """Lines read, accepted and rejected per raw file or server."""
+    sinks.write_table(ingest.raw_source_quality(spark, base), out)
+
+
+def write_distinct_events(spark: SparkSession, base: str, table: str, out: str) -> None:
+    """The ``table`` of events (``user_behavior``, ``login_events`` or ``order_events``) without redelivered ones."""
+    sinks.write_table(dedup_events(tables.read_table(spark, base, table), "event_id"), out)
+
+
+def write_item_leaderboards(spark: SparkSession, base: str, out: str, reports: str, size_s: int = 3600, slide_s: int = 300,
+                            n: int = 3) -> None:
+    """The most viewed items of the raw behavior lines: a ranking table by day, and a text block per window."""
+    ranked = behavior.hot_items_from_lines(spark, base, size_s, slide_s, n)
+    _write_leaderboards(ranked, out, reports, "item_id", ITEM_LABELS)
+
+
+def write_url_leaderboards(spark: SparkSession, base: str, out: str, reports: str, size_s: int = 60, slide_s: int = 5,
+                           n: int = 5) -> None:
+    """The most requested URLs of the raw access lines: a ranking table by day, and a text block per window."""
+    ranked = traffic.hot_urls_from_log(spark, base, size_s, slide_s, n)
+    _write_leaderboards(ranked, out, reports, "url", URL_LABELS, traffic.URL_REPORT_LABEL_OFFSET_MS)
+
+
+def _write_leaderboards(ranked: DataFrame, out: str, reports: str, key: str, labels: tuple[str, str], label_offset_ms: int = 0) -> None:
+    ranked = ranked.persist()  # a few rows per window, while the lines behind them are many
+    try:
+        sinks.write_table(sinks.with_day(ranked, "window_end"), out, partition_by=["day"])
+        sinks.write_reports(leaderboard_report(ranked, key, labels, label_offset_ms), reports)
+    finally:
+        ranked.unpersist()
+
+
 def write_login_fail_bursts(spark: SparkSession, base: str, out: str, within_s: int = 2,
                             min_count: int = 2) -> None:
     """Burst alerts of users with ``min_count`` or more failures in one flush of ``within_s``."""

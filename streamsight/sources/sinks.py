@@ -39,6 +39,13 @@ def write_split(df: DataFrame, condition, main_path: str, side_path: str, mode:
         df.unpersist()
 
 
+def write_reports(reports: DataFrame, path: str, time: str = "window_end", text: str = "report") -> None:
+    """Write one block of ``text`` per row as UTF-8 text files, in order of ``time`` within and across files."""
+    # A text file ends each row with a line feed, which the blocks have already.
+    block = F.regexp_replace(text, r"\n\z", "")
+    reports.orderBy(time).select(block).write.mode("overwrite").text(path)
+
+
 def with_day(df: DataFrame, ts: str, name: str = "day") -> DataFrame:
     """Add the UTC day of ``ts`` for partitioning by day."""
     from streamsight.functions.timefmt import utc_day

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from streamsight.plans import behavior, lateness, outputs
+from streamsight.plans import behavior, ingest, lateness, orders, outputs
+from streamsight.schemas import RAW_LINES
 from streamsight.sources import sinks
 from tests.helpers import assert_same_rows
 
@@ -16,8 +18,62 @@ def test_order_outcomes_split(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     paid, late = os.path.join(work, "paid"), os.path.join(work, "timeouts")
     outputs.write_order_outcomes(spark, small_dir, paid, late)
-    assert spark.read.parquet(paid).where(F.col("status") != "success").count() == 0
-    assert spark.read.parquet(late).where(F.col("status") != "timeout").count() == 0
+    written = {"success": spark.read.parquet(paid), "timeout": spark.read.parquet(late)}
+    outcomes = orders.order_payment_status(spark, small_dir)
+    for status, rows in written.items():
+        assert_same_rows(rows.toPandas(), outcomes.where(F.col("status") == status).toPandas(), outcomes.columns)
+
+
+def _lines(spark, folder, name, values):
+    """Made-up raw lines as the table ``name``."""
+    spark.createDataFrame([(i, "made up", v) for i, v in enumerate(values)], RAW_LINES).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_behavior_lines_become_a_table_a_quarantine_and_leaderboards(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _lines(spark, work, "behavior_lines", ["1,5,2,pv,1772409600", "user,item", None, "2,5,2,pv,1772409601", "1,6,2,pv,1772409600", "1,7,2,buy,1772409600", "1,x,2,pv,0"])
+    outputs.write_behavior_events(spark, work, f"{work}/events", f"{work}/rejects")
+    assert sorted(r.line_id for r in spark.read.parquet(f"{work}/events").collect()) == [0, 3, 4, 5]
+    assert {r.line_id: r.reason for r in spark.read.parquet(f"{work}/rejects").collect()} == {1: "too_few_fields", 2: "null_value", 6: "bad_number"}
+    outputs.write_item_leaderboards(spark, work, f"{work}/top", f"{work}/reports")
+    assert {(r.rnk, r.item_id, r.cnt) for r in spark.read.parquet(f"{work}/top").collect()} == {(1, 5, 2), (2, 6, 1)}
+    files = sorted(f for f in os.listdir(f"{work}/reports") if f.endswith(".txt"))
+    text = "".join(open(f"{work}/reports/{f}", encoding="utf-8", newline="").read() for f in files)
+    rule = "=" * 36
+    assert text.startswith(f"{rule}\n时间: 2026-03-02 00:05:00.0\nNo1:  商品 ID=5  浏览量=2\nNo2:  商品 ID=6  浏览量=1\n{rule}\n\n{rule}\n时间: 2026-03-02 00:10:00.0\n")
+    assert text.count("No1") == 12 and text.endswith(f"{rule}\n\n")
+
+
+def test_access_lines_become_a_table_and_leaderboards(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    line = "10.0.0.1 - u 2/3/2026:{} +0000 GET {}"
+    _lines(spark, work, "access_log", [line.format("0:0:1", "/a"), line.format("00:00:02", "/a"), line.format("0:0:2", "/b"), line.format("0:61:2", "/b"), "none"])
+    outputs.write_requests(spark, work, f"{work}/requests", f"{work}/rejects")
+    assert sorted((r.line_id, r.url) for r in spark.read.parquet(f"{work}/requests").collect()) == [(0, "/a"), (1, "/a"), (2, "/b")]
+    assert {r.line_id: r.reason for r in spark.read.parquet(f"{work}/rejects").collect()} == {3: "bad_time", 4: "too_few_fields"}
+    outputs.write_url_leaderboards(spark, work, f"{work}/top", f"{work}/reports")
+    assert {(r.rnk, r.url, r.cnt) for r in spark.read.parquet(f"{work}/top").collect()} == {(1, "/a", 2), (2, "/b", 1)}
+    # The label is the window's end, ten seconds of disorder later, less a millisecond.
+    first = min(r.value for r in spark.read.text(f"{work}/reports").where("value LIKE '时间%'").collect())
+    assert first == "时间: 2026-03-02 00:00:14.999"
+
+
+def test_ingest_stops_at_a_malformed_line_if_asked(spark):
+    lines = spark.createDataFrame([(1, "made up", "1,5,2,pv,1772409600"), (2, "made up", "user,item")], RAW_LINES)
+    assert ingest.ingest_behaviors(lines.where("line_id = 1"), "fail").count() == 1
+    with pytest.raises(Exception, match="line 2 is malformed: too_few_fields"):
+        ingest.ingest_behaviors(lines, "fail").collect()
+
+
+def test_redelivered_events_and_source_quality_are_written(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("user_behavior", "login_events", "order_events"):
+        outputs.write_distinct_events(spark, odd_dir, name, f"{work}/{name}")
+        events = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        assert spark.read.parquet(f"{work}/{name}").count() == events.select("event_id").distinct().count() < events.count()
+    outputs.write_source_quality(spark, odd_dir, f"{work}/quality")
+    lines = sum(spark.read.parquet(f"{odd_dir}/{name}.parquet").count() for name in ("behavior_lines", "access_log"))
+    assert spark.read.parquet(f"{work}/quality").agg(F.sum(F.col("accepted") + F.col("rejected"))).first()[0] == lines
 
 
 def _windows(ts_s, size_s=3600, slide_s=300):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamsight.plans import behavior, journeys, lateness, login, orders
+from streamsight.plans import behavior, erasure, journeys, lateness, login, orders, purchases
 from tests.helpers import assert_same_rows, duck_result, spark_rows
 
 CASES = [
@@ -40,6 +40,9 @@ CASES = [
     (orders.late_payments, orders.LATE_PAYMENTS_SQL),
     (orders.orphan_payments, orders.ORPHAN_PAYMENTS_SQL),
     (orders.order_event_dedup, orders.ORDER_EVENT_DEDUP_SQL),
+    (orders.order_paths, orders.ORDER_PATHS_SQL),
+    (purchases.buyer_scores, purchases.BUYER_SCORES_SQL),
+    (erasure.user_data_erasure, erasure.USER_DATA_ERASURE_SQL),
 ]
 
 
