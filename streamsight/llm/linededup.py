@@ -16,6 +16,7 @@ sorted stream of which only its templates are kept.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,32 +83,73 @@ def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
                 ["doc_id", "key", "leaf", "line", "words"])
 
 
+class Leaf:
+    """The templates of one leaf, in the order in which lines began them.
+
+    A line that is like a template differs from it in few words, so it has a whole stretch of words in common with it
+    if there is one stretch more than words that may differ.  Templates are looked up by their stretches."""
+
+    def __init__(self, length: int, likeness: float):
+        self.likeness, self.size = likeness, 0
+        self.words = np.zeros((4, length), np.uint16)
+        stretches = int(length * (1 - likeness) + 1e-9) + 1
+        first = min(LEADING_WORDS, length)  # lines of a leaf don't differ before
+        edges = np.linspace(first, length, stretches + 1).astype(int).tolist() if stretches <= length - first else [0, 0]
+        self.stretches = list(enumerate(zip(edges[:-1], edges[1:], strict=True)))
+        self.having: defaultdict[tuple[int, bytes], list[int]] = defaultdict(list)
+
+    def _keys(self, words: np.ndarray) -> list[tuple[int, bytes]]:
+        return [(i, words[a:e].tobytes()) for i, (a, e) in self.stretches]
+
+    def place(self, own: np.ndarray) -> tuple[int, bool]:
+        """The template of a line's words, and whether the line began it."""
+        keys = self._keys(own)
+        found = [self.having[k] for k in keys if k in self.having]
+        if found:
+            few = 4 * sum(map(len, found)) < self.size
+            near = np.array(sorted(set().union(*found))) if few else np.arange(self.size)
+            same = (self.words[near] == own).mean(axis=1)
+            best = int(same.argmax())
+            at = int(near[best])
+            shared = np.where(self.words[at] == own, own, 0)
+            if same[best] >= self.likeness and 2 * np.count_nonzero(shared) >= len(own):
+                for old, new in zip(self._keys(self.words[at]), self._keys(shared), strict=True):
+                    if old != new:
+                        self.having[new].append(at)
+                self.words[at] = shared
+                return at, False
+        if self.size == len(self.words):
+            self.words = np.concatenate([self.words, np.zeros_like(self.words)])
+        self.words[self.size] = own
+        for k in keys:
+            self.having[k].append(self.size)
+        self.size += 1
+        return self.size - 1, True
+
+
 def _templates(batches: Iterator[pa.RecordBatch], likeness: float) -> Iterator[pa.RecordBatch]:
-    """The template of every line, named by the line that began it; lines come sorted by leaf."""
-    leaf, templates, names = None, None, []
+    """Every line with the first document of its template; lines come sorted by leaf and by their first document."""
+    leaf, templates, began = None, None, []
     for b in batches:
-        leaves, lines, name = b.column(0).to_numpy(), b.column(1).to_numpy(), b.column(1).to_numpy().copy()
+        leaves, words, first = b.column(0).to_numpy(), b.column(2), b.column(3)
         begins = np.diff(leaves, prepend=leaves[0] - 1) != 0
         alone = begins & np.append(begins[1:], False)
         alone[0] &= leaves[0] != leaf
-        words = b.column(2)
+        source, earlier = np.arange(b.num_rows), []
         for k in np.flatnonzero(~alone).tolist():
             own = np.frombuffer(words[k].as_py(), np.uint16)
             if leaves[k] != leaf:
-                leaf, templates, names = leaves[k], own[None].copy(), [lines[k]]
-                continue
-            same = (templates == own).mean(axis=1)
-            best = int(same.argmax())
-            shared = np.where(templates[best] == own, own, 0)
-            if same[best] >= likeness and 2 * np.count_nonzero(shared) >= len(own):
-                templates[best] = shared
-                name[k] = names[best]
+                leaf, templates, began = leaves[k], Leaf(len(own), likeness), []
+            at, new = templates.place(own)
+            if new:
+                began.append(first[k].as_py())
             else:
-                templates = np.vstack([templates, own])
-                names.append(lines[k])
+                source[k] = b.num_rows + len(earlier)
+                earlier.append(began[at])
         if alone[-1]:
             leaf = None
-        yield pa.RecordBatch.from_arrays([b.column(1), pa.array(name), b.column(3), b.column(4)], ["line", "template", "first", "last"])
+        known = pa.concat_arrays([first, pa.array(earlier, first.type)])
+        yield pa.RecordBatch.from_arrays([b.column(1), known.take(pa.array(source)), b.column(4)], ["line", "first", "last"])
 
 
 def _document() -> Column:
@@ -132,9 +174,9 @@ def drop_recurring_lines(docs: DataFrame, least_words: int = LEAST_WORDS, likene
     distinct = lines.groupBy("leaf", "line").agg(F.first("words").alias("words"), F.min(_document()).alias("first"), F.max(_document()).alias("last"))
     ends = f"struct<doc_id:{kind},key:bigint>"
     named = distinct.repartition("leaf").sortWithinPartitions("leaf", "first", "line").select("leaf", "line", "words", "first", "last").mapInArrow(
-        lambda batches: _templates(batches, likeness), f"line long, template long, first {ends}, last {ends}")
-    recurring = (named.groupBy("template").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("line").alias("line"))
-                 .where(F.col("first") != F.col("last")).select(F.explode("line").alias("line"), "first"))
+        lambda batches: _templates(batches, likeness), f"line long, first {ends}, last {ends}")
+    # A line that only the first document of its template has stays.
+    recurring = named.where(F.col("first") != F.col("last")).select("line", "first")
     drops = (lines.select("doc_id", "key", "line").join(recurring, "line").where(_document() != F.col("first"))
              .groupBy(F.col("key").alias("_key")).agg(F.collect_set("line").alias("_drop")))
     joined = docs.select(*columns, key.alias("_key")).join(drops, "_key", "left").drop("_key")

@@ -38,9 +38,10 @@ class Limits(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """Ids of document ``doc`` from ``start`` on; those before ``prompt`` bear no loss."""
+    """Ids of document ``doc`` from ``start`` on; those before ``prompt`` bear no loss.  ``doc`` holds its ``doc_id``
+    and the number of its row."""
 
-    doc: int
+    doc: tuple[int, int]
     start: int
     ids: np.ndarray
     prompt: int
@@ -103,20 +104,21 @@ class Pool:
         self.pieces = [p for p, w in zip(pieces, waiting, strict=True) if w]
 
 
-SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, row_id long"
 
 
 def pack(docs: DataFrame, vocabulary: str, limits: Limits = Limits(), pool: int = 512) -> DataFrame:
     """Sequences of subword ids from ``docs``: one row per piece with its ``ids`` as little-endian unsigned
     32-bit integers, its place in the document and in the sequence.  A document's ids end with ``END_ID``; a
-    null or empty text has that id alone.  Repeated rows are packed each.  If there is a column
+    null or empty text has that id alone.  Repeated rows are packed each; ``row_id`` tells their pieces apart.  If there is a column
     ``prompt_tokens``, that many leading ids of the document bear no loss; null counts as 0.  Other columns
     are ignored."""
     prompt = F.col("prompt_tokens").cast("long") if "prompt_tokens" in docs.columns else F.lit(None).cast("long")
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(prompt, F.lit(0)).alias("prompt"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting, number = word_encoder(vocabulary), Pool(limits), TaskContext.get().partitionId() << 32
+        encoder, waiting = word_encoder(vocabulary), Pool(limits)
+        number = row = TaskContext.get().partitionId() << 32
 
         def rows(sequences: Iterator[list[Piece]]) -> list[tuple]:
             nonlocal number
@@ -124,14 +126,15 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits = Limits(), pool: int
             for sequence in sequences:
                 offset = 0
                 for p in sequence:
-                    out.append((p.doc, p.start, len(p.ids), p.ids.astype("<u4").tobytes(), p.doc_ids, number, offset))
+                    doc_id, row_id = p.doc
+                    out.append((doc_id, p.start, len(p.ids), p.ids.astype("<u4").tobytes(), p.doc_ids, number, offset, row_id))
                     offset += len(p.ids)
                 number += 1
             return out
 
         def batch(found: list[tuple]) -> pa.RecordBatch:
-            kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
-            names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+            kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 4
+            names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "row_id"]
             return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
 
         for b in batches:
@@ -142,11 +145,12 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits = Limits(), pool: int
                 found = []
                 for k, (n, end) in enumerate(zip(count.tolist(), ends.tolist(), strict=True), texts.first):
                     own = np.append(ids[end - n:end], np.uint32(END_ID))
-                    found += rows(waiting.add(Piece(doc[k], 0, own, prompts[k], n + 1)))
+                    found += rows(waiting.add(Piece((doc[k], row + k), 0, own, prompts[k], n + 1)))
                     if len(waiting.pieces) >= 2 * pool:
                         found += rows(waiting.sequences(pool))
                 if found:
                     yield batch(found)
+            row += b.num_rows
         if found := rows(waiting.sequences()):
             yield batch(found)
 
@@ -155,5 +159,5 @@ def pack(docs: DataFrame, vocabulary: str, limits: Limits = Limits(), pool: int
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents in sequences of 2048 ids: a row per piece, with a checksum in place of its ids."""
-    packed = pack(read_table(spark, base, "documents"), vocabulary_path())
+    packed = pack(read_table(spark, base, "documents"), vocabulary_path(), Limits(pieces=Limits().ids))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -126,12 +126,15 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
 
 def rewrite_affected(resharded: DataFrame, folder: str) -> None:
     """Write the shards that gain or lose rows below ``folder``, as ``shard=N``; others keep their old files, and
-    what ``folder`` holds of them stays."""
+    what ``folder`` holds of them stays.  Shards that lose all their rows become empty."""
     moves = resharded.where(~F.col("old_shard").eqNullSafe(F.col("shard")))
     changed = moves.select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
+    left = [r.shard for r in changed.where("shard >= 0").join(resharded.select("shard").distinct(), "shard", "left_anti").collect()]
     affected = resharded.join(F.broadcast(changed), "shard", "left_semi")
     affected.drop("old_shard").repartition("shard", F.floor(F.col("slot") / CHUNK_ROWS)).sortWithinPartitions("shard", "slot").write.partitionBy("shard").option(
         "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+    for shard in left:
+        resharded.drop("old_shard", "shard").limit(0).write.mode("overwrite").parquet(f"{folder}/shard={shard}")
 
 
 def even_shards(spark: SparkSession, base: str) -> DataFrame:
