@@ -1,11 +1,12 @@
 """Learned scores over the event tables: order timeout risk, sign-in attack
-scores, and item demand forecasts.
+scores, item demand forecasts, and chances that carts are bought.
 
-All three learn from the whole table with distributed Spark jobs: features are
+All of them learn from the whole table with distributed Spark jobs: features are
 built with window functions and aggregates, the timeout model is a Spark ML
 logistic regression, the attack detector learns per-account and per-address
-baselines as grouped statistics, and the forecaster fits an hour-of-day
-profile and a recent level per item.
+baselines as grouped statistics, the forecaster fits an hour-of-day
+profile and a recent level per item, and carts are judged by how earlier ones
+of the same user and item ended.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamsight.functions.timefmt import MICROS, floor_time
+from streamsight.functions.timefmt import MICROS, epoch_micros, floor_time, time_bucket
 from streamsight.operators.dedup import dedup_events
+from streamsight.plans.journeys import CART_HORIZON_S, with_next_purchase
 from streamsight.plans.login import FAIL, SUCCESS
 from streamsight.plans.orders import CREATE, TIMEOUT, payment_outcomes_of
+from streamsight.session import scratch_path
 from streamsight.sources import tables
 
 # -- order timeout risk ------------------------------------------------------------------
@@ -149,6 +152,48 @@ def item_demand_forecast_of(behaviors: DataFrame, horizon_h: int = 6, level_h: i
                         (F.col("level") * F.col("profile")).alias("forecast_views"), "level", "profile")
 
 
+# -- purchases of carts ---------------------------------------------------------------------
+
+DAY_S = 86400
+
+
+def _ended_before(carts: DataFrame, *keys: str) -> DataFrame:
+    """Per key and day on which it has a cart: how many earlier carts had ended by then, and how many were bought."""
+    ended = carts.groupBy(*keys, F.col("known_day").alias("day")).agg(F.count(F.lit(1)).alias("n"), F.count_if("bought").alias("y"))
+    asked = carts.select(*keys, "day").distinct().withColumns({"n": F.lit(0), "y": F.lit(0)})
+    daily = ended.unionByName(asked).groupBy(*keys, "day").agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
+    so_far = Window.partitionBy(*keys).orderBy("day")  # at most a row for each day
+    name = "_".join(keys) or "all"
+    return daily.select(*keys, "day", F.sum("n").over(so_far).alias(f"{name}_ended"), F.sum("y").over(so_far).alias(f"{name}_bought"))
+
+
+def cart_purchase_chance_of(behaviors: DataFrame, horizon_s: int = CART_HORIZON_S, weight: float = 100.0) -> DataFrame:
+    """For every cart, the chance that the user buys the item less than ``horizon_s`` later.
+
+    Learned every midnight (UTC) from the carts whose outcome is known by then; carts before the first of those are left
+    out.  The chance is the share of all these that were bought, times how much more than usual the user's and
+    the item's own carts were bought.  Either share counts as if ``weight`` usual carts were added to it, so
+    new users and items get the usual chance.  Columns: ``event_id, user_id, item_id, cart_ts, chance``.
+    """
+    spark = behaviors.sparkSession
+    wait = epoch_micros("next_buy_ts") - epoch_micros("ts")
+    known = F.floor((epoch_micros("ts") + F.lit(horizon_s * MICROS - 1)) / F.lit(DAY_S * MICROS)) + 1
+    path = scratch_path(spark, "carts")
+    with_next_purchase(behaviors, "cart").select(
+        "event_id", "user_id", "item_id", F.col("ts").alias("cart_ts"), time_bucket("ts", DAY_S).alias("day"), known.alias("known_day"),
+        F.coalesce(wait < F.lit(horizon_s * MICROS), F.lit(False)).alias("bought")).write.parquet(path)
+    carts = spark.read.parquet(path)
+    usual = _ended_before(carts).where(F.col("all_ended") > 0).withColumn("usual", F.col("all_bought") / F.col("all_ended"))
+
+    def against_usual(name: str) -> Column:
+        share = (F.col(f"{name}_bought") + weight * F.col("usual")) / (F.col(f"{name}_ended") + weight)
+        return F.when(F.col("usual") > 0, share / F.col("usual")).otherwise(0.0)
+
+    chance = F.least(F.lit(1.0), F.col("usual") * against_usual("user_id") * against_usual("item_id"))
+    found = carts.join(usual, "day").join(_ended_before(carts, "user_id"), ["user_id", "day"]).join(_ended_before(carts, "item_id"), ["item_id", "day"])
+    return found.select("event_id", "user_id", "item_id", "cart_ts", chance.alias("chance"))
+
+
 # -- query entry points: (spark, base location of the tables) -> DataFrame ---------
 
 def order_timeout_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -161,3 +206,7 @@ def login_attack_detector(spark: SparkSession, base: str) -> DataFrame:
 
 def item_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     return item_demand_forecast_of(tables.user_behavior(spark, base))
+
+
+def cart_purchase_chance(spark: SparkSession, base: str) -> DataFrame:
+    return cart_purchase_chance_of(tables.user_behavior(spark, base))

@@ -8,7 +8,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from streamsight.plans import models, orders
+from streamsight.plans import journeys, models, orders
+from streamsight.schemas import USER_BEHAVIOR
 
 
 def test_timeout_classifier_scores_every_creation(spark, small_dir):
@@ -75,3 +76,35 @@ def test_steady_attack_is_flagged_in_most_hours(spark):
     events = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "event_id long, user_id long, ip string, event_type string, ts timestamp")
     flagged = {r[0]: r[1] for r in models.login_attack_detector_of(events).where("is_attack").groupBy("user_id").count().collect()}
     assert set(flagged) == {1} and flagged[1] == 24
+
+
+def test_cart_chances_beat_the_usual_share(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    left = journeys.cart_abandonment(spark, base).select("event_id", F.lit(0).alias("bought"))
+    found = models.cart_purchase_chance(spark, base).join(left, "event_id", "left").fillna({"bought": 1}).toPandas()
+    assert found.event_id.is_unique and found.chance.between(0, 1).all()
+    carts = spark.read.parquet(os.path.join(base, "user_behavior.parquet")).where("behavior = 'cart'").dropDuplicates(["event_id"])
+    carts = carts.join(left, "event_id", "left").fillna({"bought": 1}).toPandas()
+    day = found.cart_ts.dt.floor("D")
+    usual = day.map({d: carts.bought[carts.ts <= d - dt.timedelta(days=1)].mean() for d in day.unique()})
+    assert len(found) == sum((carts.ts.dt.floor("D") >= day.min()))
+    assert ((found.chance - found.bought) ** 2).mean() < ((usual - found.bought) ** 2).mean()
+
+
+def test_cart_chances_do_not_look_ahead(spark):
+    """Made-up carts of two users and two items over four days; user 1 buys what they put in the cart, user 2 doesn't."""
+    start, rows = dt.datetime(2026, 3, 2), []
+    for day in range(4):
+        for user in (1, 2):
+            for item in (5, 6):
+                at = start + dt.timedelta(days=day, minutes=10 * user + item)
+                rows += [(user, item, 1, "cart", at)] + [(user, item, 1, "buy", at + dt.timedelta(minutes=1))] * (user == 1)
+    events = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], USER_BEHAVIOR)
+    chances = {r.event_id: (r.user_id, r.cart_ts, r.chance) for r in models.cart_purchase_chance_of(events, weight=2.0).collect()}
+    assert min(c[1] for c in chances.values()) >= start + dt.timedelta(days=2)
+    # On the third day 2 of 4 known carts were bought: both of user 1, none of user 2, one of each item.
+    third = {(u, round(c, 9)) for u, t, c in chances.values() if t < start + dt.timedelta(days=3)}
+    assert third == {(1, 0.75), (2, 0.25)}
+    before = models.cart_purchase_chance_of(events.where(F.col("ts") < start + dt.timedelta(days=3)), weight=2.0).collect()
+    assert before and all(math.isclose(chances[r.event_id][2], r.chance) for r in before)
+    assert models.cart_purchase_chance_of(events.limit(0)).count() == 0

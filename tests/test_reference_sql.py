@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamsight.plans import behavior, erasure, journeys, lateness, login, orders, purchases
+from streamsight.plans import baskets, behavior, erasure, journeys, lateness, login, orders, purchases
 from tests.helpers import assert_same_rows, duck_result, spark_rows
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     (behavior.daily_active_users, behavior.DAILY_ACTIVE_USERS_SQL),
     (behavior.item_hourly_unique_visitors, behavior.ITEM_HOURLY_UNIQUE_VISITORS_SQL),
     (behavior.user_behavior_dedup, behavior.USER_BEHAVIOR_DEDUP_SQL),
+    (baskets.items_bought_together, baskets.ITEMS_BOUGHT_TOGETHER_SQL),
     (journeys.user_sessions, journeys.USER_SESSIONS_SQL),
     (journeys.cart_abandonment, journeys.CART_ABANDONMENT_SQL),
     (journeys.view_to_buy_conversion, journeys.VIEW_TO_BUY_CONVERSION_SQL),
