@@ -22,6 +22,8 @@ from streamsight.llm.columns import keeps_other_columns
 from streamsight.sources.tables import read_table
 
 SENT_SOURCES = 10_000
+#: Copies of a document that are listed in one array; the only document of a source may need millions.
+LISTED_COPIES = 1_000
 
 
 def poisson_table(rate: float) -> tuple[int, list[float]]:
@@ -69,9 +71,11 @@ def replicate(docs: DataFrame, weights: DataFrame | None = None, seed: int = 7,
         rates = F.broadcast(rates)
     drawn = _uniform(F.lit(seed), F.col("doc_id"), F.col("text"))
     copies = F.col("low") + F.size(F.filter("at_most", lambda p: p <= drawn))
+    first = F.col("_block") * F.lit(LISTED_COPIES) + 1
     mixed = (docs.join(rates, F.col("source").eqNullSafe(F.col("_of")))
              .withColumn("_copies", copies.cast("int")).where("_copies > 0")
-             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+             .withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / LISTED_COPIES).cast("int"))))
+             .withColumn("copy", F.explode(F.sequence(first, F.least("_copies", first + (LISTED_COPIES - 1))))))
     place = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("copy"))
     return mixed.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").select(*docs.columns, "copy", "rate")
 
