@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,13 +100,20 @@ def with_next(docs: DataFrame) -> DataFrame:
     """``doc_id, text`` in ranges of ids, each sorted, so that the row after a document is its successor.
 
     Columns ``range, guest`` come first: at the end of a range stands, as a guest, the first document of the next
-    range, and at the end of the last the first of all.  The ids' span is cut evenly into ranges, and each text
-    is shuffled once.  Rows without ``doc_id`` come first; equal ids are ordered by text."""
+    range, and at the end of the last the first of all.  Ranges hold about as many documents each, however ids are
+    spread, and each text is shuffled once.  Rows without ``doc_id`` come first; equal ids are ordered by text."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
+    n = docs.count()
     ranges = min(MOST_RANGES, n // ROWS_PER_RANGE + 1)
-    width = ((high or 0) - (low or 0)) // ranges + 1
-    ranged = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(0)).cast("int"))
+    shares = [k / ranges for k in range(1, ranges)]
+    cuts = docs.agg(F.percentile_approx("doc_id", shares, 20 * ranges)).first()[0] if shares else None
+    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf))
+    if cuts:
+        splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+        ranged = Bucketizer(splits=splits, inputCol="_id", outputCol="_range").transform(docs.withColumn("_id", place))
+        ranged = ranged.select("doc_id", "text", F.col("_range").cast("int").alias("range"))
+    else:
+        ranged = docs.withColumn("range", F.lit(0))
     firsts = sorted((r["range"], r["first"]["doc_id"]) for r in ranged.groupBy("range").agg(F.min(F.struct("doc_id")).alias("first")).collect())
     if not firsts:
         return ranged.select("range", F.lit(False).alias("guest"), "doc_id", "text")

@@ -95,6 +95,19 @@ def test_fingerprints(docs):
     assert fingerprints.fingerprint_documents(docs.limit(0)).count() == 0
 
 
+def test_ranges_of_documents_are_even_however_ids_are_spread(spark):
+    """Made-up ids: most close together, one far off, some missing."""
+    ids = [None, None, *range(9000), 1 << 60]
+    found = fingerprints.with_next(spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")).toPandas()
+    own = found[~found.guest]
+    assert len(own) == len(ids) and own.groupby("range").size().max() < 3000 and own.range.nunique() >= 4
+    for _, part in own.groupby("range"):
+        assert part.doc_id.max() - part.doc_id.min() < 3000 or (1 << 60) in part.doc_id.values
+    guests = found[found.guest].set_index("range").doc_id
+    firsts = own.groupby("range").doc_id.apply(lambda x: x.iloc[0])
+    assert [guests[k] for k in firsts.index[:-1]] == list(firsts.iloc[1:])
+
+
 def test_licences(spark):
     rows = [(1, "All rights reserved. Some text. ALL RIGHTS RESERVED"), (2, "cc by-nc and cc cc by"), (3, "rights reserved"), (4, None),
             (5, "Permission is hereby granted, free of charge, to any person obtaining a copy of this fine software and associated documentation files")]
@@ -150,6 +163,12 @@ def test_mixing(spark):
     assert mixing.replicate(rows.limit(0)).count() == 0
 
 
+def test_the_only_document_of_a_source_is_copied_thousands_of_times(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") > 0, "big").otherwise("small").alias("source"))
+    numbers = sorted(r[0] for r in mixing.replicate(rows).where("source = 'small'").select("copy").collect())
+    assert 2700 < len(numbers) < 3300 and numbers == list(range(1, len(numbers) + 1))
+
+
 def test_scores(docs):
     found = {r.doc_id: r for r in scoring.score_documents(docs, F.col("doc_id") % 7 == 2, vocabulary_path()).collect()}
     words = {k: (t or "").split() + [None] for k, t, *_ in made_up()}
