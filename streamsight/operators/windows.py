@@ -6,10 +6,11 @@ multiple of ``slide`` and holds ``start <= ts < end``, so each row falls in
 
 When ``slide`` divides ``size`` the counts are built from panes ("No Pane, No
 Gain", Li et al., SIGMOD Record 2005): rows are first counted per key and
-``slide``-long pane, with a map-side partial aggregate, and only those pane
-counts are fanned out to the windows that contain them.  The fan-out then
-multiplies distinct (key, pane) pairs instead of raw rows, and a hot key
-collapses to one row per pane before any shuffle.
+``slide``-long pane, with a map-side partial aggregate, so a hot key collapses
+to one row per pane before any shuffle.  A pane's rows enter the window that
+ends with the pane and leave ``size / slide`` windows later.  A running sum over
+these changes gives runs of windows with the same count, and only the result is
+spread over single windows: nothing is grouped or sorted by window and key.
 """
 
 from __future__ import annotations
@@ -35,6 +36,27 @@ def pane_counts(df: DataFrame, keys: str | Sequence[str], ts: str, slide_s: int,
     return df.groupBy(*ks, pane.alias("_pane")).agg(measure.alias("cnt"))
 
 
+def window_runs(panes: DataFrame, keys: str | Sequence[str], fan: int) -> DataFrame:
+    """Counts of windows of ``fan`` panes: ``*keys, _from, _to, cnt``, for windows that end with the start of pane
+    ``_from`` up to, but not including, ``_to``.  ``panes`` has ``*keys, _pane, cnt``; a pane may have several rows."""
+    ks = _keys(keys)
+    enters = F.struct((F.col("_pane") + 1).alias("_from"), F.col("cnt").alias("_change"))
+    leaves = F.struct((F.col("_pane") + 1 + fan).alias("_from"), (-F.col("cnt")).alias("_change"))
+    along = Window.partitionBy(*ks).orderBy("_from")
+    # Equal places share a sum, and all but the last of them give an empty run.
+    runs = panes.select(*ks, F.inline(F.array(enters, leaves))).select(
+        *ks, "_from", F.lead("_from").over(along).alias("_to"), F.sum("_change").over(along).alias("cnt"))
+    return runs.where((F.col("_from") < F.col("_to")) & (F.col("cnt") > 0))
+
+
+def _each_window(runs: DataFrame, keys: list[str]) -> DataFrame:
+    return runs.select(*keys, "cnt", F.explode(F.sequence(F.col("_from"), F.col("_to") - 1)).alias("_end"))
+
+
+def _pane_time(pane: Column, slide_s: int) -> Column:
+    return F.timestamp_micros(pane * F.lit(slide_s * MICROS))
+
+
 def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts", size_s: int = 3600,
                    slide_s: int = 300) -> DataFrame:
     """Rows per key in every sliding window: ``window_start, window_end, *keys, cnt``.
@@ -43,26 +65,37 @@ def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts", siz
     """
     ks = _keys(keys)
     if size_s % slide_s == 0:
-        # Pane counts are few per key (one per non-empty pane), so spreading
-        # them by key is free of skew; every window of a key is then summed in
-        # the task holding the key's panes, with no shuffle of the fanned-out rows.
-        panes = pane_counts(df, ks, ts, slide_s).repartition(*ks)
         fan = size_s // slide_s
-        # A pane p lies in the windows ending at panes p+1 .. p+fan.
-        offsets = F.sequence(F.lit(1), F.lit(fan)).cast("array<bigint>")
-        exploded = panes.select(*ks, "cnt", F.explode(offsets).alias("_k"), "_pane")
-        end_pane = F.col("_pane") + F.col("_k")
-        counts = (exploded.groupBy(end_pane.alias("_end"), *ks)
-                  .agg(F.sum("cnt").alias("cnt")))
-        end = F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS))
-        start = F.timestamp_micros((F.col("_end") * F.lit(slide_s) - F.lit(size_s)) * F.lit(MICROS))
-        return counts.select(start.alias("window_start"), end.alias("window_end"), *ks,
-                             F.col("cnt").cast("bigint").alias("cnt"))
+        counts = _each_window(window_runs(pane_counts(df, ks, ts, slide_s), ks, fan), ks)
+        return counts.select(_pane_time(F.col("_end") - fan, slide_s).alias("window_start"),
+                             _pane_time(F.col("_end"), slide_s).alias("window_end"), *ks, "cnt")
     windowed = df.groupBy(F.window(ts, f"{size_s} seconds", f"{slide_s} seconds").alias("w"), *ks).count()
     return windowed.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                            *ks, F.col("count").alias("cnt"))
 
 
+def top_n_of_panes(panes: DataFrame, key: str, fan: int, slide_s: int, n: int) -> DataFrame:
+    """Top ``n`` keys of every window of ``fan`` panes, as ``top_n_per_window`` ranks them, from ``_pane`` counts.
+
+    Before ranking, counts that can't be among the first ``n`` of their window are left out.  Keys are dealt into
+    groups; the highest counts of the groups belong to different keys, so the ``n``-th of them is reached by ``n``
+    keys at least.  That gives one number per window, which every task gets.
+    """
+    runs = window_runs(panes, key, fan)
+    best = runs.groupBy("_from", F.pmod(F.xxhash64(key), F.lit(8 * n)).alias("_group")).agg(F.max("cnt").alias("cnt"))
+    least = best.groupBy(F.col("_from").alias("_end")).agg(F.get(F.sort_array(F.collect_list("cnt"), asc=False), F.lit(n - 1)).alias("_least"))
+    counts = _each_window(runs, [key]).join(F.broadcast(least.where(F.col("_least").isNotNull())), "_end", "left")
+    high = counts.where(F.col("_least").isNull() | (F.col("cnt") >= F.col("_least")))
+    return top_n_per_window(high.select(_pane_time(F.col("_end"), slide_s).alias("window_end"), key, "cnt"), key, n)
+
+
+def top_n_sliding(df: DataFrame, key: str, ts: str, size_s: int, slide_s: int, n: int) -> DataFrame:
+    """Top ``n`` keys by rows of every sliding window: ``window_end, rnk, key, cnt``, ranked as in ``top_n_per_window``."""
+    if size_s % slide_s:
+        return top_n_per_window(sliding_counts(df, key, ts, size_s, slide_s), key, n)
+    return top_n_of_panes(pane_counts(df, key, ts, slide_s), key, size_s // slide_s, slide_s, n)
+
+
 def tumbling_counts(df: DataFrame, keys: str | Sequence[str], ts: str, size_s: int,
                     start_name: str = "window_start") -> DataFrame:
     """Rows per key in epoch-aligned, disjoint windows of ``size_s`` seconds."""

@@ -8,7 +8,7 @@ sharing an ``event_id`` as one event, it deduplicates first with a partial
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamsight.functions.timefmt import floor_time, utc_day
@@ -18,7 +18,7 @@ from streamsight.operators.windows import (
     pane_counts,
     sliding_counts,
     top_n,
-    top_n_per_window,
+    top_n_sliding,
 )
 from streamsight.functions.timefmt import MICROS
 from streamsight.sources import tables
@@ -47,8 +47,7 @@ def hot_items_of(behaviors: DataFrame, size_s: int = 3600, slide_s: int = 300, n
 
     Ties are broken by ``item_id`` ascending so the result is deterministic.
     """
-    counts = item_window_counts_of(behaviors, size_s, slide_s)
-    return top_n_per_window(counts, "item_id", n)
+    return top_n_sliding(views(behaviors), "item_id", "ts", size_s, slide_s, n)
 
 
 def hot_items_per_category_of(behaviors: DataFrame, size_s: int = 3600, slide_s: int = 300,
@@ -61,31 +60,25 @@ def hot_items_per_category_of(behaviors: DataFrame, size_s: int = 3600, slide_s:
 
 def hot_categories_of(behaviors: DataFrame, size_s: int = 3600, slide_s: int = 300, n: int = 5) -> DataFrame:
     kept = views(behaviors).where(F.col("category_id").isNotNull())
-    counts = sliding_counts(kept, "category_id", "ts", size_s, slide_s)
-    return top_n_per_window(counts, "category_id", n)
+    return top_n_sliding(kept, "category_id", "ts", size_s, slide_s, n)
 
 
 def trending_items_of(behaviors: DataFrame, size_s: int = 3600, slide_s: int = 300, n: int = 3) -> DataFrame:
     """Items whose window count grew most against the window one slide earlier.
 
-    With panes, ``cnt(E) - cnt(E - slide)`` is the newest pane minus the pane
-    that left the window, so current and previous counts come out of a single
-    aggregation with no self-join.
+    A window only grows if it ends with a pane that has views.  So there is one
+    candidate per pane: its window's count, against which the pane that left
+    the window is set off.
     """
     if size_s % slide_s:
         raise ValueError("slide must divide size")
     fan = size_s // slide_s
-    panes = pane_counts(views(behaviors), "item_id", "ts", slide_s)
-    k = F.explode(F.sequence(F.lit(1), F.lit(fan + 1)).cast("array<bigint>")).alias("_k")
-    spread = panes.select("item_id", "_pane", "cnt", k)
-    end = F.col("_pane") + F.col("_k")
-    in_window = F.when(F.col("_k") <= fan, F.col("cnt")).otherwise(0)
-    delta = (F.when(F.col("_k") == 1, F.col("cnt")).otherwise(0)
-             - F.when(F.col("_k") == fan + 1, F.col("cnt")).otherwise(0))
-    summed = spread.groupBy(end.alias("_end"), "item_id").agg(
-        F.sum(in_window).cast("bigint").alias("cnt"), F.sum(delta).cast("bigint").alias("increase"))
-    grown = summed.where((F.col("cnt") >= 1) & (F.col("increase") > 0)).select(
-        F.timestamp_micros(F.col("_end") * F.lit(slide_s * MICROS)).alias("window_end"),
+    along = Window.partitionBy("item_id").orderBy("_pane")
+    left = F.coalesce(F.sum("cnt").over(along.rangeBetween(-fan, -fan)), F.lit(0))
+    counted = pane_counts(views(behaviors), "item_id", "ts", slide_s).select(
+        "item_id", "_pane", F.sum("cnt").over(along.rangeBetween(1 - fan, 0)).alias("cnt"), (F.col("cnt") - left).alias("increase"))
+    grown = counted.where(F.col("increase") > 0).select(
+        F.timestamp_micros((F.col("_pane") + 1) * F.lit(slide_s * MICROS)).alias("window_end"),
         "item_id", "cnt", (F.col("cnt") - F.col("increase")).alias("prev_cnt"), "increase")
     ranked = top_n(grown, "window_end",
                    [F.col("increase").desc(), F.col("cnt").desc(), F.col("item_id").asc()], n)
