@@ -10,7 +10,7 @@ ids are scanned in parallel, each starting from a one-row-per-range summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamsight.functions.timefmt import MICROS, seconds_between
@@ -35,22 +35,26 @@ def late_behavior_rows_of(behaviors: DataFrame) -> DataFrame:
 def late_view_corrections_of(behaviors: DataFrame, size_s: int = 3600, slide_s: int = 300) -> DataFrame:
     """Views a stream left out of windows already closed when they arrived.
 
-    A view in pane ``p`` (``floor(ts / slide)``) lies in the windows ending at
-    panes ``p+1 .. p+size/slide``; those ending at or before the clock
-    ``max_seen_ts`` were closed.  Only late views fan out, each to just its
-    closed windows.  Columns: ``window_end, item_id, missed_cnt``.
+    A window is closed for all events after the first one at or past its end.
+    The first ``event_id`` of every pane (``floor(ts / slide)``) therefore tells
+    when windows closed: a table of one row per pane, which every task gets.
+    Only late views fan out, each to just its closed windows.
+    Columns: ``window_end, item_id, missed_cnt``.
     """
     if size_s % slide_s:
         raise ValueError("slide must divide size")
     fan = size_s // slide_s
-    seen = with_stream_clock(behaviors, ["item_id", "behavior"])
-    late_views = seen.where((F.col("behavior") == "pv") & (F.col("ts") < F.col("max_seen_ts")))
     step = F.lit(slide_s * MICROS)
-    pane = F.floor(F.unix_micros("ts") / step).cast("bigint")
-    clock_pane = F.floor(F.unix_micros("max_seen_ts") / step).cast("bigint")
-    closed = F.least(F.lit(fan).cast("bigint"), clock_pane - pane)
-    spread = late_views.select("item_id", pane.alias("_p"), closed.alias("_n")).where(F.col("_n") >= 1)
-    ends = spread.select("item_id", F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + F.col("_n"))).alias("_e"))
+    placed = behaviors.withColumn("_p", F.floor(F.unix_micros("ts") / step).cast("bigint")).where(F.col("_p").isNotNull())
+    firsts = placed.groupBy("_p").agg(F.min("event_id").alias("_first"))
+    # Of the windows that hold pane p, the k-th to end closes with the first event in pane p + k or a later one.
+    later = Window.orderBy(F.col("_p").desc())
+    closing = F.array(*[F.min("_first").over(later.rangeBetween(Window.unboundedPreceding, -k)) for k in range(1, fan + 1)])
+    closed = F.size(F.filter("_closing", lambda first: first < F.col("event_id")))
+    late = (placed.where(F.col("behavior") == "pv").select("event_id", "item_id", "_p")
+            .join(F.broadcast(firsts.select("_p", closing.alias("_closing"))), "_p")
+            .where(F.get("_closing", F.lit(0)) < F.col("event_id")).dropDuplicates(["event_id"]))
+    ends = late.select("item_id", F.explode(F.sequence(F.col("_p") + 1, F.col("_p") + closed)).alias("_e"))
     counts = ends.groupBy("_e", "item_id").agg(F.count(F.lit(1)).alias("missed_cnt"))
     return counts.select(F.timestamp_micros(F.col("_e") * step).alias("window_end"), "item_id", "missed_cnt")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamsight.operators.windows import sliding_counts, top_n_sliding
-from streamsight.plans import behavior, traffic
+from streamsight.plans import behavior, lateness, traffic
 from streamsight.schemas import REQUESTS, USER_BEHAVIOR
 
 JOBS = [(behavior.item_window_counts_of, USER_BEHAVIOR), (behavior.hot_items_of, USER_BEHAVIOR), (behavior.hot_items_per_category_of, USER_BEHAVIOR),
@@ -39,3 +39,9 @@ def test_windows_equal_a_plain_count(spark, n):
     expected = {(end, i + 1, *pair) for end, pairs in ranked.items() for i, pair in enumerate(pairs[:n])}
     top = top_n_sliding(df, "key", "ts", 30, 5, n).select(second, "rnk", "key", "cnt").collect()
     assert len(top) == len(expected) and {tuple(r) for r in top} == expected
+
+
+def test_late_corrections_order_panes_and_not_events(spark):
+    plan = lateness.late_view_corrections_of(spark.createDataFrame([], USER_BEHAVIOR).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert not any("event_id" in line for line in windows)
