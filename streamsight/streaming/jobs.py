@@ -221,17 +221,6 @@ def _micros(ts: pd.Series) -> list[int]:
     return [int(v) for v in ts.astype("datetime64[us]").astype("int64")]
 
 
-def _released(waiting: list[list], batches, mark: int) -> tuple[list[list], list[list]]:
-    """Events before the watermark ``mark`` in ``(ts, event_id)`` order, and those that still wait:
-    an earlier one could yet arrive."""
-    for frame in batches:
-        waiting += [[us, int(eid), etype, None if pd.isna(ip) else ip] for eid, ip, etype, us in zip(
-            frame["event_id"], frame["ip"], frame["event_type"], _micros(frame["ts"]))]
-    waiting.sort(key=lambda e: (e[0], e[1]))
-    due = sum(e[0] < mark for e in waiting)
-    return waiting[:due], waiting[due:]
-
-
 def _keep(state, saved: dict | list, times: list[int]) -> None:
     """Hold the state until the watermark passes the earliest of ``times`` (microseconds), or drop it."""
     if times:
@@ -253,64 +242,81 @@ def _sliced(events: DataFrame, slice_s: int, past_s: int, ahead_s: int) -> DataF
     return events.withColumn("slice", F.explode(F.sequence(start(-past_s), start(ahead_s), length)))
 
 
-def _burst_state_fn(within_s: int, min_count: int, slice_s: int):
-    within, length = within_s * 1_000_000, slice_s * 1_000_000
+def _slot_state_fn(advance: Callable, columns: list[str]):
+    """State function of a slot, which holds the accounts' time slices that fall into it.
 
+    Events wait until the watermark has passed them, as an earlier one could yet arrive.  ``advance`` takes what a slice
+    keeps (None at first), its due events ``[us, event_id, event_type, ip]`` in time order, the watermark and the
+    slice's start; it returns alerts, what to keep (None: nothing) and the times until which to keep it."""
     def step(key, batches, state):
-        saved = json.loads(state.get[0]) if state.exists else {"waiting": [], "recent": [], "groups": {}}
         mark = state.getCurrentWatermarkMs() * 1000
-        released, waiting = _released(saved["waiting"], batches, mark)
-        recent, groups = saved["recent"], saved["groups"]
-        for event in released:
+        slices = {(user, start): (waiting, kept) for user, start, waiting, kept in (json.loads(state.get[0]) if state.exists else [])}
+        for frame in batches:
+            ips = frame["ip"].astype(object).where(frame["ip"].notna(), None)
+            users = frame["user"].astype(object).where(frame["user"].notna(), None)
+            for user, start, *event in zip(users, frame["slice"].tolist(), _micros(frame["ts"]), frame["event_id"].tolist(), frame["event_type"], ips):
+                slices.setdefault((user, start), ([], None))[0].append(event)
+        saved, times, rows = [], [], []
+        for (user, start), (waiting, kept) in slices.items():
+            waiting.sort(key=lambda e: (e[0], e[1]))
+            due = sum(e[0] < mark for e in waiting)
+            alerts, kept, until = advance(kept, waiting[:due], mark, start)
+            rows += [(user, *alert) for alert in alerts]
+            if until or due < len(waiting):
+                saved.append((user, start, waiting[due:], kept))
+                times += [e[0] for e in waiting[due:]] + until
+        _keep(state, saved, times)
+        if rows:
+            found = pd.DataFrame(rows, columns=["user_id", *columns])
+            found["user_id"] = pd.array([None if user is None else int(user) for user, *_ in rows], dtype="Int64")
+            yield found.assign(**{c: pd.to_datetime(found[c], unit="us") for c in columns if c.endswith("ts")})
+
+    return step
+
+
+def _bursts(within_s: int, min_count: int, slice_s: int) -> Callable:
+    within, length = within_s * 1_000_000, slice_s * 1_000_000
+
+    def advance(kept, due, mark, start):
+        recent, groups = kept or ([], {})
+        for event in due:
             recent = [t for t in recent if t >= event[0] - within] + [event[0]]
             groups.setdefault(str(min(recent) + within), [event, 0])[1] += 1
         recent = [t for t in recent if t >= mark - within]
         flushed = [int(f) for f in sorted(groups, key=int) if int(f) < mark]
         alerts = [(f - within, groups.pop(str(f))) for f in flushed]
-        _keep(state, {"waiting": waiting, "recent": recent, "groups": groups},
-              [e[0] for e in waiting] + [int(f) for f in groups] + [t + within for t in recent])
         # A burst belongs to the slice of the failure that began it.
-        alerts = [g for began, g in alerts if g[1] >= min_count and key[1] <= began < key[1] + length]
-        if alerts:
-            yield pd.DataFrame({
-                "user_id": [key[0]] * len(alerts),
-                "ip": [g[0][3] for g in alerts],
-                "event_type": [g[0][2] for g in alerts],
-                "ts": pd.to_datetime([g[0][0] for g in alerts], unit="us"),
-                "fail_count": [g[1] for g in alerts],
-            })
+        found = [(e[3], e[2], e[0], count) for began, (e, count) in alerts if count >= min_count and start <= began < start + length]
+        return found, (recent, groups), [int(f) for f in groups] + [t + within for t in recent]
 
-    return step
+    return advance
 
 
-def _pair_state_fn(within_s: int, slice_s: int):
+def _pairs(within_s: int, slice_s: int) -> Callable:
     within, length = within_s * 1_000_000, slice_s * 1_000_000
 
-    def step(key, batches, state):
-        saved = json.loads(state.get[0]) if state.exists else {"waiting": [], "last": None}
-        mark = state.getCurrentWatermarkMs() * 1000
-        released, waiting = _released(saved["waiting"], batches, mark)
-        last, pairs = saved["last"], []
-        for event in released:
-            own = key[1] <= event[0] < key[1] + length
+    def advance(last, due, mark, start):
+        found = []
+        for event in due:
+            own = start <= event[0] < start + length
             if own and last is not None and last[2] == event[2] == "fail" and event[0] - last[0] < within:
-                pairs.append((last, event))
+                found.append((last[3], "fail", last[0], event[0], last[1], event[1]))
             last = event
         if last is not None and last[0] + within < mark:
             last = None
-        _keep(state, {"waiting": waiting, "last": last}, [e[0] for e in waiting] + ([last[0] + within] if last else []))
-        if pairs:
-            yield pd.DataFrame({
-                "user_id": [key[0]] * len(pairs),
-                "first_ip": [a[3] for a, _ in pairs],
-                "event_type": ["fail"] * len(pairs),
-                "first_ts": pd.to_datetime([a[0] for a, _ in pairs], unit="us"),
-                "second_ts": pd.to_datetime([b[0] for _, b in pairs], unit="us"),
-                "first_event_id": [a[1] for a, _ in pairs],
-                "second_event_id": [b[1] for _, b in pairs],
-            })
+        return found, last, [last[0] + within] if last else []
 
-    return step
+    return advance
+
+
+def _alerts(events: DataFrame, slots: int, advance: Callable, output: str) -> DataFrame:
+    """Alerts of ``advance`` over ``events`` with their ``slice``.  Slices share ``slots`` states, as a state of its own
+    for each costs far more than the match."""
+    slotted = events.select(F.pmod(F.xxhash64("user_id", "slice"), F.lit(slots)).alias("slot"), F.col("user_id").cast("string").alias("user"),
+                            "slice", "ts", "event_id", "event_type", "ip")
+    columns = [c.split()[0] for c in output.split(", ")][1:]
+    return slotted.groupBy("slot").applyInPandasWithState(
+        _slot_state_fn(advance, columns), output, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _login_events(spark: SparkSession, base: str, heartbeat: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -321,23 +327,22 @@ def _login_events(spark: SparkSession, base: str, heartbeat: str, max_files_per_
 
 def login_fail_burst_stream_run(spark: SparkSession, base: str, within_s: int = 2, min_count: int = 2,
                                 max_files_per_trigger: int | None = None, close: bool = True,
-                                folder: str | None = None, every: str | None = None, slice_s: int = 60) -> StreamRun:
+                                folder: str | None = None, every: str | None = None, slice_s: int = 60,
+                                slots: int = 256) -> StreamRun:
     """Burst alerts per user, each emitted once the watermark passes its flush time.
 
     The state (``applyInPandasWithState``) holds the failures of the last
     ``within_s`` seconds and the bursts still open, and an event-time timeout
-    fires at the earliest open flush.  Each user and time slice of ``slice_s``
-    seconds has a state of its own, so that the events of an account under steady
-    attack spread over many tasks; the length must stay the same over restarts.
+    fires at the earliest open flush.  Users are cut into time slices of
+    ``slice_s`` seconds, so that the events of an account under steady attack
+    spread over many of the ``slots`` states; both must stay the same over restarts.
     """
     root, outs, beat = new_run(spark, "login-burst-stream", ["main"], folder)
 
     def build() -> DataFrame:
         events = _login_events(spark, base, beat, max_files_per_trigger)
         fails = events.where(after_watermark("ts", F.col("event_type") == "fail"))
-        return _sliced(fails, slice_s, within_s, within_s).groupBy("user_id", "slice").applyInPandasWithState(
-            _burst_state_fn(within_s, min_count, slice_s), BURST_OUTPUT, STATE_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout)
+        return _alerts(_sliced(fails, slice_s, within_s, within_s), slots, _bursts(within_s, min_count, slice_s), BURST_OUTPUT)
 
     return run_job(spark, build, outs, f"{root}/checkpoint", lambda b: {"main": b}, (LOGIN_EVENTS, beat), close, every)
 
@@ -345,19 +350,17 @@ def login_fail_burst_stream_run(spark: SparkSession, base: str, within_s: int =
 def login_fail_consecutive_stream_run(spark: SparkSession, base: str, within_s: int = 2,
                                       max_files_per_trigger: int | None = None, close: bool = True,
                                       folder: str | None = None, every: str | None = None,
-                                      slice_s: int = 60) -> StreamRun:
+                                      slice_s: int = 60, slots: int = 256) -> StreamRun:
     """Pairs of adjacent failures under ``within_s`` apart, matched in time order across
     micro-batches; the state of a user and time slice holds the events that the watermark
     has not passed and the last one before them, for ``within_s`` seconds.  Slices of
-    ``slice_s`` seconds spread a busy account; their length must stay the same over restarts."""
+    ``slice_s`` seconds spread a busy account over the ``slots`` states; both must stay the same over restarts."""
     root, outs, beat = new_run(spark, "login-pair-stream", ["main"], folder)
 
     def build() -> DataFrame:
         events = _login_events(spark, base, beat, max_files_per_trigger)
         real = events.where(after_watermark("ts", F.col("event_type").isNotNull()))
-        return _sliced(real, slice_s, 0, within_s).groupBy("user_id", "slice").applyInPandasWithState(
-            _pair_state_fn(within_s, slice_s), PAIR_OUTPUT, STATE_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout)
+        return _alerts(_sliced(real, slice_s, 0, within_s), slots, _pairs(within_s, slice_s), PAIR_OUTPUT)
 
     return run_job(spark, build, outs, f"{root}/checkpoint", lambda b: {"main": b}, (LOGIN_EVENTS, beat), close, every)
 

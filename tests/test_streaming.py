@@ -189,3 +189,15 @@ def test_text_files_are_loaded_once_each(spark):
         run = jobs.behavior_files_load_run(spark, f"{work}/files", f"{work}/job")
     assert sorted((r.load_no, r.item_id) for r in run.read(spark).collect()) == [(1, 1), (1, 1), (2, 2)]
     assert [r.reason for r in run.read(spark, "quarantine").collect()] == ["too_few_fields"] * 2
+
+
+@pytest.mark.parametrize("job", [jobs.login_fail_consecutive_stream_run, jobs.login_fail_burst_stream_run], ids=["pairs", "bursts"])
+def test_accounts_share_the_states_of_sign_in_streams(spark, job):
+    """Made-up failures of 60 accounts; a state for each would take most of the time."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = dt.datetime(2026, 3, 2)
+    spark.createDataFrame([(i, i % 60, None, "fail", start + dt.timedelta(seconds=i // 60)) for i in range(120)], LOGIN_EVENTS).coalesce(1).write.parquet(f"{work}/login_events.parquet")
+    run = job(spark, f"file://{work}", slots=3)
+    held = [op["numRowsTotal"] for p in run.progress for op in p["stateOperators"] if "WithState" in op["operatorName"]]
+    assert 0 < max(held) <= 3
+    assert run.read(spark).count() == 60
