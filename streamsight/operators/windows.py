@@ -74,8 +74,9 @@ def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts", siz
                            *ks, F.col("count").alias("cnt"))
 
 
-def top_n_of_panes(panes: DataFrame, key: str, fan: int, slide_s: int, n: int) -> DataFrame:
+def top_n_of_panes(panes: DataFrame, key: str, fan: int, slide_s: int, n: int, due: Column | None = None) -> DataFrame:
     """Top ``n`` keys of every window of ``fan`` panes, as ``top_n_per_window`` ranks them, from ``_pane`` counts.
+    ``due``, a condition on ``_end``, the pane that begins as a window ends, picks windows.
 
     Before ranking, counts that can't be among the first ``n`` of their window are left out.  Keys are dealt into
     groups; the highest counts of the groups belong to different keys, so the ``n``-th of them is reached by ``n``
@@ -84,7 +85,8 @@ def top_n_of_panes(panes: DataFrame, key: str, fan: int, slide_s: int, n: int) -
     runs = window_runs(panes, key, fan)
     best = runs.groupBy("_from", F.pmod(F.xxhash64(key), F.lit(8 * n)).alias("_group")).agg(F.max("cnt").alias("cnt"))
     least = best.groupBy(F.col("_from").alias("_end")).agg(F.get(F.sort_array(F.collect_list("cnt"), asc=False), F.lit(n - 1)).alias("_least"))
-    counts = _each_window(runs, [key]).join(F.broadcast(least.where(F.col("_least").isNotNull())), "_end", "left")
+    windows = _each_window(runs, [key])
+    counts = (windows if due is None else windows.where(due)).join(F.broadcast(least.where(F.col("_least").isNotNull())), "_end", "left")
     high = counts.where(F.col("_least").isNull() | (F.col("cnt") >= F.col("_least")))
     return top_n_per_window(high.select(_pane_time(F.col("_end"), slide_s).alias("window_end"), key, "cnt"), key, n)
 

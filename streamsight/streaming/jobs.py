@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from streamsight.operators.reports import ITEM_LABELS, URL_LABELS, leaderboard_report
-from streamsight.operators.windows import top_n_per_window
+from streamsight.operators.windows import top_n_of_panes
 from streamsight.plans.ingest import BEHAVIOR_COLUMNS, REJECT_COLUMNS, REQUEST_COLUMNS
 from streamsight.plans.ingest import parse_access_lines, parse_behavior_lines
 from streamsight.plans.orders import CREATE, DEADLINE_S, PAY, SUCCESS, TIMEOUT, split_outcomes
@@ -49,7 +49,8 @@ from streamsight.streaming.runner import (
 
 # Given the same ``folder`` again, a job resumes from its checkpoint without loss
 # or repeats; keep ``close`` off until no more input is to come.
-ASCENDING_DELAY = "1 millisecond"
+ASCENDING_DELAY_MS = 1
+ASCENDING_DELAY = f"{ASCENDING_DELAY_MS} millisecond"
 #: What the item leaderboards read of an event.
 VIEWED = StructType([f for f in USER_BEHAVIOR if f.name in ("item_id", "behavior", "ts")])
 
@@ -58,35 +59,57 @@ VIEWED = StructType([f for f in USER_BEHAVIOR if f.name in ("item_id", "behavior
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _window_counts(stream: DataFrame, key: str, size_s: int, slide_s: int) -> DataFrame:
-    return stream.groupBy(F.window("ts", f"{size_s} seconds", f"{slide_s} seconds"), key).agg(
-        F.count(F.lit(1)).alias("cnt"))
-
-
-def _ranked(batch: DataFrame, key: str, n: int) -> DataFrame:
-    # In append mode a window's rows all leave in the micro-batch in which the
-    # watermark passes its end, so ranking inside one micro-batch is exact.
-    counts = batch.select(F.col("window.end").alias("window_end"), key, "cnt")
-    return top_n_per_window(counts, key, n)
+# -- sliding-window leaderboards --------------------------------------------------
 
+def _leaderboard_writer(spark: SparkSession, root: str, outs: dict[str, str], key: str, counted: Column, size_s: int, slide_s: int, n: int,
+                        delay_ms: int, report: Callable[[DataFrame], DataFrame], late: list[int]) -> Callable[[DataFrame, int], None]:
+    """Writes, per micro-batch, the leaderboards of the windows that end ``delay_ms`` before the greatest time seen.
+
+    Between micro-batches the job keeps the counts of the panes (``slide_s`` seconds long) that open windows hold, in
+    two folders that it fills in turn, and its clock: ``closed``, the end of the last window that has left, as a pane
+    number, and ``late_rows``, how many rows missed a window.  A micro-batch that is replayed finds what it found before."""
+    step, fan = slide_s * 1_000_000, size_s // slide_s
+    if size_s % slide_s:
+        raise ValueError("slide must divide size")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        closed = spark.read.parquet(f"{outs['clock']}/batch={batch_id - 1}").first().closed if batch_id else None
+        pane = F.floor(F.unix_micros("ts") / F.lit(step)).cast("bigint")
+        # Rows that aren't counted move the clock, so they make up one more group, without a pane.
+        own = F.coalesce(counted & F.col("ts").isNotNull(), F.lit(False))
+        panes = batch.groupBy(F.when(own, F.col(key)).alias(key), F.when(own, pane).alias("_pane")).agg(
+            F.count(F.lit(1)).alias("cnt"), F.max(F.unix_micros("ts")).alias("latest"))
+        if batch_id:
+            kept = spark.read.parquet(f"{root}/panes-{(batch_id - 1) % 2}").select(key, "_pane", "cnt")
+            panes = panes.unionByName(kept if closed is None else kept.where(F.col("_pane") + fan > closed), allowMissingColumns=True)
+        panes.write.mode("overwrite").parquet(here := f"{root}/panes-{batch_id % 2}")
+        held = spark.read.parquet(here)
+        missed = F.when(F.col("latest").isNotNull() & (F.col("_pane") < F.lit(closed)), F.col("cnt"))
+        latest, missing = held.agg(F.max("latest"), F.coalesce(F.sum(missed), F.lit(0))).first()
+        ends = [end for end in (closed, None if latest is None else (latest - delay_ms * 1000) // step) if end is not None]
+        now = max(ends, default=None)
+        late.append(missing)
+
+        due = F.lit(False) if now is None else F.col("_end") <= now
+        if closed is not None:
+            due &= F.col("_end") > closed
+        top_n_of_panes(held.where(F.col("_pane").isNotNull()), key, fan, slide_s, n, due).write.mode("overwrite").parquet(main := f"{outs['main']}/batch={batch_id}")
+        report(spark.read.parquet(main)).write.mode("overwrite").parquet(f"{outs['report']}/batch={batch_id}")
+        spark.createDataFrame([(now, missing)], "closed long, late_rows long").coalesce(1).write.mode("overwrite").parquet(f"{outs['clock']}/batch={batch_id}")
+
+    return write
 
-# -- sliding-window leaderboards --------------------------------------------------
 
 def _hot_items_run(spark: SparkSession, kind: str, source: Callable[[str], DataFrame], size_s: int, slide_s: int,
                    n: int, close: bool, folder: str | None, every: str | None) -> StreamRun:
     """Leaderboards of the views in ``source``, which gives ``item_id, behavior, ts`` for the job's own folder."""
-    root, outs, beat = new_run(spark, kind, ["main", "report"], folder)
-
-    def transform(batch: DataFrame) -> dict[str, DataFrame]:
-        ranked = _ranked(batch, "item_id", n)
-        return {"main": ranked, "report": leaderboard_report(ranked, "item_id", ITEM_LABELS)}
-
-    def build() -> DataFrame:
-        events = with_heartbeat(spark, source(root), VIEWED, beat)
-        views = events.withWatermark("ts", ASCENDING_DELAY).where(after_watermark("ts", F.col("behavior") == "pv"))
-        return _window_counts(views, "item_id", size_s, slide_s)
-
-    return run_job(spark, build, outs, f"{root}/checkpoint", transform, (VIEWED, beat), close, every)
+    root, outs, beat = new_run(spark, kind, ["main", "report", "clock"], folder)
+    late: list[int] = []
+    write = _leaderboard_writer(spark, root, outs, "item_id", F.col("behavior") == "pv", size_s, slide_s, n, ASCENDING_DELAY_MS,
+                                lambda ranked: leaderboard_report(ranked, "item_id", ITEM_LABELS), late)
+    run = run_job(spark, lambda: with_heartbeat(spark, source(root), VIEWED, beat), outs, f"{root}/checkpoint", None, (VIEWED, beat), close, every, write)
+    run.dropped_late_rows = sum(late)
+    return run
 
 
 def hot_items_stream_run(spark: SparkSession, base: str, size_s: int = 3600, slide_s: int = 300,
@@ -94,8 +117,9 @@ def hot_items_stream_run(spark: SparkSession, base: str, size_s: int = 3600, sli
                          close: bool = True, folder: str | None = None, every: str | None = None) -> StreamRun:
     """Top ``n`` viewed items per sliding window, each window appended once when complete.
 
-    Outputs ``main`` (``window_end, rnk, item_id, cnt``) and ``report`` (text
-    leaderboards).  ``dropped_late_rows`` counts the views left out as late.
+    Outputs ``main`` (``window_end, rnk, item_id, cnt``), ``report`` (text
+    leaderboards) and ``clock`` (per micro-batch, how many views missed a window).
+    ``dropped_late_rows`` sums these up for a run that drains its input.
     """
     def events(root: str) -> DataFrame:
         return table_stream(spark, base, "user_behavior", USER_BEHAVIOR, max_files_per_trigger).select(*VIEWED.names)
@@ -125,24 +149,21 @@ def hot_urls_stream_run(spark: SparkSession, base: str, size_s: int = 60, slide_
                         close: bool = True, folder: str | None = None, every: str | None = None) -> StreamRun:
     """Top ``n`` GET URLs per sliding window of parsed access lines, ``delay_s`` of disorder allowed.
 
-    Outputs ``main`` (``window_end, rnk, url, cnt``) and ``report``.
+    Outputs ``main`` (``window_end, rnk, url, cnt``), ``report`` and ``clock``.
     """
-    root, outs, beat = new_run(spark, "hot-urls-stream", ["main", "report"], folder)
-
-    def transform(batch: DataFrame) -> dict[str, DataFrame]:
-        ranked = _ranked(batch, "url", n)
-        report = leaderboard_report(ranked, "url", URL_LABELS, label_offset_ms=URL_REPORT_LABEL_OFFSET_MS)
-        return {"main": ranked, "report": report}
+    root, outs, beat = new_run(spark, "hot-urls-stream", ["main", "report", "clock"], folder)
+    late: list[int] = []
+    write = _leaderboard_writer(spark, root, outs, "url", F.col("method") == "GET", size_s, slide_s, n, delay_s * 1000,
+                                lambda ranked: leaderboard_report(ranked, "url", URL_LABELS, label_offset_ms=URL_REPORT_LABEL_OFFSET_MS), late)
 
     def build() -> DataFrame:
         lines = table_stream(spark, base, "access_log", RAW_LINES, max_files_per_trigger)
         parsed = parse_access_lines(lines, tz=tz)
-        requests = parsed.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS)
-        marked = with_heartbeat(spark, requests, REQUESTS, beat).withWatermark("ts", f"{delay_s} seconds")
-        gets = marked.where(after_watermark("ts", F.col("method") == "GET"))
-        return _window_counts(gets, "url", size_s, slide_s)
+        return with_heartbeat(spark, parsed.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS), REQUESTS, beat)
 
-    return run_job(spark, build, outs, f"{root}/checkpoint", transform, (REQUESTS, beat), close, every)
+    run = run_job(spark, build, outs, f"{root}/checkpoint", None, (REQUESTS, beat), close, every, write)
+    run.dropped_late_rows = sum(late)
+    return run
 
 
 # -- order outcomes -----------------------------------------------------------------

@@ -155,9 +155,10 @@ def batch_writer(folders: dict[str, str],
 
 
 def run_job(spark: SparkSession, build: Callable[[], DataFrame], outputs: dict[str, str], checkpoint: str,
-            transform: Callable[[DataFrame], dict[str, DataFrame]], heartbeat: tuple[StructType, str] | None = None,
-            close: bool = False, every: str | None = None) -> StreamRun:
-    """Write the stream that ``build`` gives to ``outputs``, each micro-batch through ``transform``.
+            transform: Callable[[DataFrame], dict[str, DataFrame]] | None, heartbeat: tuple[StructType, str] | None = None,
+            close: bool = False, every: str | None = None,
+            write: Callable[[DataFrame, int], None] | None = None) -> StreamRun:
+    """Write the stream that ``build`` gives to ``outputs``, each micro-batch through ``transform`` or by ``write``.
 
     By default the job drains its input and ends; with ``close`` it then adds the ``heartbeat`` row (schema and
     folder) and drains again, so that every open window and deadline fires.  With ``every``, such as '1 minute', it
@@ -165,7 +166,7 @@ def run_job(spark: SparkSession, build: Callable[[], DataFrame], outputs: dict[s
     def start() -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (build().writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                .foreachBatch(batch_writer(outputs, transform)).trigger(**trigger).start())
+                .foreachBatch(write or batch_writer(outputs, transform)).trigger(**trigger).start())
 
     if every:
         return StreamRun(outputs, checkpoint, query=start())
