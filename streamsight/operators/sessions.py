@@ -30,11 +30,12 @@ def sessions(events: DataFrame, key: str, item: str, counts: dict[str, Column],
     opened = spans.withColumn("_open", F.when(gap.isNull() | (gap > F.lit(gap_s * MICROS)), F.col("_first")))
     starts = opened.select(key, "_slot", F.last("_open", ignorenulls=True).over(along).alias("start"))
 
-    # One shuffle by key and slot serves removing copies, counting and the join.
+    # Copies end up side by side in one sort by key and slot, which the join then uses as it is.
     flags = [F.coalesce(met, F.lit(False)).cast("int").alias(name) for name, met in counts.items()]
-    distinct = slotted.select(key, "_slot", tie, ts, item, *flags).repartition(key, "_slot").distinct()
-    per_item = distinct.groupBy(key, "_slot", item).agg(
-        F.max(ts).alias("end"), F.count(F.lit(1)).alias("events"), *[F.sum(c).alias(c) for c in counts])
+    event = F.struct(tie, ts, *counts)
+    before = F.lag(event).over(Window.partitionBy(key, "_slot", item).orderBy(tie, ts, *counts))
+    flagged = slotted.select(key, "_slot", item, tie, ts, *flags).repartition(key, "_slot").withColumn("_copy", before.eqNullSafe(event))
+    distinct = flagged.where(~F.col("_copy")).select(key, "_slot", item, F.col(ts).alias("end"), F.lit(1).alias("events"), *counts)
     totals = [F.max("end").alias("end"), *[F.sum(c).cast("bigint").alias(c) for c in ("events", *counts)]]
-    placed = per_item.join(starts, [key, "_slot"]).groupBy(key, "start", item).agg(*totals)
+    placed = distinct.join(starts, [key, "_slot"]).groupBy(key, "start", item).agg(*totals)
     return placed.groupBy(key, "start").agg(*totals, F.count(item).alias("items"))
