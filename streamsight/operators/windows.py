@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from streamsight.functions.timefmt import MICROS, epoch_micros
 
 
+#: How many times as many partitions as usual hold the windows that are ranked.
+SORTED_SPLIT = 4
+
+
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -36,10 +40,15 @@ def pane_counts(df: DataFrame, keys: str | Sequence[str], ts: str, slide_s: int,
     return df.groupBy(*ks, pane.alias("_pane")).agg(measure.alias("cnt"))
 
 
-def window_runs(panes: DataFrame, keys: str | Sequence[str], fan: int) -> DataFrame:
+def window_runs(panes: DataFrame, keys: str | Sequence[str], fan: int, split: int | None = None) -> DataFrame:
     """Counts of windows of ``fan`` panes: ``*keys, _from, _to, cnt``, for windows that end with the start of pane
-    ``_from`` up to, but not including, ``_to``.  ``panes`` has ``*keys, _pane, cnt``; a pane may have several rows."""
+    ``_from`` up to, but not including, ``_to``.  ``panes`` has ``*keys, _pane, cnt``; a pane may have several rows.
+
+    A run gives up to ``fan`` rows once it is spread over single windows.  If these are sorted, ``split`` keeps a task's
+    share small: it has ``split`` times as many partitions as the session's shuffles."""
     ks = _keys(keys)
+    if split:
+        panes = panes.repartition(split * int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ks)
     enters = F.struct((F.col("_pane") + 1).alias("_from"), F.col("cnt").alias("_change"))
     leaves = F.struct((F.col("_pane") + 1 + fan).alias("_from"), (-F.col("cnt")).alias("_change"))
     along = Window.partitionBy(*ks).orderBy("_from")
@@ -58,15 +67,16 @@ def _pane_time(pane: Column, slide_s: int) -> Column:
 
 
 def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts", size_s: int = 3600,
-                   slide_s: int = 300) -> DataFrame:
+                   slide_s: int = 300, split: int | None = None) -> DataFrame:
     """Rows per key in every sliding window: ``window_start, window_end, *keys, cnt``.
 
     Windows with no rows for a key give no row; repeated rows count each time.
+    ``split`` is that of ``window_runs``.
     """
     ks = _keys(keys)
     if size_s % slide_s == 0:
         fan = size_s // slide_s
-        counts = _each_window(window_runs(pane_counts(df, ks, ts, slide_s), ks, fan), ks)
+        counts = _each_window(window_runs(pane_counts(df, ks, ts, slide_s), ks, fan, split), ks)
         return counts.select(_pane_time(F.col("_end") - fan, slide_s).alias("window_start"),
                              _pane_time(F.col("_end"), slide_s).alias("window_end"), *ks, "cnt")
     windowed = df.groupBy(F.window(ts, f"{size_s} seconds", f"{slide_s} seconds").alias("w"), *ks).count()
@@ -74,15 +84,16 @@ def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts", siz
                            *ks, F.col("count").alias("cnt"))
 
 
-def top_n_of_panes(panes: DataFrame, key: str, fan: int, slide_s: int, n: int, due: Column | None = None) -> DataFrame:
+def top_n_of_panes(panes: DataFrame, key: str, fan: int, slide_s: int, n: int, due: Column | None = None,
+                    split: int | None = None) -> DataFrame:
     """Top ``n`` keys of every window of ``fan`` panes, as ``top_n_per_window`` ranks them, from ``_pane`` counts.
-    ``due``, a condition on ``_end``, the pane that begins as a window ends, picks windows.
+    ``due``, a condition on ``_end``, the pane that begins as a window ends, picks windows; ``split`` is that of ``window_runs``.
 
     Before ranking, counts that can't be among the first ``n`` of their window are left out.  Keys are dealt into
     groups; the highest counts of the groups belong to different keys, so the ``n``-th of them is reached by ``n``
     keys at least.  That gives one number per window, which every task gets.
     """
-    runs = window_runs(panes, key, fan)
+    runs = window_runs(panes, key, fan, split)
     best = runs.groupBy("_from", F.pmod(F.xxhash64(key), F.lit(8 * n)).alias("_group")).agg(F.max("cnt").alias("cnt"))
     least = best.groupBy(F.col("_from").alias("_end")).agg(F.get(F.sort_array(F.collect_list("cnt"), asc=False), F.lit(n - 1)).alias("_least"))
     windows = _each_window(runs, [key])

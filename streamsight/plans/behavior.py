@@ -15,6 +15,7 @@ from streamsight.functions.timefmt import floor_time, utc_day
 from streamsight.operators.dedup import dedup_events
 from streamsight.operators.reports import ITEM_LABELS, leaderboard_report
 from streamsight.operators.windows import (
+    SORTED_SPLIT,
     pane_counts,
     sliding_counts,
     top_n,
@@ -53,7 +54,7 @@ def hot_items_of(behaviors: DataFrame, size_s: int = 3600, slide_s: int = 300, n
 def hot_items_per_category_of(behaviors: DataFrame, size_s: int = 3600, slide_s: int = 300,
                               n: int = 3) -> DataFrame:
     kept = views(behaviors).where(F.col("category_id").isNotNull())
-    counts = sliding_counts(kept, ["category_id", "item_id"], "ts", size_s, slide_s)
+    counts = sliding_counts(kept, ["category_id", "item_id"], "ts", size_s, slide_s, split=SORTED_SPLIT)
     ranked = top_n(counts, ["window_end", "category_id"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end", "category_id", "rnk", "item_id", "cnt")
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from streamsight.plans import journeys
+from streamsight.plans import behavior, journeys
 
 START = dt.datetime(2026, 3, 2, 10)
 
@@ -25,3 +26,13 @@ def test_sessions_hold_no_table_of_events(spark):
     assert not [line for line in _plan(found).splitlines() if "HashAggregate" in line and "event_id" in line]
     at = [START + dt.timedelta(minutes=m) for m in (0, 30, 61, 3)]
     assert sorted(map(tuple, found.collect())) == [(1, at[0], at[1], 3, 2, 1, 1), (1, at[2], at[2], 1, 1, 0, 1), (2, at[3], at[3], 1, 0, 0, 1)]
+
+
+def _ranked_parts(spark, ranked) -> list[int]:
+    return [int(n) // int(spark.conf.get("spark.sql.shuffle.partitions")) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", _plan(ranked))]
+
+
+def test_windows_ranked_by_category_lie_in_more_partitions(spark):
+    ranked = behavior.hot_items_per_category_of(_events(spark, [(1, 1, 5, "pv", 0), (2, 1, 6, "pv", 1), (3, 2, 6, "pv", 2)]))
+    assert _ranked_parts(spark, ranked) == [4]
+    assert ranked.count() == 24
