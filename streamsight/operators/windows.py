@@ -106,7 +106,7 @@ def top_n_sliding(df: DataFrame, key: str, ts: str, size_s: int, slide_s: int, n
     """Top ``n`` keys by rows of every sliding window: ``window_end, rnk, key, cnt``, ranked as in ``top_n_per_window``."""
     if size_s % slide_s:
         return top_n_per_window(sliding_counts(df, key, ts, size_s, slide_s), key, n)
-    return top_n_of_panes(pane_counts(df, key, ts, slide_s), key, size_s // slide_s, slide_s, n)
+    return top_n_of_panes(pane_counts(df, key, ts, slide_s), key, size_s // slide_s, slide_s, n, split=SORTED_SPLIT)
 
 
 def tumbling_counts(df: DataFrame, keys: str | Sequence[str], ts: str, size_s: int,

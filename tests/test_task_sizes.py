@@ -36,3 +36,9 @@ def test_windows_ranked_by_category_lie_in_more_partitions(spark):
     ranked = behavior.hot_items_per_category_of(_events(spark, [(1, 1, 5, "pv", 0), (2, 1, 6, "pv", 1), (3, 2, 6, "pv", 2)]))
     assert _ranked_parts(spark, ranked) == [4]
     assert ranked.count() == 24
+
+
+def test_ranked_windows_lie_in_more_partitions(spark):
+    ranked = behavior.hot_items_of(_events(spark, [(1, 1, 5, "pv", 0), (2, 1, 6, "pv", 1), (3, 2, 6, "pv", 2)]))
+    assert set(_ranked_parts(spark, ranked)) == {4}
+    assert [tuple(r)[1:] for r in ranked.orderBy("window_end", "rnk").limit(2).collect()] == [(1, 6, 2), (2, 5, 1)]
