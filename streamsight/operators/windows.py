@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from streamsight.functions.timefmt import MICROS, epoch_micros
 
 
-#: How many times as many partitions as usual hold the windows that are ranked.
-SORTED_SPLIT = 4
+#: How many times as many partitions as usual hold the panes of which windows are made.
+PANE_SPLIT = 4
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -40,15 +40,19 @@ def pane_counts(df: DataFrame, keys: str | Sequence[str], ts: str, slide_s: int,
     return df.groupBy(*ks, pane.alias("_pane")).agg(measure.alias("cnt"))
 
 
+def in_smaller_shares(panes: DataFrame, keys: str | Sequence[str], split: int = PANE_SPLIT) -> DataFrame:
+    """``panes`` by key, in ``split`` times as many partitions as the session's shuffles have."""
+    return panes.repartition(split * int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_keys(keys))
+
+
 def window_runs(panes: DataFrame, keys: str | Sequence[str], fan: int, split: int | None = None) -> DataFrame:
     """Counts of windows of ``fan`` panes: ``*keys, _from, _to, cnt``, for windows that end with the start of pane
     ``_from`` up to, but not including, ``_to``.  ``panes`` has ``*keys, _pane, cnt``; a pane may have several rows.
 
-    A run gives up to ``fan`` rows once it is spread over single windows.  If these are sorted, ``split`` keeps a task's
-    share small: it has ``split`` times as many partitions as the session's shuffles."""
+    A run gives up to ``fan`` rows once it is spread over single windows.  ``split`` keeps a task's share small."""
     ks = _keys(keys)
     if split:
-        panes = panes.repartition(split * int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ks)
+        panes = in_smaller_shares(panes, ks, split)
     enters = F.struct((F.col("_pane") + 1).alias("_from"), F.col("cnt").alias("_change"))
     leaves = F.struct((F.col("_pane") + 1 + fan).alias("_from"), (-F.col("cnt")).alias("_change"))
     along = Window.partitionBy(*ks).orderBy("_from")
@@ -67,16 +71,15 @@ def _pane_time(pane: Column, slide_s: int) -> Column:
 
 
 def sliding_counts(df: DataFrame, keys: str | Sequence[str], ts: str = "ts", size_s: int = 3600,
-                   slide_s: int = 300, split: int | None = None) -> DataFrame:
+                   slide_s: int = 300) -> DataFrame:
     """Rows per key in every sliding window: ``window_start, window_end, *keys, cnt``.
 
     Windows with no rows for a key give no row; repeated rows count each time.
-    ``split`` is that of ``window_runs``.
     """
     ks = _keys(keys)
     if size_s % slide_s == 0:
         fan = size_s // slide_s
-        counts = _each_window(window_runs(pane_counts(df, ks, ts, slide_s), ks, fan, split), ks)
+        counts = _each_window(window_runs(pane_counts(df, ks, ts, slide_s), ks, fan, PANE_SPLIT), ks)
         return counts.select(_pane_time(F.col("_end") - fan, slide_s).alias("window_start"),
                              _pane_time(F.col("_end"), slide_s).alias("window_end"), *ks, "cnt")
     windowed = df.groupBy(F.window(ts, f"{size_s} seconds", f"{slide_s} seconds").alias("w"), *ks).count()
@@ -106,7 +109,7 @@ def top_n_sliding(df: DataFrame, key: str, ts: str, size_s: int, slide_s: int, n
     """Top ``n`` keys by rows of every sliding window: ``window_end, rnk, key, cnt``, ranked as in ``top_n_per_window``."""
     if size_s % slide_s:
         return top_n_per_window(sliding_counts(df, key, ts, size_s, slide_s), key, n)
-    return top_n_of_panes(pane_counts(df, key, ts, slide_s), key, size_s // slide_s, slide_s, n, split=SORTED_SPLIT)
+    return top_n_of_panes(pane_counts(df, key, ts, slide_s), key, size_s // slide_s, slide_s, n, split=PANE_SPLIT)
 
 
 def tumbling_counts(df: DataFrame, keys: str | Sequence[str], ts: str, size_s: int,

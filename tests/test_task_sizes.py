@@ -28,17 +28,23 @@ def test_sessions_hold_no_table_of_events(spark):
     assert sorted(map(tuple, found.collect())) == [(1, at[0], at[1], 3, 2, 1, 1), (1, at[2], at[2], 1, 1, 0, 1), (2, at[3], at[3], 1, 0, 0, 1)]
 
 
-def _ranked_parts(spark, ranked) -> list[int]:
+def _times_as_many(spark, ranked) -> list[int]:
     return [int(n) // int(spark.conf.get("spark.sql.shuffle.partitions")) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", _plan(ranked))]
 
 
 def test_windows_ranked_by_category_lie_in_more_partitions(spark):
     ranked = behavior.hot_items_per_category_of(_events(spark, [(1, 1, 5, "pv", 0), (2, 1, 6, "pv", 1), (3, 2, 6, "pv", 2)]))
-    assert _ranked_parts(spark, ranked) == [4]
+    assert _times_as_many(spark, ranked) == [4]
     assert ranked.count() == 24
 
 
 def test_ranked_windows_lie_in_more_partitions(spark):
     ranked = behavior.hot_items_of(_events(spark, [(1, 1, 5, "pv", 0), (2, 1, 6, "pv", 1), (3, 2, 6, "pv", 2)]))
-    assert set(_ranked_parts(spark, ranked)) == {4}
+    assert set(_times_as_many(spark, ranked)) == {4}
     assert [tuple(r)[1:] for r in ranked.orderBy("window_end", "rnk").limit(2).collect()] == [(1, 6, 2), (2, 5, 1)]
+
+
+def test_counted_windows_lie_in_more_partitions(spark):
+    events = _events(spark, [(1, 1, 5, "pv", 0), (2, 1, 5, "pv", 1)])
+    assert _times_as_many(spark, behavior.item_window_counts_of(events)) == [4]
+    assert [r.cnt for r in behavior.item_window_counts_of(events).collect()] == 12 * [2]
