@@ -15,6 +15,7 @@ from streamsight.functions.timefmt import floor_time, utc_day
 from streamsight.operators.dedup import dedup_events
 from streamsight.operators.reports import ITEM_LABELS, leaderboard_report
 from streamsight.operators.windows import (
+    in_smaller_shares,
     pane_counts,
     sliding_counts,
     top_n,
@@ -75,7 +76,7 @@ def trending_items_of(behaviors: DataFrame, size_s: int = 3600, slide_s: int = 3
     fan = size_s // slide_s
     along = Window.partitionBy("item_id").orderBy("_pane")
     left = F.coalesce(F.sum("cnt").over(along.rangeBetween(-fan, -fan)), F.lit(0))
-    counted = pane_counts(views(behaviors), "item_id", "ts", slide_s).select(
+    counted = in_smaller_shares(pane_counts(views(behaviors), "item_id", "ts", slide_s), "item_id").select(
         "item_id", "_pane", F.sum("cnt").over(along.rangeBetween(1 - fan, 0)).alias("cnt"), (F.col("cnt") - left).alias("increase"))
     grown = counted.where(F.col("increase") > 0).select(
         F.timestamp_micros((F.col("_pane") + 1) * F.lit(slide_s * MICROS)).alias("window_end"),

@@ -48,3 +48,9 @@ def test_counted_windows_lie_in_more_partitions(spark):
     events = _events(spark, [(1, 1, 5, "pv", 0), (2, 1, 5, "pv", 1)])
     assert _times_as_many(spark, behavior.item_window_counts_of(events)) == [4]
     assert [r.cnt for r in behavior.item_window_counts_of(events).collect()] == 12 * [2]
+
+
+def test_trending_items_lie_in_more_partitions(spark):
+    trending = behavior.trending_items_of(_events(spark, [(1, 1, 5, "pv", 0), (2, 1, 5, "pv", 1)]))
+    assert _times_as_many(spark, trending) == [4]
+    assert [tuple(r)[1:] for r in trending.collect()] == [(1, 5, 2, 0, 2)]
