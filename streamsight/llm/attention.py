@@ -1,141 +1,244 @@
-"""A small causal self-attention model over classes of subwords, trained and applied in numpy.
+"""A small causal self-attention model over subword ids, trained and applied in numpy.
 
-One attention head reads up to ``2 * HALF`` subwords.  Texts are cut into
-windows that overlap by half: the first half is context, each subword of the
-second half is scored once.  The model gives the class of the next subword;
-within a class, subwords have fixed shares.
+One attention head reads up to ``2 * HALF`` subwords: texts are cut into blocks of
+``HALF``, and a subword attends to those before it in its own block and to the block
+before.  What it gathers predicts the id of the next subword.
+
+Ids are ranks, the most frequent first.  So that not every id has to be weighed
+each time, the model first predicts one of ``CLASSES`` classes and then the id in
+it, both from what was gathered.  Frequent ids are classes of their own; the others
+share classes that grow with the rank.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-
-HALF, WIDTH, CLASSES = 8, 16, 36
-#: Class numbers beyond those of subwords: the end of a text, its start, and what is outside of it.
-END, BEGIN, OUTSIDE = CLASSES, CLASSES + 1, CLASSES + 2
+from numpy.lib.stride_tricks import as_strided
+
+HALF, WIDTH, ALONE, CLASSES = 8, 16, 12, 36
+#: What stands before a text and follows it; subword ids come after it.
+EDGE = 0
+#: First ids of the classes; each shared class is about 1.4 times as large as the one before, the last takes all others.
+FIRSTS = np.append(np.arange(ALONE), np.round(ALONE * 2 ** (np.arange(CLASSES - ALONE) / 2)).astype(np.int64))
+#: Probabilities that are held at once for the ids of a class.
+_HELD = 1 << 20
 _DISTANCE = HALF + np.arange(HALF)[:, None] - np.arange(2 * HALF)[None]
+_SCALE = np.float32(1 / np.sqrt(WIDTH))
 
 
 class Windows(NamedTuple):
-    """``seen`` classes, whether they are ``there``, the ``next`` classes of the second half, and where those are
-    in the sequence, or -1."""
+    """Blocks in text order: ids ``seen``, with one block more in front, whether a block is the ``first`` of its text,
+    the ``next`` ids, and where those are in the sequence, or -1."""
 
     seen: np.ndarray
-    there: np.ndarray
+    first: np.ndarray
     next: np.ndarray
     place: np.ndarray
 
+    def part(self, a: int, e: int) -> Windows:
+        return Windows(self.seen[a:e + 1], self.first[a:e], self.next[a:e], self.place[a:e])
 
-def windows(classes: np.ndarray, count: np.ndarray) -> Windows:
-    """Windows over texts given end to end, ``count`` subwords each; each text is followed by its end, whose
+
+def windows(ids: np.ndarray, count: np.ndarray) -> Windows:
+    """Blocks of texts given end to end, ``count`` subwords each; each text is followed by its end, whose
     place is that of the last subword plus the number of texts before, plus 1."""
-    size = count + 1
-    first = np.cumsum(size) - size
-    following = np.full(int(size.sum()), END)
-    inner = np.ones(len(following), bool)
-    inner[first + count] = False
-    following[inner] = classes
-    seen = np.append(BEGIN, following[:-1])
-    seen[first] = BEGIN
-    number = -(-size // HALF)
-    text = np.repeat(np.arange(len(count)), number)
-    step = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
-    start = (first[text] + step * HALF)[:, None]
-    read = start + np.arange(-HALF, HALF)
-    there = (read >= first[text][:, None]) & (read < (first + size)[text][:, None])
-    place = np.where(there, read, -1)[:, HALF:]
-    return Windows(np.where(there, seen[read * there], OUTSIDE), there, following[np.maximum(place, 0)], place)
-
-
-def new_weights(seed: int = 3) -> dict[str, np.ndarray]:
-    chance = np.random.default_rng(seed)
-    shapes = {"embed": (CLASSES + 3, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-              "near": (2 * HALF,), "out": (WIDTH, CLASSES + 1), "usual": (CLASSES + 1,)}
-    return {k: (chance.normal(0, 0.0 if len(s) == 1 else 0.3, s)).astype(np.float32) for k, s in shapes.items()}
+    number = count // HALF + 1
+    start = (np.cumsum(number) - number) * HALF
+    text = np.repeat(np.arange(len(count)), count)
+    at = np.arange(len(ids)) + (start - (np.cumsum(count) - count))[text]
+    size = int(number.sum()) * HALF
+    following, place, seen = np.full(size, EDGE, np.int64), np.full(size, -1), np.full(size + HALF, EDGE, np.int64)
+    following[at], place[at] = ids + 1, np.arange(len(ids)) + text
+    place[start + count] = np.cumsum(count + 1) - 1
+    seen[at + HALF + 1] = ids + 1
+    first = np.zeros(size // HALF, bool)
+    first[start // HALF] = True
+    return Windows(seen.reshape(-1, HALF), first, following.reshape(-1, HALF), place.reshape(-1, HALF))
+
+
+def new_weights(counts: np.ndarray | None = None, seed: int = 3) -> dict[str, np.ndarray]:
+    """Weights that predict every id by its share; ``counts`` has how often texts end and then how often each id occurs."""
+    share = np.ones(CLASSES + 1) if counts is None else counts + max(1, (counts == 1).sum()) / len(counts)
+    chance, size = np.random.default_rng(seed), len(share)
+    of = np.searchsorted(FIRSTS, np.arange(size), "right") - 1
+    whole = np.bincount(of, weights=share, minlength=CLASSES) + 1e-3
+    spread = {"embed": (size, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "own": (size, WIDTH)}
+    return {k: chance.normal(0, 0.1 if k in ("out", "own") else 0.3, s).astype(np.float32) for k, s in spread.items()} | {
+        "near": np.zeros(2 * HALF, np.float32), "usual": np.log(whole / whole.sum()).astype(np.float32), "own_usual": np.log(share / whole[of]).astype(np.float32)}
+
+
+class Gathered(NamedTuple):
+    """The subwords' vectors and queries, how strongly they attend to those in their reach, and what they gather."""
+
+    vectors: np.ndarray
+    query: np.ndarray
+    share: np.ndarray
+    hidden: np.ndarray
+
+
+def _in_reach(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For every block, the products of the vectors of its subwords and of those of the block before, without a copy."""
+    found = vectors.reshape(-1, WIDTH) @ weights
+    row, item = found.strides
+    return as_strided(found, (len(vectors) - 1, 2 * HALF, WIDTH), (HALF * row, row, item), writeable=False)
+
+
+def _across(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The same with rows and columns of every block swapped."""
+    found = weights.T @ vectors.reshape(-1, WIDTH).T
+    row, item = found.strides
+    return as_strided(found, (len(vectors) - 1, WIDTH, 2 * HALF), (HALF * item, row, item), writeable=False)
+
+
+def _gather(w: dict, x: Windows) -> Gathered:
+    vectors = w["embed"].take(x.seen, axis=0)
+    flat = vectors.reshape(-1, WIDTH)
+    query = (flat[HALF:] @ (w["query"] * _SCALE)).reshape(-1, HALF, WIDTH)
+    share = query @ _across(vectors, w["key"])
+    np.exp(np.minimum(share, 60, out=share), out=share)
+    share *= np.where(_DISTANCE >= 0, np.exp(w["near"])[np.abs(_DISTANCE)], 0).astype(share.dtype)
+    share[x.first, :, :HALF] = 0
+    share /= (share @ np.ones(2 * HALF, share.dtype))[:, :, None]
+    return Gathered(vectors, query, share, (share @ _in_reach(vectors, w["value"]) + vectors[1:]).reshape(-1, WIDTH))
+
+
+def _chances(logits: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities, in place of the logits, and the log of the right one's in each row."""
+    logits -= logits.max(axis=1, keepdims=True) if logits.max(initial=0) > 60 else 0
+    own = logits.ravel().take(np.arange(len(logits)) * logits.shape[1] + right)
+    total = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+    logits /= total[:, None]
+    return logits, own - np.log(total)
+
+
+def _shared(w: dict, hidden: np.ndarray, ids: np.ndarray, of: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """For the rows whose next id shares its class, some rows of one class at a time: the rows, the ids of the class,
+    what the rows gathered, the place of the right id in the class, and the logits."""
+    order = np.argsort(of.astype(np.uint8), kind="stable")
+    ends = np.cumsum(np.bincount(of, minlength=CLASSES))
+    for c in range(ALONE, CLASSES):
+        own = slice(FIRSTS[c], FIRSTS[c + 1] if c + 1 < CLASSES else len(w["own"]))
+        step = max(1, _HELD // max(1, own.stop - own.start))
+        for a in range(ends[c - 1], ends[c], step):
+            rows = order[a:min(a + step, ends[c])]
+            h = hidden.take(rows, axis=0)
+            yield rows, own, h, ids[rows] - own.start, h @ w["own"][own].T + w["own_usual"][own]
 
 
 class Reader:
-    """Weights made ready for use: how strongly one class attends to another is a table."""
+    """Weights ready for use."""
 
     def __init__(self, w: dict[str, np.ndarray]):
-        self.embed, self.out, self.usual = w["embed"], w["out"], w["usual"]
-        # A last component of 1 sums up the shares along with the values.
-        self.value = np.append(w["embed"] @ w["value"], np.ones((len(w["embed"]), 1), np.float32), axis=1)
-        self.size = len(self.embed)
-        self.fit = np.exp(w["embed"] @ w["query"] @ (w["embed"] @ w["key"]).T / np.float32(np.sqrt(WIDTH)))
-        self.fit[:, OUTSIDE] = 0
-        self.fit = self.fit.ravel()
-        self.near = np.where(_DISTANCE >= 0, np.exp(w["near"])[np.abs(_DISTANCE)], np.float32(0))
-
-    def attention(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Classes of the second half, their pairs with all classes seen, and how strongly each attends to the other:
-        not at all to what comes later or is outside of the text."""
-        asks = seen[:, HALF:]
-        pair = asks[:, :, None] * self.size + seen[:, None, :]
-        share = self.fit.take(pair)
-        share *= self.near
-        return asks, pair, share
+        self.weights = w
 
     def log10_next(self, x: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """Places and log10 probabilities of all next classes."""
-        asks, _, share = self.attention(x.seen)
-        read = share @ self.value.take(x.seen, axis=0)
-        hidden = read[:, :, :-1] / np.maximum(read[:, :, -1:], np.float32(1e-30))
-        hidden += self.embed.take(asks, axis=0)
-        logits = hidden.reshape(-1, WIDTH) @ self.out
-        logits += self.usual
-        own = logits.ravel().take(np.arange(len(logits)) * logits.shape[1] + x.next.ravel())
-        own -= np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
-        scored = x.place.ravel() >= 0
-        return x.place.ravel()[scored], own[scored] / np.float32(np.log(10))
+        """Places and log10 probabilities of all next ids."""
+        w, scored = self.weights, np.flatnonzero(x.place.ravel() >= 0)
+        hidden, ids = _gather(w, x).hidden.take(scored, axis=0), x.next.ravel()[scored]
+        of = _class_of(len(w["own"]))[ids]
+        _, found = _chances(hidden @ w["out"] + w["usual"], of)
+        for rows, _, _, right, logits in _shared(w, hidden, ids, of):
+            found[rows] += _chances(logits, right)[1]
+        return x.place.ravel()[scored], found / np.float32(np.log(10))
+
+
+_classes: dict[int, np.ndarray] = {}
+
+
+def _class_of(size: int) -> np.ndarray:
+    if size not in _classes:
+        _classes[size] = np.searchsorted(FIRSTS, np.arange(size), "right") - 1
+    return _classes[size]
+
+
+def _slopes(w: dict, x: Windows) -> Iterator[tuple[str, slice | np.ndarray, np.ndarray]]:
+    """Gradients of the mean negative log likelihood of the next ids: of which weights, of which of their rows, and the
+    values.  Rows that are left out have none."""
+    got, scored = _gather(w, x), np.flatnonzero(x.place.ravel() >= 0)
+    hidden, ids = got.hidden.take(scored, axis=0), x.next.ravel()[scored]
+    of, each = _class_of(len(w["own"]))[ids], np.float32(1 / max(1, len(scored)))
+    wrong, _ = _chances(hidden @ w["out"] + w["usual"], of)
+    wrong[np.arange(len(wrong)), of] -= 1
+    wrong *= each
+    everything = slice(None)
+    yield "usual", everything, wrong.sum(axis=0)
+    yield "out", everything, hidden.T @ wrong
+    found = wrong @ w["out"].T
+    last, slope, usual = None, None, None
+    for rows, own, h, right, logits in _shared(w, hidden, ids, of):
+        wrong, _ = _chances(logits, right)
+        wrong[np.arange(len(wrong)), right] -= 1
+        wrong *= each
+        found[rows] += wrong @ w["own"][own]
+        if last is not None and own != last:
+            yield "own", last, slope
+            yield "own_usual", last, usual
+        again = own == last
+        slope, usual = wrong.T @ h + (slope if again else 0), wrong.sum(axis=0) + (usual if again else 0)
+        last = own
+    if last is not None:
+        yield "own", last, slope
+        yield "own_usual", last, usual
+
+    back = np.zeros_like(got.hidden)
+    back[scored] = found
+    back = back.reshape(-1, HALF, WIDTH)
+    to_share = back @ _across(got.vectors, w["value"])
+    to_share -= ((got.share * to_share) @ np.ones(2 * HALF, to_share.dtype))[:, :, None]
+    to_share *= got.share
+    yield "near", everything, np.bincount(np.abs(_DISTANCE).ravel(), weights=to_share.sum(axis=0).ravel(), minlength=2 * HALF).astype(to_share.dtype)
+    to_query = (to_share @ _in_reach(got.vectors, w["key"])).reshape(-1, WIDTH) * _SCALE
+    flat = got.vectors.reshape(-1, WIDTH)
+    yield "query", everything, flat[HALF:].T @ to_query
+    to_vectors = np.zeros_like(got.vectors)
+    to_vectors[1:] = back + (to_query @ w["query"].T).reshape(back.shape)
+    for k, reach in (("key", np.ascontiguousarray(to_share.transpose(0, 2, 1)) @ got.query), ("value", np.ascontiguousarray(got.share.transpose(0, 2, 1)) @ back)):
+        to = np.zeros_like(got.vectors)
+        to[:-1] = reach[:, :HALF]
+        to[1:] += reach[:, HALF:]
+        to = to.reshape(-1, WIDTH)
+        yield k, everything, flat.T @ to
+        to_vectors += (to @ w[k].T).reshape(to_vectors.shape)
+    seen = x.seen.ravel()
+    order = np.argsort(seen.astype(np.uint16) if len(w["embed"]) <= 1 << 16 else seen, kind="stable")
+    first = np.flatnonzero(np.diff(seen[order], prepend=-1))
+    yield "embed", seen[order[first]], np.add.reduceat(to_vectors.reshape(-1, WIDTH).take(order, axis=0), first, axis=0)
 
 
 def gradients(w: dict, x: Windows) -> dict[str, np.ndarray]:
-    """Of the mean negative log likelihood of the next classes.
-
-    Positions of the same class share their query, key and value, so what flows back is added up by class, or by pair
-    of classes, before it meets the weights."""
-    embed, scale = w["embed"], 1 / np.float32(np.sqrt(WIDTH))
-    query, key, value = embed @ w["query"], embed @ w["key"], embed @ w["value"]
-    reader, size = Reader(w), len(embed)
-    asks, pair, share = reader.attention(x.seen)
-    share /= np.maximum(share.sum(axis=-1, keepdims=True), np.float32(1e-30))
-    values = value.take(x.seen, axis=0)
-    hidden = (embed.take(asks, axis=0) + share @ values).reshape(-1, WIDTH)
-
-    wrong = np.exp(hidden @ w["out"] + w["usual"])
-    wrong /= (wrong @ np.ones(wrong.shape[1], np.float32))[:, None]
-    scored = x.place.ravel() >= 0
-    wrong[np.arange(len(wrong)), x.next.ravel()] -= 1
-    wrong *= (scored / np.float32(max(1, scored.sum())))[:, None]
-    back = wrong @ w["out"].T
-
-    to_share = back.reshape(share.shape[0], HALF, WIDTH) @ values.transpose(0, 2, 1)
-    to_score = share * (to_share - (share * to_share).sum(axis=-1, keepdims=True))
-    to_fit = scale * np.bincount(pair.ravel(), weights=to_score.ravel(), minlength=size * size).reshape(size, size).astype(np.float32)
-    to_values = share.transpose(0, 2, 1) @ back.reshape(values.shape[0], HALF, WIDTH)
-    one = np.eye(size, dtype=np.float32)
-    to_query, to_key, to_value = to_fit @ key, to_fit.T @ query, one.take(x.seen.ravel(), axis=0).T @ to_values.reshape(-1, WIDTH)
-    return {
-        "usual": wrong.sum(axis=0), "out": hidden.T @ wrong,
-        "near": np.bincount(np.abs(_DISTANCE).ravel(), weights=to_score.sum(axis=0).ravel(), minlength=2 * HALF).astype(np.float32),
-        "query": embed.T @ to_query, "key": embed.T @ to_key, "value": embed.T @ to_value,
-        "embed": one.take(asks.ravel(), axis=0).T @ back + to_query @ w["query"].T + to_key @ w["key"].T + to_value @ w["value"].T}
+    """Of the mean negative log likelihood of the next ids."""
+    found = {k: np.zeros_like(v) for k, v in w.items()}
+    for k, rows, slope in _slopes(w, x):
+        found[k][rows] = slope
+    return found
+
+
+class Training:
+    """Weights under training.  A step is as long for rows with steep gradients as for others; rows without one rest."""
+
+    def __init__(self, w: dict[str, np.ndarray]):
+        self.weights = {k: v.copy() for k, v in w.items()}
+        self.square = {k: np.zeros(len(v), np.float32) for k, v in w.items()}
+        self.steps = 0
+
+    def learn(self, x: Windows, rate: float) -> None:
+        self.steps += 1
+        for k, rows, slope in list(_slopes(self.weights, x)):
+            now = slope * slope if slope.ndim == 1 else np.einsum("ij,ij->i", slope, slope) / np.float32(slope.shape[1])
+            square = self.square[k][rows]
+            self.square[k][rows] = square = square + np.float32(0.05) * (now - square)
+            step = np.float32(rate) / (np.sqrt(square / np.float32(1 - 0.95 ** self.steps)) + np.float32(1e-8))
+            slope *= step if slope.ndim == 1 else step[:, None]
+            self.weights[k][rows] -= slope
 
 
 def train(w: dict, x: Windows, rate: float, batch: int = 256, epochs: int = 1) -> dict[str, np.ndarray]:
-    """Weights after Adam steps over the windows in a fixed random order."""
-    w = {k: v.copy() for k, v in w.items()}
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    chance, step = np.random.default_rng(5), 0
+    """Weights after steps over the blocks, ``batch`` neighbours at a time, in a fixed random order."""
+    training, chance = Training(w), np.random.default_rng(5)
     for _ in range(epochs):
-        order = chance.permutation(len(x.seen))
-        for first in range(0, len(order), batch):
-            step += 1
-            for k, g in gradients(w, Windows(*(part[order[first:first + batch]] for part in x))).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                w[k] -= (rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-    return w
+        for k in chance.permutation(-(-len(x.first) // batch)):
+            training.learn(x.part(k * batch, (k + 1) * batch), rate)
+    return training.weights

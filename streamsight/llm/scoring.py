@@ -1,14 +1,13 @@
 """Scoring texts with a language model learned from the corpus.
 
-A word's probability is a mixture of two parts.  One is its share of all words
-in the training documents; for frequent words, of those on the topic that the
-text so far tells.  The other spells the word in subwords, by the causal
-self-attention model of ``attention``, and so covers words never met; it weighs
-as much as words that were met once.
+The model is the causal self-attention over subword ids of ``attention``.  It
+gives each subword, and the end of the text, a probability after what stands
+before it; a word's is the product over its subwords.  A word's plain share of
+all words in the training documents smooths this with a small weight.
 
-Topics, subwords and the attention model are learned from all training texts.  A
-first model is fitted on short stretches of a bounded number of them, then every
-task continues it on its own texts, from end to end, and the weights are averaged.
+The attention model is learned from all training texts: a first model is fitted on
+stretches of a bounded number of them, then every task continues it on its own
+texts, from end to end, and the weights are averaged.
 
 Frequent words are sent to every task, as a table of bounded size; the counts
 of all others are joined.  Beside the model's score stands the plain score by
@@ -31,43 +30,23 @@ from streamsight.llm.words import SLICE_BYTES, Texts, mix, split_words, text_sli
 from streamsight.session import scratch_path
 from streamsight.sources.tables import read_table
 
-#: Words of a stretch and number of documents for the first model, and words that every task gets.
-STRETCH_WORDS, FIRST_DOCUMENTS, SENT_WORDS = 64, 4_000, 500_000
-TOPICS = 6
-#: Text that is spelled at once; the arrays for it take about 50 times as much memory.
-SPELLED_BYTES = SLICE_BYTES // 4
+#: Number of documents for the first model, fewest words that it takes of each, and words that every task gets.
+FIRST_DOCUMENTS, STRETCH_WORDS, SENT_WORDS = 4_000, 64, 500_000
+#: Weight of a word's plain share of all words.
+SMOOTHING = 0.1
+#: Text that is spelled at once, and blocks of subwords that are read at once.
+SPELLED_BYTES, READ_BLOCKS = SLICE_BYTES // 4, 2048
 #: The code that the end of a text has among words.
 END_WORD = -1
-
-
-class Classes:
-    """Class of every subword id and log10 of its share in it, from counts by id and topic.
-
-    Ids of a class are most typical of the same topic, end a word or don't, and are about as frequent: each such
-    group is cut by frequency into ``PARTS`` parts of like weight.  An id counts a little more than seen, so none
-    is impossible."""
-
-    PARTS = attention.CLASSES // (2 * TOPICS)
-
-    def __init__(self, counts: np.ndarray, closes: np.ndarray):
-        weight = counts.sum(axis=1) + 0.05
-        group = 2 * (counts / (counts.sum(axis=0) + 1)).argmax(axis=1)
-        group[:len(closes)] += closes
-        order = np.lexsort((-weight, group))
-        before = np.cumsum(weight[order]) - weight[order]
-        total = np.bincount(group, weights=weight, minlength=2 * TOPICS)
-        place = (before - (np.cumsum(total) - total)[group[order]]) / total[group[order]]
-        self.of = np.empty(len(weight), np.int64)
-        self.of[order] = group[order] * self.PARTS + np.clip((place * self.PARTS).astype(np.int64), 0, self.PARTS - 1)
-        self.share = np.log10(weight / np.bincount(self.of, weights=weight, minlength=attention.CLASSES)[self.of]).astype(np.float32)
+#: Weights with a row for every subword, and all others.
+_BY_SUBWORD, _OTHERS = ("embed", "own", "own_usual"), ("query", "key", "value", "near", "out", "usual")
 
 
 class Frequent(NamedTuple):
-    """Sorted codes of frequent words, their counts, and the log of their share of all words of each topic."""
+    """Sorted codes of frequent words and their counts."""
 
     codes: np.ndarray
     counts: np.ndarray
-    shares: np.ndarray
 
     def find(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether words are frequent, and where they are."""
@@ -76,39 +55,15 @@ class Frequent(NamedTuple):
         return (self.codes[at] == codes)[of], at[of]
 
 
-def topics(row: np.ndarray, word: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the words and their log shares in each topic, by expectation maximisation over texts that each have
-    one topic; given are the text and the code of every word."""
-    codes, at = np.unique(word, return_inverse=True)
-    rows = int(row.max()) + 1 if len(row) else 0
-    belief = np.random.default_rng(2).dirichlet(np.full(TOPICS, 0.3), rows)
-    for k in range(rounds):
-        count = np.stack([np.bincount(at, weights=belief[row, z], minlength=len(codes)) for z in range(TOPICS)]) + 0.01
-        share = np.log(count / count.sum(axis=1, keepdims=True))
-        fits = np.stack([np.bincount(row, weights=s[at], minlength=rows) for s in share], axis=1) * min(1, 0.05 * (k + 1))
-        belief = np.exp(fits - fits.max(axis=1, keepdims=True))
-        belief /= belief.sum(axis=1, keepdims=True)
-    return codes, share.T.astype(np.float32)
-
-
-def on_topic(row: np.ndarray, code: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether words are frequent, and for those that are, their places in the table and their shares of all words,
-    with topics weighed by the frequent words before them in the text; ``row`` is ascending."""
-    known, at = frequent.find(code)
-    row, at = row[known], at[known]
-    own = frequent.shares.take(at, axis=0)
-    if not len(row):
-        return known, at, np.zeros(0)
-    before = np.cumsum(own, axis=0, dtype=float) - own
-    first = np.flatnonzero(np.diff(row, prepend=-1))
-    odds = before - np.repeat(before[first], np.diff(np.append(first, len(row))), axis=0)
-    odds = np.exp((odds - odds.max(axis=1, keepdims=True)).astype(np.float32)) + np.float32(1e-4)
-    one = np.ones(TOPICS, np.float32)
-    return known, at, (odds * np.exp(own)) @ one / (odds @ one)
-
-
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of every text some consecutive words, at a place that its first and last words choose."""
+class Spelling(NamedTuple):
+    """The rank of every subword id by frequency, and the weights of the attention model, which reads ranks."""
+
+    rank: np.ndarray
+    weights: dict[str, np.ndarray]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Of every text ``size`` consecutive words, or all, at a place that its first and last words choose."""
     for b in batches:
         for texts in text_slices(b.column(0)):
             words = split_words(texts)
@@ -116,8 +71,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             has = np.flatnonzero(count)
             first, count = (np.cumsum(count) - count)[has], count[has]
             chance = mix(words.code[first] + mix(words.code[first + count - 1]))
-            a = first + (chance % np.maximum(count - STRETCH_WORDS + 1, 1).astype(np.uint64)).astype(np.int64)
-            e = np.minimum(a + STRETCH_WORDS, first + count) - 1
+            a = first + (chance % np.maximum(count - size + 1, 1).astype(np.uint64)).astype(np.int64)
+            e = np.minimum(a + size, first + count) - 1
             data = texts.data.tobytes()
             text = [data[i:j].decode("utf-8", "replace") for i, j in zip(words.start[a].tolist(), words.end[e].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(text, pa.string())], ["text"])
@@ -131,13 +86,6 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.append(code, END_WORD)), pa.array(np.append(n, texts.rows))], ["code", "n"])
 
 
-def _all_words(text: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Text and code of every word."""
-    parts = [(x.first + w.row, w.code.view(np.int64)) for x in text_slices(pa.array(text, pa.large_string())) for w in [split_words(x)]]
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *(r for r, _ in parts)]), np.concatenate([none, *(c for _, c in parts)])
-
-
 def _spelled(texts: Texts, vocabulary: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Subword ids, how many each text has, and text and number of ids of every word between white space."""
     words, ids, length = word_encoder(vocabulary).encode_words(texts)
@@ -148,120 +96,92 @@ def _spelled(texts: Texts, vocabulary: str) -> tuple[np.ndarray, np.ndarray, np.
     return ids.astype(np.int64), count, words.row[first], np.add.reduceat(length.astype(np.int64), first) if len(first) else first
 
 
-def frequent_words(counts: DataFrame, stretches: DataFrame, training: DataFrame) -> Frequent:
-    """The ``SENT_WORDS`` most frequent words, with topics learned from the stretches and then counted in all texts."""
+def frequent_words(counts: DataFrame) -> Frequent:
+    """The ``SENT_WORDS`` most frequent words."""
     top = counts.where((F.col("code") != END_WORD) & (F.col("n") > 1)).orderBy(F.desc("n"), "code").limit(SENT_WORDS).toArrow().sort_by("code")
-    codes, n = top["code"].to_numpy(), top["n"].to_numpy()
-    if not len(codes):
-        return Frequent(np.zeros(1, np.int64), np.zeros(1, np.int64), np.full((1, TOPICS), -np.inf, np.float32))
+    return Frequent(top["code"].to_numpy(), top["n"].to_numpy()) if len(top) else Frequent(np.zeros(1, np.int64), np.zeros(1, np.int64))
 
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, shares = topics(*_all_words(sorted(x for b in batches for x in b.column(0).to_pylist())))
-        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(list(shares), pa.list_(pa.float32()))], ["code", "shares"])
 
-    begun = stretches.repartition(1).mapInArrow(begin, "code long, shares array<float>").toArrow()
-    first = Frequent(begun["code"].to_numpy(), None, np.stack(begun["shares"].to_numpy())) if len(begun) else None
+def _as_rows(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights as rows of one width: one for every subword, then the others end to end."""
+    own = np.column_stack([weights[k] for k in _BY_SUBWORD])
+    rest = np.concatenate([weights[k].ravel() for k in _OTHERS])
+    return np.concatenate([own, np.pad(rest, (0, -len(rest) % own.shape[1])).reshape(-1, own.shape[1])])
+
+
+def _from_rows(rows: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    size, width = like["embed"].shape
+    found = {"embed": rows[:size, :width], "own": rows[:size, width:-1], "own_usual": rows[:size, -1]}
+    ends = np.cumsum([like[k].size for k in _OTHERS])
+    found |= {k: part.reshape(like[k].shape) for k, part in zip(_OTHERS, np.split(rows[size:].ravel(), ends), strict=False)}
+    return {k: np.ascontiguousarray(found[k], np.float32) for k in like}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for texts in text_slices(b.column(0)):
-                words = split_words(texts)
-                row, code = words.row, words.code.view(np.int64)
-                known, at = first.find(code)
-                fits = np.stack([np.bincount(row[known], weights=s, minlength=texts.rows) for s in first.shares[at[known]].T], axis=1)
-                place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-                sent = codes[place] == code
-                cell, n = np.unique(place[sent] * TOPICS + fits.argmax(axis=1)[row[sent]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], ["cell", "n"])
-
-    each = np.zeros(len(codes) * TOPICS)
-    if first is not None:  # at most TOPICS numbers for every word sent
-        found = training.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        each[found["cell"].to_numpy()] = found["n"].to_numpy()
-    each = each.reshape(-1, TOPICS)
-    usual = (each.sum(axis=0) + 1) / (each.sum() + TOPICS)
-    topic = (each + 0.3 * usual) / (each.sum(axis=1, keepdims=True) + 0.3)
-    weight = n[:, None] * topic
-    total = counts.where(F.col("code") != END_WORD).agg(F.sum("n")).first()[0]
-    return Frequent(codes, n, np.log(weight / weight.sum(axis=0) * (n.sum() / total)).astype(np.float32))
-
-
-def fit_spelling(stretches: DataFrame, training: DataFrame, frequent: Frequent, vocabulary: str) -> tuple[Classes, dict[str, np.ndarray]]:
-    """Classes of subwords and weights of the attention model, learned from the words that aren't frequent."""
-    sent = stretches.sparkSession.sparkContext.broadcast(frequent)
-
-    def rare(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, their number in each text, whether the word they spell is to be learned, and the topic of each text."""
-        ids, count, row, length = _spelled(texts, vocabulary)
-        code = split_words(texts).code.view(np.int64)
-        known, at = sent.value.find(code)
-        fits = np.stack([np.bincount(row[known], weights=s, minlength=texts.rows) for s in sent.value.shares[at[known]].T], axis=1)
-        return ids, count, np.repeat(~known, length), fits.argmax(axis=1)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for texts in text_slices(b.column(0), SPELLED_BYTES):
-                ids, n, learn, topic = rare(texts)
-                found, n = np.unique((ids * TOPICS + np.repeat(topic, n))[learn], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["cell", "n"])
-
-    encoder = word_encoder(vocabulary)
-    counts = np.zeros(encoder.tokenizer.get_vocab_size() * TOPICS)
-    found = training.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most TOPICS rows per subword
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    classes = Classes(counts.reshape(-1, TOPICS), encoder.closes)
-
-    def learned(texts: Texts, weights: dict, rate: float, epochs: int) -> tuple[dict, int]:
-        ids, n, learn, _ = rare(texts)
-        x = attention.windows(classes.of[ids], n)
-        chosen = np.zeros(len(ids) + len(n), bool)  # with the texts' ends, which are not to be learned
-        chosen[np.arange(len(ids)) + np.repeat(np.arange(len(n)), n)] = learn
-        chosen = (x.place >= 0) & chosen[x.place]
-        x = attention.Windows(*(part[chosen.any(axis=1)] for part in x._replace(place=np.where(chosen, x.place, -1))))
-        return attention.train(weights, x, rate, epochs=epochs), len(x.seen)
-
-    start = attention.new_weights()
-    shapes = {k: v.shape for k, v in start.items()}
+
+def fit_spelling(stretches: DataFrame, training: DataFrame, ends: float, vocabulary: str) -> Spelling:
+    """The attention model, learned first from the stretches and then from all training texts; ``ends`` is the number of
+    texts for each word."""
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = sorted(x for b in batches for x in b.column(0).to_pylist())
-        weights = start
-        for texts in text_slices(pa.array(text, pa.string())):
-            weights, _ = learned(texts, weights, 0.01, 2)
-        yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in weights.values()], pa.binary())], ["weights"])
-
-    begun = stretches.repartition(1).mapInArrow(begin, "weights binary").collect()
-    weights = {k: np.frombuffer(r[0], np.float32).reshape(s) for (k, s), r in zip(shapes.items(), begun, strict=True)} if begun else start
+        text = [text[k] for k in np.random.default_rng(7).permutation(len(text))]
+        parts = [_spelled(x, vocabulary) for x in text_slices(pa.array(text, pa.large_string()), SPELLED_BYTES)]
+        if not parts:
+            return
+        ids, count, _, length = (np.concatenate(x) for x in zip(*parts, strict=True))
+        seen = np.bincount(ids, minlength=word_encoder(vocabulary).tokenizer.get_vocab_size())
+        order = np.argsort(-seen, kind="stable")
+        rank = np.argsort(order)
+        x = attention.windows(rank[ids], count)
+        x = x._replace(place=np.where(x.next == attention.EDGE, -1, x.place))  # a stretch ends anywhere
+        weights = attention.train(attention.new_weights(np.append(ends * len(length), seen[order])), x, 0.01, epochs=4)
+        yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in (rank, *weights.values())], pa.binary())], ["weights"])
+
+    begun = [r[0] for r in stretches.repartition(1).mapInArrow(begin, "weights binary").collect()]
+    size = word_encoder(vocabulary).tokenizer.get_vocab_size()
+    start = attention.new_weights(np.zeros(size + 1))
+    if not begun:
+        return Spelling(np.arange(size), start)
+    rank = np.frombuffer(begun[0], np.int64)
+    start = {k: np.frombuffer(x, np.float32).reshape(v.shape) for (k, v), x in zip(start.items(), begun[1:], strict=True)}
+    sent = stretches.sparkSession.sparkContext.broadcast(Spelling(rank, start))
+    rows = _as_rows(start)
+    names = [f"v{k}" for k in range(rows.shape[1])]
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = weights, 0
+        """The task's weights, times how often it met the subword, or any."""
+        rank, weights = sent.value
+        own, met = attention.Training(weights), np.zeros(size + 1)
         for b in batches:
             for texts in text_slices(b.column(0), SPELLED_BYTES):
-                own, n = learned(texts, own, 0.001, 1)
-                seen += n
-        if seen:
-            flat = np.concatenate([own[k].ravel() for k in shapes]).astype(float)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), seen))], ["at", "value", "seen"])
-
-    flat = np.concatenate([weights[k].ravel() for k in shapes])
-    for at, value in training.mapInArrow(go_on, "at long, value double, seen long").groupBy("at").agg(F.sum("value") / F.sum("seen")).collect():
-        flat[at] = value  # one row per weight
-    ends = np.cumsum([int(np.prod(s)) for s in shapes.values()])
-    return classes, {k: part.reshape(s) for (k, s), part in zip(shapes.items(), np.split(flat, ends[:-1]), strict=True)}
-
-
-def spell(texts: Texts, classes: Classes, reader: attention.Reader, vocabulary: str) -> np.ndarray:
-    """The log10 probability of every word between white space when spelled out after all before it."""
+                ids, count, _, _ = _spelled(texts, vocabulary)
+                x = attention.windows(rank[ids], count)
+                for k in range(0, len(x.first), READ_BLOCKS):
+                    own.learn(x.part(k, k + READ_BLOCKS), 0.003)
+                met += np.bincount(rank[ids] + 1, minlength=size + 1)
+                met[attention.EDGE] += texts.rows
+        found = _as_rows(own.weights)
+        met = np.append(met, np.full(len(found) - len(met), met.sum()))
+        at = np.flatnonzero(met)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(met[at]), *(pa.array(x) for x in (found[at] * met[at, None]).T)], ["at", "met", *names])
+
+    found = training.mapInArrow(go_on, ", ".join(["at long", "met double", *(f"{k} double" for k in names)])).groupBy("at").agg(
+        *((F.sum(k) / F.sum("met")).alias(k) for k in names)).toArrow()  # a row for every subword, and a few more
+    rows[found["at"].to_numpy()] = np.column_stack([found[k].to_numpy() for k in names])
+    return Spelling(rank, _from_rows(rows, start))
+
+
+def spell(texts: Texts, spelling: Spelling, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of every word between white space when spelled out after all before it, and of every text's end."""
     ids, count, _, length = _spelled(texts, vocabulary)
-    x = attention.windows(classes.of[ids], count)
+    x, reader = attention.windows(spelling.rank[ids], count), attention.Reader(spelling.weights)
     value = np.zeros(len(ids) + len(count))
-    for k in range(0, len(x.seen), 256):
-        place, found = reader.log10_next(attention.Windows(*(part[k:k + 256] for part in x)))
+    for k in range(0, len(x.first), READ_BLOCKS):
+        place, found = reader.log10_next(x.part(k, k + READ_BLOCKS))
         value[place] = found
-    value = value[np.arange(len(ids)) + np.repeat(np.arange(len(count)), count)] + classes.share[ids]
-    total = np.append(0, np.cumsum(value))
+    last = np.cumsum(count + 1) - 1
+    total = np.append(0, np.cumsum(np.delete(value, last)))
     ends = np.cumsum(length)
-    return total[ends] - total[ends - length]
+    return total[ends] - total[ends - length], value[last]
 
 
 def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame:
@@ -278,31 +198,31 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataF
     folder = scratch_path(spark, "scoring")
     training.mapInArrow(_counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
-    train_tokens, distinct, ends, once = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("code") == END_WORD, F.col("n"))), F.lit(0)), F.count_if(F.col("n") == 1)).first()
+    train_tokens, distinct, ends = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("code") == END_WORD, F.col("n"))), F.lit(0))).first()
     some = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000 * FIRST_DOCUMENTS / max(1, ends))
-    training.where(some).mapInArrow(_stretches, "text string").write.parquet(f"{folder}/stretches")
-    stretches = spark.read.parquet(f"{folder}/stretches")
-    frequent = frequent_words(counts, stretches, training)
-    sent = spark.sparkContext.broadcast((frequent, *fit_spelling(stretches, training, frequent, vocabulary)))
-    end, words = (ends + 1) / (train_tokens + 2), max(1, train_tokens - ends)
-    as_whole = 1 - (once + 1) / (words + 2)
+    size = STRETCH_WORDS * max(1, FIRST_DOCUMENTS // max(1, ends))  # fewer documents give more of their words
+    training.where(some).mapInArrow(lambda batches: _stretches(batches, size), "text string").write.parquet(f"{folder}/stretches")
+    words = max(1, train_tokens)
+    spelling = fit_spelling(spark.read.parquet(f"{folder}/stretches"), training, ends / max(1, train_tokens - ends), vocabulary)
+    sent = spark.sparkContext.broadcast((frequent_words(counts), spelling))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text: totals over frequent words and its end, and its other words with their probability when spelled."""
-        frequent, classes, weights = sent.value
-        reader, weight = attention.Reader(weights), np.log10(frequent.counts + 1.0)
+        frequent, spelling = sent.value
+        weight, share = np.log10(frequent.counts + 1.0), SMOOTHING * frequent.counts / words
         for b in batches:
             for texts in text_slices(b.column(1), SPELLED_BYTES):
-                found, spelled = split_words(texts), (1 - as_whole) * np.exp(np.log(10) * np.maximum(spell(texts, classes, reader, vocabulary), -300))
+                found, (spelled, end) = split_words(texts), spell(texts, spelling, vocabulary)
+                spelled, end = ((1 - SMOOTHING) * 10 ** np.maximum(x, -300) for x in (spelled, end))
                 row, code = found.row, found.code.view(np.int64)
-                known, at, whole = on_topic(row, code, frequent)
-                sums = [np.bincount(row[known], weights=x, minlength=texts.rows) for x in (weight[at], np.log10(as_whole * whole + spelled[known]))]
-                count = np.bincount(row, minlength=texts.rows)
+                known, at = frequent.find(code)
+                at = at[known]
+                sums = [np.bincount(row[known], weights=x, minlength=texts.rows) for x in (weight[at], np.log10(share[at] + spelled[known]))]
                 others = np.append(0, np.cumsum(np.bincount(row[~known], minlength=texts.rows))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    b.column(0).slice(texts.first, texts.rows), pa.array(count + 1), pa.array(np.bincount(row[known], minlength=texts.rows) + int(ends > 0)),
-                    pa.array(sums[0] + np.log10(ends + 1)), pa.array(sums[1] + count * np.log10(1 - end) + np.log10(end)),
+                    b.column(0).slice(texts.first, texts.rows), pa.array(np.bincount(row, minlength=texts.rows) + 1), pa.array(np.bincount(row[known], minlength=texts.rows) + int(ends > 0)),
+                    pa.array(sums[0] + np.log10(ends + 1)), pa.array(sums[1] + np.log10(SMOOTHING * ends / words + end)),
                     pa.ListArray.from_arrays(pa.array(others), pa.StructArray.from_arrays([pa.array(code[~known]), pa.array(spelled[~known])], ["code", "spelled"]))],
                     ["doc_id", "n_tokens", "n_known", "total", "score", "others"])
 
@@ -311,7 +231,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataF
     scored = spark.read.parquet(f"{folder}/scores")
     n, nothing = F.coalesce("n", F.lit(0)), F.lit(0).cast("long")
     rare = scored.select("doc_id", F.inline("others")).join(counts, "code", "left").select(
-        "doc_id", nothing.alias("n_tokens"), (n > 0).cast("long").alias("n_known"), F.log10(n + 1).alias("total"), F.log10(n * (as_whole / words) + F.col("spelled")).alias("score"))
+        "doc_id", nothing.alias("n_tokens"), (n > 0).cast("long").alias("n_known"), F.log10(n + 1).alias("total"), F.log10(n * (SMOOTHING / words) + F.col("spelled")).alias("score"))
     sums = scored.drop("others").unionByName(rare).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "total", "score")))
     size = F.log10(F.lit(float(train_tokens + distinct + 1)))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),

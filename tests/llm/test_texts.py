@@ -189,3 +189,12 @@ def test_scores_learn_from_whole_texts(spark):
     docs = spark.createDataFrame([(1, long), (2, new)], "doc_id long, text string")
     found = {r.doc_id: r for r in scoring.score_documents(docs, F.col("doc_id") == 2, vocabulary_path()).collect()}
     assert found[2].score / found[2].n_tokens > -20  # a stretch of 64 words teaches too few subwords: -28
+
+
+def test_scores_tell_the_order_of_words(spark):
+    words = "the house stands near water and many people walk there".split()
+    forth, back = " ".join(words * 20), " ".join(words[::-1] * 20)
+    docs = spark.createDataFrame([*((k, forth) for k in range(200)), (1000, forth), (1001, back)], "doc_id long, text string")
+    found = {r.doc_id: r for r in scoring.score_documents(docs, F.col("doc_id") >= 1000, vocabulary_path()).collect()}
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert (found[1000].score - found[1001].score) / found[1000].n_tokens > 0.5
