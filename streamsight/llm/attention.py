@@ -65,13 +65,15 @@ def new_weights(counts: np.ndarray | None = None, seed: int = 3) -> dict[str, np
     chance, size = np.random.default_rng(seed), len(share)
     of = np.searchsorted(FIRSTS, np.arange(size), "right") - 1
     whole = np.bincount(of, weights=share, minlength=CLASSES) + 1e-3
-    spread = {"embed": (size, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "own": (size, WIDTH)}
-    return {k: chance.normal(0, 0.1 if k in ("out", "own") else 0.3, s).astype(np.float32) for k, s in spread.items()} | {
-        "near": np.zeros(2 * HALF, np.float32), "usual": np.log(whole / whole.sum()).astype(np.float32), "own_usual": np.log(share / whole[of]).astype(np.float32)}
+    spread = {"embed": (size, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH + 1, CLASSES), "own": (size, WIDTH + 1)}
+    found = {k: chance.normal(0, 0.1 if k in ("out", "own") else 0.3, s).astype(np.float32) for k, s in spread.items()}
+    found["out"][WIDTH], found["own"][:, WIDTH] = np.log(whole / whole.sum()), np.log(share / whole[of])
+    return found | {"near": np.zeros(2 * HALF, np.float32)}
 
 
 class Gathered(NamedTuple):
-    """The subwords' vectors and queries, how strongly they attend to those in their reach, and what they gather."""
+    """The subwords' vectors and queries, how strongly they attend to those in their reach, and what they gather, followed
+    by a 1 that carries how usual an id is."""
 
     vectors: np.ndarray
     query: np.ndarray
@@ -102,16 +104,26 @@ def _gather(w: dict, x: Windows) -> Gathered:
     share *= np.where(_DISTANCE >= 0, np.exp(w["near"])[np.abs(_DISTANCE)], 0).astype(share.dtype)
     share[x.first, :, :HALF] = 0
     share /= (share @ np.ones(2 * HALF, share.dtype))[:, :, None]
-    return Gathered(vectors, query, share, (share @ _in_reach(vectors, w["value"]) + vectors[1:]).reshape(-1, WIDTH))
+    hidden = np.ones((len(query), HALF, WIDTH + 1), share.dtype)
+    np.add(share @ _in_reach(vectors, w["value"]), vectors[1:], out=hidden[:, :, :WIDTH])
+    return Gathered(vectors, query, share, hidden.reshape(-1, WIDTH + 1))
 
 
 def _chances(logits: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities, in place of the logits, and the log of the right one's in each row."""
-    logits -= logits.max(axis=1, keepdims=True) if logits.max(initial=0) > 60 else 0
+    """The sum of the exponentials of each row, which take the place of the logits, and the log of the right one's share."""
+    if logits.max(initial=0) > 60:
+        logits -= logits.max(axis=1, keepdims=True)
     own = logits.ravel().take(np.arange(len(logits)) * logits.shape[1] + right)
     total = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
-    logits /= total[:, None]
-    return logits, own - np.log(total)
+    return total, own - np.log(total)
+
+
+def _errors(logits: np.ndarray, right: np.ndarray, each: np.float32) -> np.ndarray:
+    """The gradient of the loss by the logits, in their place, if every row weighs ``each``."""
+    total, _ = _chances(logits, right)
+    logits *= (each / total)[:, None]
+    logits.ravel()[np.arange(len(logits)) * logits.shape[1] + right] -= each
+    return logits
 
 
 def _shared(w: dict, hidden: np.ndarray, ids: np.ndarray, of: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -125,7 +137,7 @@ def _shared(w: dict, hidden: np.ndarray, ids: np.ndarray, of: np.ndarray) -> Ite
         for a in range(ends[c - 1], ends[c], step):
             rows = order[a:min(a + step, ends[c])]
             h = hidden.take(rows, axis=0)
-            yield rows, own, h, ids[rows] - own.start, h @ w["own"][own].T + w["own_usual"][own]
+            yield rows, own, h, ids[rows] - own.start, h @ w["own"][own].T
 
 
 class Reader:
@@ -139,7 +151,7 @@ class Reader:
         w, scored = self.weights, np.flatnonzero(x.place.ravel() >= 0)
         hidden, ids = _gather(w, x).hidden.take(scored, axis=0), x.next.ravel()[scored]
         of = _class_of(len(w["own"]))[ids]
-        _, found = _chances(hidden @ w["out"] + w["usual"], of)
+        _, found = _chances(hidden @ w["out"], of)
         for rows, _, _, right, logits in _shared(w, hidden, ids, of):
             found[rows] += _chances(logits, right)[1]
         return x.place.ravel()[scored], found / np.float32(np.log(10))
@@ -160,30 +172,21 @@ def _slopes(w: dict, x: Windows) -> Iterator[tuple[str, slice | np.ndarray, np.n
     got, scored = _gather(w, x), np.flatnonzero(x.place.ravel() >= 0)
     hidden, ids = got.hidden.take(scored, axis=0), x.next.ravel()[scored]
     of, each = _class_of(len(w["own"]))[ids], np.float32(1 / max(1, len(scored)))
-    wrong, _ = _chances(hidden @ w["out"] + w["usual"], of)
-    wrong[np.arange(len(wrong)), of] -= 1
-    wrong *= each
-    everything = slice(None)
-    yield "usual", everything, wrong.sum(axis=0)
+    wrong, everything = _errors(hidden @ w["out"], of, each), slice(None)
     yield "out", everything, hidden.T @ wrong
-    found = wrong @ w["out"].T
-    last, slope, usual = None, None, None
+    found = wrong @ w["out"][:WIDTH].T
+    last, slope = None, None
     for rows, own, h, right, logits in _shared(w, hidden, ids, of):
-        wrong, _ = _chances(logits, right)
-        wrong[np.arange(len(wrong)), right] -= 1
-        wrong *= each
-        found[rows] += wrong @ w["own"][own]
+        wrong = _errors(logits, right, each)
+        found[rows] += wrong @ w["own"][own, :WIDTH]
         if last is not None and own != last:
             yield "own", last, slope
-            yield "own_usual", last, usual
-        again = own == last
-        slope, usual = wrong.T @ h + (slope if again else 0), wrong.sum(axis=0) + (usual if again else 0)
+        slope = wrong.T @ h + slope if own == last else wrong.T @ h
         last = own
     if last is not None:
         yield "own", last, slope
-        yield "own_usual", last, usual
 
-    back = np.zeros_like(got.hidden)
+    back = np.zeros((len(got.hidden), WIDTH), got.hidden.dtype)
     back[scored] = found
     back = back.reshape(-1, HALF, WIDTH)
     to_share = back @ _across(got.vectors, w["value"])

@@ -39,7 +39,7 @@ SPELLED_BYTES, READ_BLOCKS = SLICE_BYTES // 4, 2048
 #: The code that the end of a text has among words.
 END_WORD = -1
 #: Weights with a row for every subword, and all others.
-_BY_SUBWORD, _OTHERS = ("embed", "own", "own_usual"), ("query", "key", "value", "near", "out", "usual")
+_BY_SUBWORD, _OTHERS = ("embed", "own"), ("query", "key", "value", "near", "out")
 
 
 class Frequent(NamedTuple):
@@ -111,7 +111,7 @@ def _as_rows(weights: dict[str, np.ndarray]) -> np.ndarray:
 
 def _from_rows(rows: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     size, width = like["embed"].shape
-    found = {"embed": rows[:size, :width], "own": rows[:size, width:-1], "own_usual": rows[:size, -1]}
+    found = {"embed": rows[:size, :width], "own": rows[:size, width:]}
     ends = np.cumsum([like[k].size for k in _OTHERS])
     found |= {k: part.reshape(like[k].shape) for k, part in zip(_OTHERS, np.split(rows[size:].ravel(), ends), strict=False)}
     return {k: np.ascontiguousarray(found[k], np.float32) for k in like}
