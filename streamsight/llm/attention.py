@@ -29,6 +29,12 @@ _DISTANCE = HALF + np.arange(HALF)[:, None] - np.arange(2 * HALF)[None]
 _SCALE = np.float32(1 / np.sqrt(WIDTH))
 
 
+def keep_freed_memory() -> None:
+    """Have this process use freed memory again instead of returning it.  The C library starts to do so for arrays of up to
+    the size of the largest one freed, at most 32 MB; fetching pages anew takes a third of the time of a training step."""
+    np.empty(31 << 20, np.uint8)
+
+
 class Windows(NamedTuple):
     """Blocks in text order: ids ``seen``, with one block more in front, whether a block is the ``first`` of its text,
     the ``next`` ids, and where those are in the sequence, or -1."""
@@ -72,41 +78,35 @@ def new_weights(counts: np.ndarray | None = None, seed: int = 3) -> dict[str, np
 
 
 class Gathered(NamedTuple):
-    """The subwords' vectors and queries, how strongly they attend to those in their reach, and what they gather, followed
-    by a 1 that carries how usual an id is."""
+    """The subwords' vectors, what they ask of those in their reach and how strongly they attend to them, the mean vector
+    that they find there, and what they gather, followed by a 1 that carries how usual an id is."""
 
     vectors: np.ndarray
-    query: np.ndarray
+    asked: np.ndarray
     share: np.ndarray
+    mean: np.ndarray
     hidden: np.ndarray
 
 
-def _in_reach(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For every block, the products of the vectors of its subwords and of those of the block before, without a copy."""
-    found = vectors.reshape(-1, WIDTH) @ weights
-    row, item = found.strides
-    return as_strided(found, (len(vectors) - 1, 2 * HALF, WIDTH), (HALF * row, row, item), writeable=False)
-
-
-def _across(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The same with rows and columns of every block swapped."""
-    found = weights.T @ vectors.reshape(-1, WIDTH).T
-    row, item = found.strides
-    return as_strided(found, (len(vectors) - 1, WIDTH, 2 * HALF), (HALF * item, row, item), writeable=False)
+def _in_reach(vectors: np.ndarray) -> np.ndarray:
+    """For every block, the vectors of its subwords after those of the block before, without a copy."""
+    block, row, item = vectors.strides
+    return as_strided(vectors, (len(vectors) - 1, 2 * HALF, WIDTH), (block, row, item), writeable=False)
 
 
 def _gather(w: dict, x: Windows) -> Gathered:
     vectors = w["embed"].take(x.seen, axis=0)
-    flat = vectors.reshape(-1, WIDTH)
-    query = (flat[HALF:] @ (w["query"] * _SCALE)).reshape(-1, HALF, WIDTH)
-    share = query @ _across(vectors, w["key"])
+    own, reach = vectors[1:].reshape(-1, WIDTH), _in_reach(vectors)
+    asked = (own @ (w["query"] @ w["key"].T * _SCALE)).reshape(-1, HALF, WIDTH)  # keys needn't be worked out
+    share = asked @ reach.transpose(0, 2, 1)
     np.exp(np.minimum(share, 60, out=share), out=share)
     share *= np.where(_DISTANCE >= 0, np.exp(w["near"])[np.abs(_DISTANCE)], 0).astype(share.dtype)
     share[x.first, :, :HALF] = 0
     share /= (share @ np.ones(2 * HALF, share.dtype))[:, :, None]
-    hidden = np.ones((len(query), HALF, WIDTH + 1), share.dtype)
-    np.add(share @ _in_reach(vectors, w["value"]), vectors[1:], out=hidden[:, :, :WIDTH])
-    return Gathered(vectors, query, share, hidden.reshape(-1, WIDTH + 1))
+    mean = (share @ reach).reshape(-1, WIDTH)
+    hidden = np.ones((len(own), WIDTH + 1), share.dtype)
+    np.add(mean @ w["value"], own, out=hidden[:, :WIDTH])
+    return Gathered(vectors, asked, share, mean, hidden)
 
 
 def _chances(logits: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,24 +120,30 @@ def _chances(logits: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _errors(logits: np.ndarray, right: np.ndarray, each: np.float32) -> np.ndarray:
     """The gradient of the loss by the logits, in their place, if every row weighs ``each``."""
-    total, _ = _chances(logits, right)
+    if logits.max(initial=0) > 60:
+        logits -= logits.max(axis=1, keepdims=True)
+    total = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
     logits *= (each / total)[:, None]
     logits.ravel()[np.arange(len(logits)) * logits.shape[1] + right] -= each
     return logits
 
 
-def _shared(w: dict, hidden: np.ndarray, ids: np.ndarray, of: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For the rows whose next id shares its class, some rows of one class at a time: the rows, the ids of the class,
-    what the rows gathered, the place of the right id in the class, and the logits."""
-    order = np.argsort(of.astype(np.uint8), kind="stable")
-    ends = np.cumsum(np.bincount(of, minlength=CLASSES))
+def _by_class(w: dict, x: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where next ids are to be predicted, ordered by their class; these ids, their classes, and where each class ends."""
+    of = _class_of(len(w["own"])).take(x.next.ravel())
+    of[x.place.ravel() < 0] = CLASSES
+    order, ends = np.argsort(of, kind="stable"), np.cumsum(np.bincount(of, minlength=CLASSES)[:CLASSES])
+    order = order[:ends[-1]]
+    return order, x.next.ravel().take(order), of.take(order), ends
+
+
+def _shared(w: dict, ends: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """For ids that share a class, some rows of one class at a time, and the ids of the class."""
     for c in range(ALONE, CLASSES):
         own = slice(FIRSTS[c], FIRSTS[c + 1] if c + 1 < CLASSES else len(w["own"]))
         step = max(1, _HELD // max(1, own.stop - own.start))
         for a in range(ends[c - 1], ends[c], step):
-            rows = order[a:min(a + step, ends[c])]
-            h = hidden.take(rows, axis=0)
-            yield rows, own, h, ids[rows] - own.start, h @ w["own"][own].T
+            yield slice(a, min(a + step, ends[c])), own
 
 
 class Reader:
@@ -148,13 +154,12 @@ class Reader:
 
     def log10_next(self, x: Windows) -> tuple[np.ndarray, np.ndarray]:
         """Places and log10 probabilities of all next ids."""
-        w, scored = self.weights, np.flatnonzero(x.place.ravel() >= 0)
-        hidden, ids = _gather(w, x).hidden.take(scored, axis=0), x.next.ravel()[scored]
-        of = _class_of(len(w["own"]))[ids]
+        w, (order, ids, of, ends) = self.weights, _by_class(self.weights, x)
+        hidden = _gather(w, x).hidden.take(order, axis=0)
         _, found = _chances(hidden @ w["out"], of)
-        for rows, _, _, right, logits in _shared(w, hidden, ids, of):
-            found[rows] += _chances(logits, right)[1]
-        return x.place.ravel()[scored], found / np.float32(np.log(10))
+        for rows, own in _shared(w, ends):
+            found[rows] += _chances(hidden[rows] @ w["own"][own].T, ids[rows] - own.start)[1]
+        return x.place.ravel().take(order), found / np.float32(np.log(10))
 
 
 _classes: dict[int, np.ndarray] = {}
@@ -162,53 +167,52 @@ _classes: dict[int, np.ndarray] = {}
 
 def _class_of(size: int) -> np.ndarray:
     if size not in _classes:
-        _classes[size] = np.searchsorted(FIRSTS, np.arange(size), "right") - 1
+        _classes[size] = (np.searchsorted(FIRSTS, np.arange(size), "right") - 1).astype(np.uint8)
     return _classes[size]
 
 
 def _slopes(w: dict, x: Windows) -> Iterator[tuple[str, slice | np.ndarray, np.ndarray]]:
     """Gradients of the mean negative log likelihood of the next ids: of which weights, of which of their rows, and the
     values.  Rows that are left out have none."""
-    got, scored = _gather(w, x), np.flatnonzero(x.place.ravel() >= 0)
-    hidden, ids = got.hidden.take(scored, axis=0), x.next.ravel()[scored]
-    of, each = _class_of(len(w["own"]))[ids], np.float32(1 / max(1, len(scored)))
-    wrong, everything = _errors(hidden @ w["out"], of, each), slice(None)
+    got, (order, ids, of, ends) = _gather(w, x), _by_class(w, x)
+    hidden, each, everything = got.hidden.take(order, axis=0), np.float32(1 / max(1, len(ids))), slice(None)
+    wrong = _errors(hidden @ w["out"], of, each)
     yield "out", everything, hidden.T @ wrong
     found = wrong @ w["out"][:WIDTH].T
     last, slope = None, None
-    for rows, own, h, right, logits in _shared(w, hidden, ids, of):
-        wrong = _errors(logits, right, each)
+    for rows, own in _shared(w, ends):
+        wrong = _errors(hidden[rows] @ w["own"][own].T, ids[rows] - own.start, each)
         found[rows] += wrong @ w["own"][own, :WIDTH]
         if last is not None and own != last:
             yield "own", last, slope
-        slope = wrong.T @ h + slope if own == last else wrong.T @ h
+        slope = wrong.T @ hidden[rows] + slope if own == last else wrong.T @ hidden[rows]
         last = own
     if last is not None:
         yield "own", last, slope
 
-    back = np.zeros((len(got.hidden), WIDTH), got.hidden.dtype)
-    back[scored] = found
-    back = back.reshape(-1, HALF, WIDTH)
-    to_share = back @ _across(got.vectors, w["value"])
+    back = np.zeros((len(got.hidden), WIDTH), found.dtype)
+    back[order] = found
+    yield "value", everything, got.mean.T @ back
+    reach, own = _in_reach(got.vectors), got.vectors[1:].reshape(-1, WIDTH)
+    to_mean = (back @ w["value"].T).reshape(-1, HALF, WIDTH)
+    to_share = to_mean @ reach.transpose(0, 2, 1)
     to_share -= ((got.share * to_share) @ np.ones(2 * HALF, to_share.dtype))[:, :, None]
     to_share *= got.share
     yield "near", everything, np.bincount(np.abs(_DISTANCE).ravel(), weights=to_share.sum(axis=0).ravel(), minlength=2 * HALF).astype(to_share.dtype)
-    to_query = (to_share @ _in_reach(got.vectors, w["key"])).reshape(-1, WIDTH) * _SCALE
-    flat = got.vectors.reshape(-1, WIDTH)
-    yield "query", everything, flat[HALF:].T @ to_query
+    to_asked = (to_share @ reach).reshape(-1, WIDTH)
+    both = own.T @ to_asked * _SCALE
+    yield "query", everything, both @ w["key"]
+    yield "key", everything, both.T @ w["query"]
+    to_reach = np.concatenate([got.share, to_share], axis=1).transpose(0, 2, 1) @ np.concatenate([to_mean, got.asked], axis=1)
     to_vectors = np.zeros_like(got.vectors)
-    to_vectors[1:] = back + (to_query @ w["query"].T).reshape(back.shape)
-    for k, reach in (("key", np.ascontiguousarray(to_share.transpose(0, 2, 1)) @ got.query), ("value", np.ascontiguousarray(got.share.transpose(0, 2, 1)) @ back)):
-        to = np.zeros_like(got.vectors)
-        to[:-1] = reach[:, :HALF]
-        to[1:] += reach[:, HALF:]
-        to = to.reshape(-1, WIDTH)
-        yield k, everything, flat.T @ to
-        to_vectors += (to @ w[k].T).reshape(to_vectors.shape)
+    np.add(back, to_asked @ (w["key"] @ w["query"].T * _SCALE), out=to_vectors[1:].reshape(-1, WIDTH))
+    to_vectors[:-1] += to_reach[:, :HALF]
+    to_vectors[1:] += to_reach[:, HALF:]
     seen = x.seen.ravel()
     order = np.argsort(seen.astype(np.uint16) if len(w["embed"]) <= 1 << 16 else seen, kind="stable")
-    first = np.flatnonzero(np.diff(seen[order], prepend=-1))
-    yield "embed", seen[order[first]], np.add.reduceat(to_vectors.reshape(-1, WIDTH).take(order, axis=0), first, axis=0)
+    seen = seen.take(order)
+    first = np.flatnonzero(np.diff(seen, prepend=-1))
+    yield "embed", seen[first], np.add.reduceat(to_vectors.reshape(-1, WIDTH).take(order, axis=0), first, axis=0)
 
 
 def gradients(w: dict, x: Windows) -> dict[str, np.ndarray]:

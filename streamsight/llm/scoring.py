@@ -7,7 +7,8 @@ all words in the training documents smooths this with a small weight.
 
 The attention model is learned from all training texts: a first model is fitted on
 stretches of a bounded number of them, then every task continues it on its own
-texts, from end to end, and the weights are averaged.
+texts, from end to end, and the weights are averaged.  Texts are spelled once, and
+kept beside their subword ids for training and scoring.
 
 Frequent words are sent to every task, as a table of bounded size; the counts
 of all others are joined.  Beside the model's score stands the plain score by
@@ -96,6 +97,46 @@ def _spelled(texts: Texts, vocabulary: str) -> tuple[np.ndarray, np.ndarray, np.
     return ids.astype(np.int64), count, words.row[first], np.add.reduceat(length.astype(np.int64), first) if len(first) else first
 
 
+def _joined(ids: np.ndarray, row: np.ndarray, length: np.ndarray, rows: int, size: int) -> pa.Array:
+    """For each text its subword ids plus 1, with a 0 after every word; ``size`` is that of the vocabulary."""
+    ends = np.cumsum(length + 1) - 1
+    found = np.zeros(len(ids) + len(length), np.min_scalar_type(size))
+    inside = np.ones(len(found), bool)
+    inside[ends] = False
+    found[inside] = ids + 1
+    offsets = np.append(0, np.append(-1, ends)[np.cumsum(np.bincount(row, minlength=rows))] + 1) * found.itemsize
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(found)])
+
+
+def _parted(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_joined`` wrote: subword ids, how many each text has, and how many each word has."""
+    kind = np.min_scalar_type(size)
+    found = texts.data.view(kind)
+    ends = np.flatnonzero(found == 0)
+    bounds = texts.offsets // kind.itemsize
+    return found[found != 0].astype(np.int64) - 1, np.diff(bounds - np.searchsorted(ends, bounds)), np.diff(ends, prepend=-1) - 1
+
+
+def _spelled_slices(text: pa.Array, ids: pa.Array, size: int) -> Iterator[tuple[Texts, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Slices of texts as they were spelled, each with what ``_parted`` finds for it."""
+    for texts in text_slices(text, SPELLED_BYTES):
+        yield texts, _parted(next(text_slices(ids.slice(texts.first, texts.rows), ids.nbytes)), size)
+
+
+def spelled_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, text, held_out`` with the subword ids of the text."""
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attention.keep_freed_memory()
+        size = word_encoder(vocabulary).tokenizer.get_vocab_size()
+        for b in batches:
+            for texts in text_slices(b.column(1), SPELLED_BYTES):
+                ids, _, row, length = _spelled(texts, vocabulary)
+                yield pa.RecordBatch.from_arrays([*b.slice(texts.first, texts.rows).columns, _joined(ids, row, length, texts.rows, size)], ["doc_id", "text", "held_out", "ids"])
+
+    return docs.select("doc_id", "text", "held_out").mapInArrow(spelled, "doc_id long, text string, held_out boolean, ids binary")
+
+
 def frequent_words(counts: DataFrame) -> Frequent:
     """The ``SENT_WORDS`` most frequent words."""
     top = counts.where((F.col("code") != END_WORD) & (F.col("n") > 1)).orderBy(F.desc("n"), "code").limit(SENT_WORDS).toArrow().sort_by("code")
@@ -118,10 +159,11 @@ def _from_rows(rows: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.nd
 
 
 def fit_spelling(stretches: DataFrame, training: DataFrame, ends: float, vocabulary: str) -> Spelling:
-    """The attention model, learned first from the stretches and then from all training texts; ``ends`` is the number of
-    texts for each word."""
+    """The attention model, learned first from the stretches and then from all training texts, given with their ids;
+    ``ends`` is the number of texts for each word."""
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attention.keep_freed_memory()
         text = sorted(x for b in batches for x in b.column(0).to_pylist())
         text = [text[k] for k in np.random.default_rng(7).permutation(len(text))]
         parts = [_spelled(x, vocabulary) for x in text_slices(pa.array(text, pa.large_string()), SPELLED_BYTES)]
@@ -149,11 +191,11 @@ def fit_spelling(stretches: DataFrame, training: DataFrame, ends: float, vocabul
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The task's weights, times how often it met the subword, or any."""
+        attention.keep_freed_memory()
         rank, weights = sent.value
         own, met = attention.Training(weights), np.zeros(size + 1)
         for b in batches:
-            for texts in text_slices(b.column(0), SPELLED_BYTES):
-                ids, count, _, _ = _spelled(texts, vocabulary)
+            for texts, (ids, count, _) in _spelled_slices(b.column(0), b.column(1), size):
                 x = attention.windows(rank[ids], count)
                 for k in range(0, len(x.first), READ_BLOCKS):
                     own.learn(x.part(k, k + READ_BLOCKS), 0.003)
@@ -170,9 +212,9 @@ def fit_spelling(stretches: DataFrame, training: DataFrame, ends: float, vocabul
     return Spelling(rank, _from_rows(rows, start))
 
 
-def spell(texts: Texts, spelling: Spelling, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
-    """The log10 probability of every word between white space when spelled out after all before it, and of every text's end."""
-    ids, count, _, length = _spelled(texts, vocabulary)
+def spell(ids: np.ndarray, count: np.ndarray, length: np.ndarray, spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of every word between white space when spelled out after all before it, and of every text's end.
+    Texts have ``count`` subword ids each, words ``length``."""
     x, reader = attention.windows(spelling.rank[ids], count), attention.Reader(spelling.weights)
     value = np.zeros(len(ids) + len(count))
     for k in range(0, len(x.first), READ_BLOCKS):
@@ -204,16 +246,19 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataF
     size = STRETCH_WORDS * max(1, FIRST_DOCUMENTS // max(1, ends))  # fewer documents give more of their words
     training.where(some).mapInArrow(lambda batches: _stretches(batches, size), "text string").write.parquet(f"{folder}/stretches")
     words = max(1, train_tokens)
-    spelling = fit_spelling(spark.read.parquet(f"{folder}/stretches"), training, ends / max(1, train_tokens - ends), vocabulary)
+    spelled_documents(docs, vocabulary).write.parquet(f"{folder}/spelled")
+    texts = spark.read.parquet(f"{folder}/spelled")
+    spelling = fit_spelling(spark.read.parquet(f"{folder}/stretches"), texts.where("not held_out").select("text", "ids"), ends / max(1, train_tokens - ends), vocabulary)
     sent = spark.sparkContext.broadcast((frequent_words(counts), spelling))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text: totals over frequent words and its end, and its other words with their probability when spelled."""
+        attention.keep_freed_memory()
         frequent, spelling = sent.value
         weight, share = np.log10(frequent.counts + 1.0), SMOOTHING * frequent.counts / words
         for b in batches:
-            for texts in text_slices(b.column(1), SPELLED_BYTES):
-                found, (spelled, end) = split_words(texts), spell(texts, spelling, vocabulary)
+            for texts, parts in _spelled_slices(b.column(1), b.column(2), len(spelling.rank)):
+                found, (spelled, end) = split_words(texts), spell(*parts, spelling)
                 spelled, end = ((1 - SMOOTHING) * 10 ** np.maximum(x, -300) for x in (spelled, end))
                 row, code = found.row, found.code.view(np.int64)
                 known, at = frequent.find(code)
@@ -226,7 +271,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: str) -> DataF
                     pa.ListArray.from_arrays(pa.array(others), pa.StructArray.from_arrays([pa.array(code[~known]), pa.array(spelled[~known])], ["code", "spelled"]))],
                     ["doc_id", "n_tokens", "n_known", "total", "score", "others"])
 
-    docs.select("doc_id", "text").mapInArrow(
+    texts.select("doc_id", "text", "ids").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, total double, score double, others array<struct<code:long,spelled:double>>").write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
     n, nothing = F.coalesce("n", F.lit(0)), F.lit(0).cast("long")

@@ -74,11 +74,11 @@ class Words(NamedTuple):
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Cut a text column between rows into slices of about ``limit`` bytes; a null counts as empty text.
+    """Cut a column of texts or bytes between rows into slices of about ``limit`` bytes; a null counts as empty.
     A longer text is a slice of its own, never cut; ``split_words`` takes it a stretch at a time."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()

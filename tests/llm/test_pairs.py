@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import resource
 
 import numpy as np
 
@@ -66,6 +67,18 @@ def test_documents(spark):
     assert neardup.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_training_steps_use_memory_again():
+    attention.keep_freed_memory()
+    x = attention.windows(np.random.default_rng(2).integers(0, attention.CLASSES, 16_000), np.array([16_000]))
+    training = attention.Training(attention.new_weights())
+    pages = []
+    for _ in range(6):
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+        training.learn(x, 0.003)
+        pages.append(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+    assert min(pages) < 500  # thousands if every step fetches its pages anew
+
+
 def test_attention_learns_and_its_gradient_is_right():
     chance = np.random.default_rng(0)
     count = np.array([5, 17, 0, 9])

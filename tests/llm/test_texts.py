@@ -6,6 +6,7 @@ import collections
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamsight.llm import fingerprints, language, licences, linededup, mixing, packing, scoring, sharding
-from streamsight.llm.subwords import vocabulary_path
+from streamsight.llm.subwords import vocabulary_path, word_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ENGLISH = "the cat and the dog went to town with their friend on that day".split()
@@ -191,6 +192,17 @@ def test_scores_learn_from_whole_texts(spark):
     assert found[2].score / found[2].n_tokens > -20  # a stretch of 64 words teaches too few subwords: -28
 
 
+def test_spelled_texts_are_kept_whole(spark):
+    text = ["", None, " a b. c,d e", "ünï 漢字 x\n\ny", "", "\x00 \x01 z" * 30, None]
+    docs = spark.createDataFrame([(k, t, False) for k, t in enumerate(text)], "doc_id long, text string, held_out boolean").coalesce(1)
+    kept = scoring.spelled_documents(docs, vocabulary_path()).toArrow().combine_chunks()
+    tokenizer = word_encoder(vocabulary_path()).tokenizer
+    [(_, (ids, count, length))] = scoring._spelled_slices(kept["text"].chunk(0), kept["ids"].chunk(0), tokenizer.get_vocab_size())
+    wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in text]
+    assert ids.tolist() == sum(wanted, []) and count.tolist() == [len(x) for x in wanted]
+    assert length.sum() == len(ids) and len(length) == sum(len(re.findall(r"[^ \t-\r]+", t or "")) for t in text)
+
+
 def test_scores_tell_the_order_of_words(spark):
     words = "the house stands near water and many people walk there".split()
     forth, back = " ".join(words * 20), " ".join(words[::-1] * 20)
